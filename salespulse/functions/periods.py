@@ -53,11 +53,21 @@ def ts_literal(day: dt.date) -> Column:
     A literal keeps the comparison foldable, so a range on a raw timestamp
     column reaches the Parquet reader as a pushed filter.
     """
-    return F.lit(dt.datetime(day.year, day.month, day.day)).cast("timestamp_ntz")
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
-def in_months(ts: Column, first: dt.date, last: dt.date) -> Column:
-    """Half-open range test: first 00:00 <= ts < (month after last) 00:00."""
+def ts_ntz(value: dt.datetime) -> Column:
+    """A zone-free timestamp literal for a naive datetime."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def in_months(ts: Column, first: dt.date | None, last: dt.date | None) -> Column:
+    """Half-open range test: first 00:00 <= ts < (month after last) 00:00.
+
+    With no month at all, only NULL dates fail.
+    """
+    if first is None:
+        return ts.isNotNull()
     return (ts >= ts_literal(month_start(first))) & (ts < ts_literal(add_months(month_start(last), 1)))
 
 

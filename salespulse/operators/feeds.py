@@ -18,12 +18,12 @@ from salespulse.functions.classes import any_flag, class_tests
 from salespulse.functions.periods import in_months, month_of
 
 
-def deals_month(deals: DataFrame, month: dt.date, last: dt.date | None = None) -> DataFrame:
+def deals_month(deals: DataFrame, month: dt.date | None, last: dt.date | None = None) -> DataFrame:
     """Local deal rows dated inside the month(s); NULL dates are out."""
     return deals.where(in_months(F.col("date_deal_findep"), month, last or month))
 
 
-def interregional_month(interregional: DataFrame, month: dt.date, last: dt.date | None = None) -> DataFrame:
+def interregional_month(interregional: DataFrame, month: dt.date | None, last: dt.date | None = None) -> DataFrame:
     """Interregional commission rows closed inside the month(s)."""
     return interregional.where(in_months(F.col("date_close_month"), month, last or month))
 
@@ -32,7 +32,7 @@ def _is_no_group0() -> F.Column:
     return F.lower(F.col("employee_group_0")) == rules.GROUP0_NO
 
 
-def local_deals(deals: DataFrame, month: dt.date, last: dt.date | None = None) -> DataFrame:
+def local_deals(deals: DataFrame, month: dt.date | None, last: dt.date | None = None) -> DataFrame:
     """Local deals that count: group-0 marker 'no', purchase or sale side.
 
     Markers are lower-cased (full Unicode folding) but not trimmed.
@@ -75,14 +75,15 @@ def interregional_policy(policy: str) -> F.Column:
 
 
 def interregional_deals(
-    interregional: DataFrame, month: dt.date, last: dt.date | None = None, policy: str = "all"
+    interregional: DataFrame, month: dt.date | None, last: dt.date | None = None, policy: str = "all"
 ) -> DataFrame:
     """Interregional commissions of the month(s) with group-0 'no' under a policy."""
     rows = interregional_month(interregional, month, last).where(_is_no_group0())
     return rows if policy == "all" else rows.where(interregional_policy(policy))
 
 
-def _feed_shape(rows: DataFrame, date_col: str, nulls: str, swap: bool) -> DataFrame:
+def feed_shape(rows: DataFrame, date_col: str, nulls: str, swap: bool) -> DataFrame:
+    """A feed's rows in the common shape: deal date, city, agent, five flags, scripts flag."""
     tests = class_tests(F.col("object_class"), nulls)
     if swap:
         # A positional union with the two classes listed in opposite order
@@ -114,8 +115,8 @@ def deal_feed(
     `legacy_swap` asks for the crossed new_building/commercial flags of a
     positional union. `with_month` adds date_slice, the deal's month.
     """
-    local = _feed_shape(local_deals(deals, month, last), "date_deal_findep", nulls, False)
-    remote = _feed_shape(
+    local = feed_shape(local_deals(deals, month, last), "date_deal_findep", nulls, False)
+    remote = feed_shape(
         interregional_deals(interregional, month, last, policy), "date_close_month", nulls, legacy_swap
     )
     feed = local.unionByName(remote)

@@ -39,4 +39,4 @@ def attach_cities(df: DataFrame, cities: DataFrame, on: str = "city_name") -> Da
     size = dimension.count()
     if size <= BROADCAST_ROW_LIMIT:
         dimension = F.broadcast(dimension)
-    return df.join(dimension, on, "left")
+    return df.join(dimension, on, "left").select(*df.columns, "country_name", "region_name", "is_foreign")

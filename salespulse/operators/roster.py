@@ -1,8 +1,9 @@
 """Employee snapshots and the two rosters built from them.
 
 A roster row for month M comes from the snapshot with period = M exactly, so
-every roster function also works over a range of months at once: each row
-carries its own month in `date_slice`, and tenure is computed at that month.
+every roster function also works over a range of months at once (or over
+every month, when the month is None): each row carries its own month in
+`date_slice`, and tenure is computed at that month.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from salespulse import rules
 from salespulse.functions.tenure import tenure_bucket, tenure_months
 
 
-def _period_filter(first: dt.date, last: dt.date | None):
+def _period_filter(first: dt.date | None, last: dt.date | None):
+    if first is None:
+        return F.lit(True)
     if last is None or last == first:
         return F.col("period") == F.lit(first)
     return F.col("period").between(F.lit(first), F.lit(last))
