@@ -14,14 +14,27 @@ from importlib import resources
 from salespulse.functions.periods import reporting_month_of
 
 
+# Reports that return exactly the rows of another report's statement.
+ALIASES = {
+    "tvf_agent_month_activity": "agent_month_activity",
+    "tvf_deal_details": "deal_details_pattern",
+    "tvf_tenure_pivot": "tenure_pivot_all",
+    "city_report_csv": "city_deals_pivot",
+    "streaming_deal_counts": "monthly_deal_counts",
+    "streaming_agent_activity": "agent_activity_history",
+}
+
+
 def names() -> list[str]:
-    """Reports that have a DuckDB statement."""
-    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
+    """Reports that have a DuckDB statement, their own or shared."""
+    own = [p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql")]
+    return sorted(own + list(ALIASES))
 
 
 def statement(name: str, as_of: dt.date, first: dt.date, last: dt.date, watermark: dt.datetime, top_k: int = 10) -> str:
     """The DuckDB statement of one report with its parameters filled in."""
-    text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    source = ALIASES.get(name, name)
+    text = resources.files(__name__).joinpath(f"{source}.sql").read_text(encoding="utf-8")
     return text.format(
         month=reporting_month_of(as_of).isoformat(),
         as_of=as_of.isoformat(),
