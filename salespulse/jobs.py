@@ -512,36 +512,29 @@ def months_to_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- data quality -----------------------------------------------------------------
 
+def _quarantine(spark: SparkSession, profile: DataFrame, folder: str) -> DataFrame:
+    """Write a tagged profile split into clean and quarantine tables; returns the quarantine."""
+    stored = profile.withColumn("quarantined", F.size("failed_checks") > 0)
+    stored.write.partitionBy("quarantined").parquet(folder)
+    return spark.read.schema(stored.schema).parquet(folder).where(F.col("quarantined"))
+
+
 def employee_feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine failing snapshot rows and count them per period and check."""
     s, _ = _inputs(spark, tables_dir)
-    folder = run_dir(spark, "employee-quarantine")
-    clean, quarantined = quality.split_quarantine(quality.tag_employee_rows(s.employees))
-    quarantined.write.parquet(f"{folder}/quarantine")
-    quality.duplicated_rows(s.employees).write.parquet(f"{folder}/duplicates")
-    clean.write.parquet(f"{folder}/clean")
-    stored = spark.read.parquet(f"{folder}/quarantine")
-    copies = spark.read.parquet(f"{folder}/duplicates")
-    return quality.check_counts(stored, ["period"]).unionByName(
-        quality.duplicate_counts(copies, ["period"], "duplicate_row")
-    )
+    quarantined = _quarantine(spark, quality.profile_employee_rows(s.employees), run_dir(spark, "employee-quality"))
+    return quality.check_counts(quarantined, ["period"])
 
 
 def deal_feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine failing deal rows of both feeds and count them per feed and check."""
     s, _ = _inputs(spark, tables_dir)
-    folder = run_dir(spark, "deal-quarantine")
-    out = None
+    folder = run_dir(spark, "deal-quality")
+    parts = []
     for (feed, date_col), df in zip(quality.DEAL_FEEDS, (s.deals, s.interregional)):
-        clean, quarantined = quality.split_quarantine(quality.tag_deal_rows(df, feed, date_col))
-        quarantined.write.parquet(f"{folder}/{feed}/quarantine")
-        quality.duplicated_rows(df).withColumn("feed", F.lit(feed)).write.parquet(f"{folder}/{feed}/duplicates")
-        clean.write.parquet(f"{folder}/{feed}/clean")
-        part = quality.check_counts(spark.read.parquet(f"{folder}/{feed}/quarantine"), ["feed"]).unionByName(
-            quality.duplicate_counts(spark.read.parquet(f"{folder}/{feed}/duplicates"), ["feed"], "exact_duplicate")
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+        quarantined = _quarantine(spark, quality.profile_deal_rows(df, feed, date_col), f"{folder}/{feed}")
+        parts.append(quality.check_counts(quarantined, ["feed"]))
+    return parts[0].unionByName(parts[1])
 
 
 def unclassified_deal_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,8 +20,9 @@ from salespulse.rules import GROUP0_NO
 
 
 def month_calendar(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
-    """One row per month from first to last: column `month` (date)."""
-    return spark.createDataFrame([(m,) for m in months_between(first, last)], "month date")
+    """One row per month from first to last: column `month` (date), generated in the JVM."""
+    months = F.sequence(F.lit(first), F.lit(months_between(first, last)[-1]), F.expr("INTERVAL 1 MONTH"))
+    return spark.range(1).select(F.explode(months).alias("month"))
 
 
 def agent_activity_history(

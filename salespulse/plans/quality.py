@@ -1,12 +1,16 @@
 """Data-quality checks on the feeds and the rosters, with quarantine of failing rows.
 
-Row-level checks tag each row with the names of the checks it fails, so the
-table splits into clean and quarantined rows and the counts come from the
-same tags. Exact copies are found by a partial-then-final aggregate over all
-columns rather than by numbering rows in a window, so a group of copies
-holding a large share of the table is combined inside each map task; they
-are quarantined as one row per duplicated row with its number of extra
-copies.
+Every check depends only on a row's content (and, for several priority
+rows, on its employee-month), so a table is first reduced to its distinct
+rows with their number of `copies`: one partial-then-final aggregate over
+all columns, which also folds a group of copies holding a large share of
+the table inside each map task. Each distinct row is then tagged with the
+checks it fails. From that profile come, in one pass:
+
+* the quarantine: distinct failing rows, and duplicated rows, with copies;
+* the clean table: one copy of each row that fails no check;
+* the counts: a failing row counts once per copy, and an exact duplicate
+  counts each copy beyond the first.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from salespulse.operators.roster import sales_roster
 from salespulse.rules import CLASSIFIED_VALUES, DEAL_SIDES, GROUP0_NO, SALES_DEPARTMENTS
 
 KNOWN_DEPARTMENTS = SALES_DEPARTMENTS + ("Департамент коммерческой недвижимости",)
+DEAL_FEEDS = (("local", "date_deal_findep"), ("interregional", "date_close_month"))
 
 
 def _checks_array(named_tests: dict[str, F.Column]) -> F.Column:
@@ -28,46 +33,41 @@ def _checks_array(named_tests: dict[str, F.Column]) -> F.Column:
     return F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in named_tests.items()]))
 
 
-def duplicated_rows(df: DataFrame) -> DataFrame:
-    """One row per distinct row that occurs more than once, with `extra_copies`.
-
-    NULLs compare equal, as in GROUP BY.
-    """
-    return (
-        df.groupBy(*df.columns)
-        .agg((F.count("*") - 1).alias("extra_copies"))
-        .where(F.col("extra_copies") > 0)
-    )
+def row_profile(df: DataFrame) -> DataFrame:
+    """Distinct rows with their number of `copies` (NULLs compare equal, as in GROUP BY)."""
+    return df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
 
 
-def tag_employee_rows(employees: DataFrame) -> DataFrame:
-    """Snapshot rows with `failed_checks`, the row-level checks each row fails.
+def profile_employee_rows(employees: DataFrame) -> DataFrame:
+    """Distinct snapshot rows with `copies` and `failed_checks`.
 
-    'several_priority_rows' marks every priority row of an employee-month
-    that has more than one; those employee-months are found by aggregate
-    and joined back.
+    'duplicate_row' marks a row with more than one copy; 'several_priority_rows'
+    marks priority rows of an employee-month with more than one priority row.
     """
+    profile = row_profile(employees)
+    priority = F.col("employee_status_priority") == F.lit(True)
     several = (
-        employees.where(F.col("employee_status_priority") == F.lit(True))
+        profile.where(priority)
         .groupBy("employee_id", "period")
-        .agg(F.count("*").alias("_priority_rows"))
+        .agg(F.sum("copies").alias("_priority_rows"))
         .where(F.col("_priority_rows") > 1)
         .select("employee_id", "period", F.lit(True).alias("_several"))
     )
-    tagged = employees.join(several, ["employee_id", "period"], "left").select(*employees.columns, "_several")
+    tagged = profile.join(several, ["employee_id", "period"], "left").select(*profile.columns, "_several")
     checks = {
         "priority_null": F.col("employee_status_priority").isNull(),
         "department_unknown": F.col("department_name").isNull() | ~F.col("department_name").isin(*KNOWN_DEPARTMENTS),
         "hire_date_null": F.col("date_employment").isNull(),
         "hired_after_period": F.col("date_employment") > F.last_day("period"),
         "experience_null": F.col("experience_month").isNull(),
-        "several_priority_rows": (F.col("employee_status_priority") == F.lit(True)) & F.col("_several"),
+        "several_priority_rows": priority & F.col("_several"),
+        "duplicate_row": F.col("copies") > 1,
     }
     return tagged.withColumn("failed_checks", _checks_array(checks)).drop("_several")
 
 
-def tag_deal_rows(df: DataFrame, feed: str, date_col: str) -> DataFrame:
-    """A deal feed with `feed` and the row-level `failed_checks` of each row."""
+def profile_deal_rows(df: DataFrame, feed: str, date_col: str) -> DataFrame:
+    """Distinct rows of a deal feed with `feed`, `copies` and `failed_checks`."""
     def spacing(col: str, values) -> F.Column:
         return ~F.lower(F.col(col)).isin(*values) & F.lower(F.trim(F.col(col))).isin(*values)
 
@@ -81,50 +81,44 @@ def tag_deal_rows(df: DataFrame, feed: str, date_col: str) -> DataFrame:
     }
     if feed == "local":
         checks["side_spacing"] = spacing("deal_type_sell_buyer", DEAL_SIDES)
-    return df.withColumn("failed_checks", _checks_array(checks)).withColumn("feed", F.lit(feed))
+    checks["exact_duplicate"] = F.col("copies") > 1
+    return row_profile(df).withColumn("failed_checks", _checks_array(checks)).withColumn("feed", F.lit(feed))
+
 
+# Checks about copies count each copy beyond the first; the others count every copy.
+COPY_CHECKS = ("duplicate_row", "exact_duplicate")
 
-def split_quarantine(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantined rows) of a tagged table; clean rows keep one copy."""
+
+def split_quarantine(profile: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean rows, one copy each; quarantined distinct rows with copies and checks)."""
     failing = F.size("failed_checks") > 0
-    clean = tagged.where(~failing).drop("failed_checks").dropDuplicates()
-    return clean, tagged.where(failing)
+    clean = profile.where(~failing).drop("failed_checks", "copies", "feed")
+    return clean, profile.where(failing)
 
 
 def check_counts(quarantined: DataFrame, keys) -> DataFrame:
     """Failing rows per key and check; a row failing two checks counts in both."""
+    weight = F.when(F.col("check").isin(*COPY_CHECKS), F.col("copies") - 1).otherwise(F.col("copies"))
     return (
-        quarantined.select(*keys, F.explode("failed_checks").alias("check"))
+        quarantined.select(*keys, "copies", F.explode("failed_checks").alias("check"))
         .groupBy(*keys, "check")
-        .agg(F.count("*").alias("rows"))
+        .agg(F.sum(weight).cast("bigint").alias("rows"))
     )
 
 
-def duplicate_counts(duplicates: DataFrame, keys, check: str) -> DataFrame:
-    """Extra copies per key, as a check count."""
-    return duplicates.groupBy(*keys).agg(F.lit(check).alias("check"), F.sum("extra_copies").alias("rows"))
-
-
 def employee_feed_quality(employees: DataFrame) -> DataFrame:
     """Failing snapshot rows per (period, check)."""
-    _, quarantined = split_quarantine(tag_employee_rows(employees))
-    rows = check_counts(quarantined, ["period"])
-    copies = duplicate_counts(duplicated_rows(employees), ["period"], "duplicate_row")
-    return rows.unionByName(copies)
-
-
-DEAL_FEEDS = (("local", "date_deal_findep"), ("interregional", "date_close_month"))
+    _, quarantined = split_quarantine(profile_employee_rows(employees))
+    return check_counts(quarantined, ["period"])
 
 
 def deal_feed_quality(deals: DataFrame, interregional: DataFrame) -> DataFrame:
     """Failing deal rows per (feed, check)."""
-    out = None
+    parts = []
     for (feed, date_col), df in zip(DEAL_FEEDS, (deals, interregional)):
-        _, quarantined = split_quarantine(tag_deal_rows(df, feed, date_col))
-        copies = duplicated_rows(df).withColumn("feed", F.lit(feed))
-        part = check_counts(quarantined, ["feed"]).unionByName(duplicate_counts(copies, ["feed"], "exact_duplicate"))
-        out = part if out is None else out.unionByName(part)
-    return out
+        _, quarantined = split_quarantine(profile_deal_rows(df, feed, date_col))
+        parts.append(check_counts(quarantined, ["feed"]))
+    return parts[0].unionByName(parts[1])
 
 
 def unclassified_deal_classes(deals: DataFrame, interregional: DataFrame) -> DataFrame:
@@ -142,7 +136,7 @@ def unclassified_deal_classes(deals: DataFrame, interregional: DataFrame) -> Dat
 
 def duplicate_deal_rows(deals: DataFrame) -> DataFrame:
     """Deal ids delivered more than once: rows, distinct rows, first and last load."""
-    copies = deals.groupBy(*deals.columns).agg(F.count("*").alias("copies"))
+    copies = row_profile(deals)
     return (
         copies.groupBy("deal_id")
         .agg(
@@ -157,8 +151,7 @@ def duplicate_deal_rows(deals: DataFrame) -> DataFrame:
 
 def roster_duplicates(employees: DataFrame, month: dt.date) -> DataFrame:
     """Agents with more than one eligible roster row in the month."""
-    roster = sales_roster(employees, month)
-    versions = roster.groupBy(*roster.columns).agg(F.count("*").alias("copies"))
+    versions = row_profile(sales_roster(employees, month))
     return (
         versions.groupBy("rieltor_id")
         .agg(F.sum("copies").alias("roster_rows"), F.count("*").alias("versions"))
