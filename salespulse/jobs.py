@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from salespulse import schemas
 from salespulse.functions.periods import add_months, reporting_month_of
 from salespulse.operators import feeds, roster
-from salespulse.plans import analytics, close, history, lookups, monthly, quality
+from salespulse.plans import analytics, close, forecasts, history, lookups, monthly, quality
 from salespulse.plans.sql_functions import register_table_functions
 from salespulse.schemas import ACTIVITY_COLUMNS, MART_COLUMNS
 from salespulse.session import run_dir
@@ -510,6 +510,18 @@ def months_to_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.months_to_refresh(s.deals, s.interregional, p.watermark)
 
 
+def deal_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each eligible agent's chance of dealing in the month after the history range."""
+    s, p = _inputs(spark, tables_dir)
+    return forecasts.deal_propensity(s.employees, s.deals, s.interregional, p.first_month, p.last_month)
+
+
+def city_deal_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next month's dealing agents per city from the city deals report history."""
+    s, p = _inputs(spark, tables_dir)
+    return forecasts.city_deal_forecast(s.employees, s.deals, s.interregional, p.first_month, p.last_month)
+
+
 # --- data quality -----------------------------------------------------------------
 
 def _quarantine(spark: SparkSession, profile: DataFrame, folder: str) -> DataFrame:
