@@ -314,20 +314,18 @@ def city_report_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def employee_snapshot_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the delivered snapshots into a table partitioned by period (twice, to show reruns replace)."""
+    """Load the delivered snapshots into a table partitioned by period; a rerun replaces periods."""
     s, _ = _inputs(spark, tables_dir)
     path = run_dir(spark, "employee-snapshots")
     loads.load_employee_snapshots(s.employees, path)
-    loads.load_employee_snapshots(s.employees, path)
     return loads.read_employee_snapshots(spark, path)
 
 
 def deal_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the delivered local deals into a month-partitioned table (rerun adds nothing)."""
+    """Append the delivered local deals into a month-partitioned table; a rerun adds nothing."""
     s, _ = _inputs(spark, tables_dir)
     path = run_dir(spark, "deal-feed")
     loads.append_deal_feed(spark, s.deals, path)
-    loads.append_deal_feed(spark, s.deals, path)
     return loads.read_deal_feed(spark, path, schemas.DEALS)
 
 
