@@ -522,11 +522,16 @@ def city_deal_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- data quality -----------------------------------------------------------------
 
-def _quarantine(spark: SparkSession, profile: DataFrame, folder: str) -> DataFrame:
-    """Write a tagged profile split into clean and quarantine tables; returns the quarantine."""
-    stored = profile.withColumn("quarantined", F.size("failed_checks") > 0)
-    stored.write.partitionBy("quarantined").parquet(folder)
-    return spark.read.schema(stored.schema).parquet(folder).where(F.col("quarantined"))
+def _quarantine(spark: SparkSession, tagged: DataFrame, folder: str) -> DataFrame:
+    """Write the failing rows of a tagged table to `folder`; returns them, read back.
+
+    Only failing rows are copied. The clean rows are the complementary
+    filter over the source (`quality.split_quarantine`), so a quality run
+    never rewrites the whole feed.
+    """
+    _, failing = quality.split_quarantine(tagged)
+    failing.write.parquet(folder)
+    return spark.read.schema(failing.schema).parquet(folder)
 
 
 def employee_feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -537,14 +542,26 @@ def employee_feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deal_feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine failing deal rows of both feeds and count them per feed and check."""
+    """Quarantine failing deal rows of both feeds and count them per feed and check.
+
+    Failing rows go to `<folder>/<feed>` and delivery keys seen more than
+    once (with their extra copies) to `<folder>/<feed>_copies`.
+    """
     s, _ = _inputs(spark, tables_dir)
     folder = run_dir(spark, "deal-quality")
     parts = []
     for (feed, date_col), df in zip(quality.DEAL_FEEDS, (s.deals, s.interregional)):
-        quarantined = _quarantine(spark, quality.profile_deal_rows(df, feed, date_col), f"{folder}/{feed}")
+        quarantined = _quarantine(spark, quality.tag_deal_rows(df, feed, date_col), f"{folder}/{feed}")
+        copies_path = f"{folder}/{feed}_copies"
+        copies = quality.delivery_copies(df, quality.DEAL_FEED_KEYS[feed])
+        copies.write.parquet(copies_path)
+        stored_copies = spark.read.schema(copies.schema).parquet(copies_path).withColumn("feed", F.lit(feed))
         parts.append(quality.check_counts(quarantined, ["feed"]))
-    return parts[0].unionByName(parts[1])
+        parts.append(quality.copy_counts(stored_copies, ["feed"], "exact_duplicate"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.where(F.col("rows") > 0)
 
 
 def unclassified_deal_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

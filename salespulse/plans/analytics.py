@@ -65,15 +65,18 @@ def top_agents_by_deals(
 ) -> DataFrame:
     """Top `k` eligible agents per roster city by classified deals.
 
-    Ties go to the lower agent id. The rank filter lets Spark keep only the
-    top `k` per city inside each task before the city shuffle, so a large
-    city does not move all its agents to one task.
+    Ties go to the lower agent id. Deal counts meet the roster rows first,
+    so the (city, agent) grouping reuses the join's agent partitioning. The
+    rank filter lets Spark keep only the top `k` per city inside each task
+    before the city shuffle, so a large city does not move all its agents
+    to one task.
     """
     candidates = (
         sales_roster(employees, month)
-        .groupBy("city_name", "rieltor_id")
-        .agg(F.min("rieltor_name").alias("rieltor_name"))
+        .select("city_name", "rieltor_id", "rieltor_name")
         .join(agent_deal_counts(deals, interregional, month), "rieltor_id", "inner")
+        .groupBy("city_name", "rieltor_id")
+        .agg(F.min("rieltor_name").alias("rieltor_name"), F.max("deals").alias("deals"))
     )
     by_city = Window.partitionBy("city_name").orderBy(F.col("deals").desc(), F.col("rieltor_id").asc())
     return (

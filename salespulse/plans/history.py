@@ -94,14 +94,16 @@ def dealing_agent_churn(spark: SparkSession, employees, deals, interregional, fi
     """Dealing agents per month, split into retained and new, and those lost since last month.
 
     Each (month, agent) is marked in its own month and, shifted, in the next
-    month; one aggregation per (month, agent) then tells whether the agent
-    dealt now, before, or both. The month before `first` is computed too.
+    month, both from one pass over the agents; one aggregation per (month,
+    agent) then tells whether the agent dealt now, before, or both. The
+    month before `first` is computed too.
     """
     agents = _dealing_agents(employees, deals, interregional, add_months(first, -1), last)
-    marks = agents.select("month", "rieltor_id", F.lit(True).alias("now"), F.lit(False).alias("before")).unionByName(
-        agents.select(F.add_months("month", 1).alias("month"), "rieltor_id",
-                      F.lit(False).alias("now"), F.lit(True).alias("before"))
+    both_months = F.array(
+        F.struct(F.col("month").alias("month"), F.lit(True).alias("now"), F.lit(False).alias("before")),
+        F.struct(F.add_months("month", 1).alias("month"), F.lit(False).alias("now"), F.lit(True).alias("before")),
     )
+    marks = agents.select("rieltor_id", F.explode(both_months).alias("m")).select("m.*", "rieltor_id")
     per_agent = marks.groupBy("month", "rieltor_id").agg(F.bool_or("now").alias("now"), F.bool_or("before").alias("before"))
     counts = per_agent.groupBy("month").agg(
         F.count_if("now").alias("agents"),

@@ -1,16 +1,18 @@
 """Data-quality checks on the feeds and the rosters, with quarantine of failing rows.
 
-Every check depends only on a row's content (and, for several priority
-rows, on its employee-month), so a table is first reduced to its distinct
-rows with their number of `copies`: one partial-then-final aggregate over
-all columns, which also folds a group of copies holding a large share of
-the table inside each map task. Each distinct row is then tagged with the
-checks it fails. From that profile come, in one pass:
-
-* the quarantine: distinct failing rows, and duplicated rows, with copies;
-* the clean table: one copy of each row that fails no check;
-* the counts: a failing row counts once per copy, and an exact duplicate
-  counts each copy beyond the first.
+Row checks tag each row with the names of the checks it fails, so a table
+splits into clean and quarantined rows and the counts come from the same
+tags. Copies are counted with partial-then-final aggregates, never with a
+window over a group of copies, so a group of copies holding a large share
+of a table is combined inside each map task.
+
+* Deal feeds: rows equal in their id and `loaded_at` are copies, so copies
+  are counted on that two-column key and the row checks run where the rows
+  are read; the quarantine holds the failing rows and the duplicated keys.
+* Employee snapshots have no delivery key, so each table is reduced to its
+  distinct rows with their number of `copies` (one aggregate over all
+  columns) and those distinct rows are tagged; a failing row counts once
+  per copy, and a duplicate counts each copy beyond the first.
 """
 
 from __future__ import annotations
@@ -66,8 +68,8 @@ def profile_employee_rows(employees: DataFrame) -> DataFrame:
     return tagged.withColumn("failed_checks", _checks_array(checks)).drop("_several")
 
 
-def profile_deal_rows(df: DataFrame, feed: str, date_col: str) -> DataFrame:
-    """Distinct rows of a deal feed with `feed`, `copies` and `failed_checks`."""
+def tag_deal_rows(df: DataFrame, feed: str, date_col: str) -> DataFrame:
+    """Rows of a deal feed with `feed` and the row-level `failed_checks`, computed in place."""
     def spacing(col: str, values) -> F.Column:
         return ~F.lower(F.col(col)).isin(*values) & F.lower(F.trim(F.col(col))).isin(*values)
 
@@ -81,31 +83,57 @@ def profile_deal_rows(df: DataFrame, feed: str, date_col: str) -> DataFrame:
     }
     if feed == "local":
         checks["side_spacing"] = spacing("deal_type_sell_buyer", DEAL_SIDES)
-    checks["exact_duplicate"] = F.col("copies") > 1
-    return row_profile(df).withColumn("failed_checks", _checks_array(checks)).withColumn("feed", F.lit(feed))
+    return df.withColumn("failed_checks", _checks_array(checks)).withColumn("feed", F.lit(feed))
+
+
+def delivery_copies(df: DataFrame, key: str) -> DataFrame:
+    """Delivery keys (`key`, loaded_at) seen more than once, with `extra_copies`.
+
+    The feeds guarantee that rows equal in their id and `loaded_at` are
+    equal in every column, so copies are counted on that two-column key:
+    the shuffle carries two columns and a count, after map-side combining.
+    """
+    return (
+        df.groupBy(key, "loaded_at")
+        .agg((F.count("*") - 1).alias("extra_copies"))
+        .where(F.col("extra_copies") > 0)
+    )
+
+
+DEAL_FEED_KEYS = {"local": "deal_id", "interregional": "commission_id"}
 
 
 # Checks about copies count each copy beyond the first; the others count every copy.
 COPY_CHECKS = ("duplicate_row", "exact_duplicate")
 
 
-def split_quarantine(profile: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, one copy each; quarantined distinct rows with copies and checks)."""
+def split_quarantine(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean rows, failing rows) of a tagged table or profile; both are filters."""
     failing = F.size("failed_checks") > 0
-    clean = profile.where(~failing).drop("failed_checks", "copies", "feed")
-    return clean, profile.where(failing)
+    clean = tagged.where(~failing).drop("failed_checks", "copies", "feed")
+    return clean, tagged.where(failing)
 
 
 def check_counts(quarantined: DataFrame, keys) -> DataFrame:
-    """Failing rows per key and check; a row failing two checks counts in both."""
-    weight = F.when(F.col("check").isin(*COPY_CHECKS), F.col("copies") - 1).otherwise(F.col("copies"))
+    """Failing rows per key and check; a row failing two checks counts in both.
+
+    Profiled rows count once per copy, and a copy check counts each copy
+    beyond the first; rows without a `copies` column count once.
+    """
+    copies = F.col("copies") if "copies" in quarantined.columns else F.lit(1)
     return (
-        quarantined.select(*keys, "copies", F.explode("failed_checks").alias("check"))
+        quarantined.select(*keys, copies.alias("copies"), F.explode("failed_checks").alias("check"))
+        .withColumn("weight", F.when(F.col("check").isin(*COPY_CHECKS), F.col("copies") - 1).otherwise(F.col("copies")))
         .groupBy(*keys, "check")
-        .agg(F.sum(weight).cast("bigint").alias("rows"))
+        .agg(F.sum("weight").cast("bigint").alias("rows"))
     )
 
 
+def copy_counts(copies: DataFrame, keys, check: str) -> DataFrame:
+    """Extra copies per key, as the count of a copy check."""
+    return copies.groupBy(*keys).agg(F.lit(check).alias("check"), F.sum("extra_copies").cast("bigint").alias("rows"))
+
+
 def employee_feed_quality(employees: DataFrame) -> DataFrame:
     """Failing snapshot rows per (period, check)."""
     _, quarantined = split_quarantine(profile_employee_rows(employees))
@@ -116,9 +144,14 @@ def deal_feed_quality(deals: DataFrame, interregional: DataFrame) -> DataFrame:
     """Failing deal rows per (feed, check)."""
     parts = []
     for (feed, date_col), df in zip(DEAL_FEEDS, (deals, interregional)):
-        _, quarantined = split_quarantine(profile_deal_rows(df, feed, date_col))
-        parts.append(check_counts(quarantined, ["feed"]))
-    return parts[0].unionByName(parts[1])
+        tagged = tag_deal_rows(df, feed, date_col)
+        copies = delivery_copies(df, DEAL_FEED_KEYS[feed]).withColumn("feed", F.lit(feed))
+        parts.append(check_counts(tagged.where(F.size("failed_checks") > 0), ["feed"]))
+        parts.append(copy_counts(copies, ["feed"], "exact_duplicate"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.where(F.col("rows") > 0)
 
 
 def unclassified_deal_classes(deals: DataFrame, interregional: DataFrame) -> DataFrame:
@@ -135,10 +168,14 @@ def unclassified_deal_classes(deals: DataFrame, interregional: DataFrame) -> Dat
 
 
 def duplicate_deal_rows(deals: DataFrame) -> DataFrame:
-    """Deal ids delivered more than once: rows, distinct rows, first and last load."""
-    copies = row_profile(deals)
+    """Deal ids delivered more than once: rows, distinct rows, first and last load.
+
+    Rows equal in deal_id and loaded_at are copies, so the distinct rows of
+    a deal are its distinct loaded_at values; only those two columns move.
+    """
+    deliveries = deals.groupBy("deal_id", "loaded_at").agg(F.count("*").alias("copies"))
     return (
-        copies.groupBy("deal_id")
+        deliveries.groupBy("deal_id")
         .agg(
             F.sum("copies").alias("rows"),
             F.count("*").alias("distinct_rows"),
