@@ -496,6 +496,20 @@ def agent_activity_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.agent_activity_streaks(s.employees, s.deals, s.interregional, p.first_month, p.last_month)
 
 
+def deposit_deal_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Depositing eligible agents per month and city, and how many of them dealt."""
+    s, p = _inputs(spark, tables_dir)
+    return history.deposit_deal_conversion(
+        s.employees, s.deals, s.interregional, s.raw_deposits, p.first_month, p.last_month
+    )
+
+
+def late_arrival_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the activity seen at each month's close differs from the activity known now."""
+    s, p = _inputs(spark, tables_dir)
+    return history.late_arrival_impact(s.employees, s.deals, s.interregional, p.first_month, p.last_month)
+
+
 def late_deal_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows loaded after their month's grace period, per feed and month."""
     s, _ = _inputs(spark, tables_dir)

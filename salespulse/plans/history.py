@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from salespulse.functions.periods import add_months, in_months, month_of, months_between, ts_ntz
 from salespulse.operators.feeds import interregional_month, interregional_policy, local_deals
+from salespulse.operators.roster import sales_roster
 from salespulse.plans.monthly import agent_activity, city_deals_pivot_rows, city_roster_pivot_rows
+from salespulse.rules import FLAGS as FLAG_NAMES
 from salespulse.rules import GROUP0_NO
+from salespulse.sources.conform import conform_deposits
 
 
 def month_calendar(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
@@ -181,3 +184,88 @@ def months_to_refresh(deals: DataFrame, interregional: DataFrame, watermark: dt.
 def deal_month_range(df: DataFrame, date_col: str, first: dt.date, last: dt.date) -> DataFrame:
     """Rows of a feed whose deal date lies in the months first..last."""
     return df.where(in_months(F.col(date_col), first, last))
+
+
+def deposit_deal_conversion(
+    employees: DataFrame, deals: DataFrame, interregional: DataFrame, raw_deposits: DataFrame,
+    first: dt.date, last: dt.date,
+) -> DataFrame:
+    """Per month and roster city: eligible agents who took a deposit, and how many of them dealt.
+
+    A deposit of month M counts for the eligible agents of M (sales roster,
+    their roster city). `dealt_same_month` counts those who are dealing
+    agents of M, `dealt_next_month` those who are dealing agents of M + 1,
+    and `converted` those who are either. The month after `last` is
+    computed too, so the last month's next-month figure is complete when
+    its data is.
+    """
+    deposits = (
+        conform_deposits(raw_deposits)
+        .where(in_months(F.col("date_deposit"), first, last) & F.col("rieltor_id").isNotNull())
+        .select(month_of(F.col("date_deposit")).alias("month"), "rieltor_id")
+        .distinct()
+    )
+    depositors = (
+        sales_roster(employees, first, last)
+        .select(F.col("date_slice").alias("month"), "city_name", "rieltor_id")
+        .distinct()
+        .join(deposits, ["month", "rieltor_id"], "left_semi")
+    )
+    dealing = _dealing_agents(employees, deals, interregional, first, add_months(last, 1))
+    same = dealing.withColumn("same", F.lit(True))
+    following = dealing.select(F.add_months("month", -1).alias("month"), "rieltor_id", F.lit(True).alias("next"))
+    tagged = (
+        depositors.join(same, ["month", "rieltor_id"], "left")
+        .join(following, ["month", "rieltor_id"], "left")
+        .select("month", "city_name", "rieltor_id",
+                F.coalesce("same", F.lit(False)).alias("same"), F.coalesce("next", F.lit(False)).alias("next"))
+    )
+    return tagged.groupBy("month", "city_name").agg(
+        F.count("*").alias("depositing_agents"),
+        F.count_if("same").alias("dealt_same_month"),
+        F.count_if("next").alias("dealt_next_month"),
+        F.count_if(F.col("same") | F.col("next")).alias("converted"),
+    )
+
+
+def arrived_by_close(df: DataFrame, date_col: str) -> DataFrame:
+    """Rows loaded before their month's close (00:00 on the 4th day of the next month)."""
+    close = F.date_add(F.add_months(month_of(F.col(date_col)), 1), 3).cast("timestamp_ntz")
+    return df.where(F.col("loaded_at") < close)
+
+
+def late_arrival_impact(
+    employees: DataFrame, deals: DataFrame, interregional: DataFrame, first: dt.date, last: dt.date
+) -> DataFrame:
+    """Per month: how the agent activity seen at the close differs from the activity known now.
+
+    The close sees only rows loaded before the end of the three-day grace
+    period. Late rows can add dealing agents (`agents_added`) or add
+    classes to agents already dealing (`agents_with_new_classes`); flags
+    only ever turn from false to true.
+    """
+    def per_agent(d, i):
+        rows = agent_activity(employees, d, i, first, last)
+        return rows.groupBy("date_slice", "rieltor_id").agg(*[F.bool_or(f).alias(f) for f in FLAG_NAMES])
+
+    at_close = per_agent(arrived_by_close(deals, "date_deal_findep"), arrived_by_close(interregional, "date_close_month"))
+    now = per_agent(deals, interregional)
+    paired = now.alias("n").join(at_close.alias("c"), ["date_slice", "rieltor_id"], "left")
+    changed = F.lit(False)
+    for f in FLAG_NAMES:
+        changed = changed | (F.col(f"n.{f}") != F.col(f"c.{f}"))
+    marks = paired.select(
+        F.col("date_slice").alias("month"),
+        F.col("c.country_house").isNotNull().alias("at_close"),
+        F.coalesce(changed, F.lit(False)).alias("changed"),
+    )
+    counts = marks.groupBy("month").agg(
+        F.count_if("at_close").alias("agents_at_close"),
+        F.count("*").alias("agents_now"),
+        F.count_if(~F.col("at_close")).alias("agents_added"),
+        F.count_if(F.col("at_close") & F.col("changed")).alias("agents_with_new_classes"),
+    )
+    return month_calendar(deals.sparkSession, first, last).join(counts, "month", "left").select(
+        "month", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                   for c in ("agents_at_close", "agents_now", "agents_added", "agents_with_new_classes")]
+    )

@@ -14,11 +14,17 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins from runtime
 # sizes (broadcast only when the measured side is small), splits skewed
-# partitions and coalesces small shuffle partitions.
+# partitions and coalesces small shuffle partitions. Runtime Bloom filters
+# built from a filtered roster drop deals of unknown agents (such as a
+# shared office account) before the shuffle; the filter is capped at
+# spark.sql.optimizer.runtime.bloomFilter.maxNumBits (8 MB by default), so
+# letting a large roster build one keeps the broadcast bounded.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
 }
