@@ -99,23 +99,25 @@ def with_row_ids(df: DataFrame, start: int) -> DataFrame:
 
     Rows are numbered inside each partition (monotonically_increasing_id
     holds the in-partition position in its low 33 bits) and shifted by the
-    number of rows in earlier partitions. Only one count per partition
-    reaches the driver. `df` should be a scan of staged data, so both passes
-    see the same partitions.
+    number of rows in earlier partitions. The offsets table has one row per
+    partition, a bound known before it is broadcast. `df` should be a scan
+    of staged data, so both passes see the same partitions and a task rerun
+    after a lost executor gives the same ids.
     """
+    spark = df.sparkSession
     tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
     counts = sorted((r[0], r[1]) for r in tagged.groupBy("_pid").count().collect())
     offsets, total = [], start
     for pid, n in counts:
-        offsets.extend([F.lit(pid), F.lit(total)])
+        offsets.append((pid, total))
         total += n
     if total - 1 > INT_MAX:
         raise OverflowError(f"ids would pass the int range: last id {total - 1}")
-    if not counts:
-        return df.select(F.lit(None).cast("int").alias("id"), *df.columns)
-    offset = F.create_map(*offsets)[F.col("_pid")]
+    table = spark.createDataFrame(offsets, "_pid int, _offset long")
     position = F.col("_mono") - F.col("_pid").cast("long") * F.lit(1 << 33)
-    return tagged.select((offset + position).cast("int").alias("id"), *df.columns)
+    return tagged.join(F.broadcast(table), "_pid").select(
+        (F.col("_offset") + position).cast("int").alias("id"), *df.columns
+    )
 
 
 def stage(spark: SparkSession, rows: DataFrame, partition_by: str | None = None, path: str | None = None) -> DataFrame:
@@ -181,23 +183,26 @@ def delete_slice(spark: SparkSession, table: str, month: dt.date) -> None:
     spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (date_slice = DATE '{month.isoformat()}')")
 
 
-def overwrite_months(spark: SparkSession, table: str, months: list[dt.date], staged: DataFrame) -> None:
+def overwrite_months(spark: SparkSession, table: str, location: str, months: list[dt.date], staged: DataFrame) -> None:
     """Replace every month in `months` with the staged rows of that month, in one write.
 
-    Months with staged rows are replaced by a dynamic partition overwrite;
-    months of the list without rows are cleared.
+    Months with staged rows are replaced by a dynamic partition overwrite of
+    the table's folder (only the partitions present in the data are
+    touched), then the catalog learns the partitions; months of the list
+    without rows are cleared.
     """
     wanted = staged.where(F.col("date_slice").isin(*months))
     numbered = with_row_ids(wanted, next_id(spark, table))
     present = {r[0] for r in wanted.select("date_slice").distinct().collect()}
-    source = _view(numbered.select(*TABLE_COLUMNS))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (date_slice) SELECT {', '.join(TABLE_COLUMNS)} FROM {source}")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        spark.catalog.dropTempView(source)
+    (
+        numbered.select(*TABLE_COLUMNS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date_slice")
+        .parquet(location)
+    )
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(table)
     for month in months:
         if month not in present:
             delete_slice(spark, table, month)
@@ -229,4 +234,4 @@ def backfill(
         stage(spark, history.select(*ACTIVITY_COLUMNS), "date_slice", staging_path)
         spark.range(1).select(F.current_timestamp().alias("staged_at")).write.mode("overwrite").parquet(marker)
     staged = spark.read.schema(STAGED).parquet(staging_path)
-    overwrite_months(spark, table, months, staged.select(*ACTIVITY_COLUMNS))
+    overwrite_months(spark, table, location, months, staged.select(*ACTIVITY_COLUMNS))

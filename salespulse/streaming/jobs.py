@@ -179,7 +179,7 @@ def stream_mart_upsert(
         interregional = spark.read.schema(INTERREGIONAL).parquet(interregional_path)
         fresh = agent_activity(employees, deals, interregional, months[0], months[-1])
         staged = mart.stage(spark, fresh.where(F.col("date_slice").isin(*months)).select(*ACTIVITY_COLUMNS))
-        mart.overwrite_months(spark, table, months, staged)
+        mart.overwrite_months(spark, table, location, months, staged)
 
     _run(arrivals.writeStream.foreachBatch(upsert), checkpoint)
     return mart.read_mart(spark, table)

@@ -126,7 +126,7 @@ def test_backfill_resumes_without_doubling(spark, src):
     # A run stopped after staging and one month's write, then run again in full.
     mart.register_mart(spark, table, location)
     staged = mart.stage(spark, history.select(*ACTIVITY_COLUMNS), "date_slice", staging)
-    mart.overwrite_months(spark, table, [first], staged.select(*ACTIVITY_COLUMNS))
+    mart.overwrite_months(spark, table, location, [first], staged.select(*ACTIVITY_COLUMNS))
     mart.backfill(spark, table, location, first, last, history, staging)
     mart.backfill(spark, table, location, first, last, history, staging)
     after = mart.read_mart(spark, table)
