@@ -13,7 +13,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -76,11 +75,15 @@ def read_deal_feed(spark: SparkSession, path: str, feed: T.StructType) -> DataFr
 def latest_per_deal(rows: DataFrame) -> DataFrame:
     """One row per deal_id: the one with the greatest loaded_at.
 
-    Rows equal in deal_id and loaded_at are copies, so any of them will do.
-    A window holds one deal id's deliveries, a handful of rows.
+    Rows equal in deal_id and loaded_at are copies, so the greatest
+    (loaded_at, rest of the row) is that row. Taking it with an aggregate
+    rather than a window combines each task's rows of a deal before the
+    shuffle, so even a deal id delivered very many times never gathers in
+    one task.
     """
-    newest_first = Window.partitionBy("deal_id").orderBy(F.col("loaded_at").desc())
-    return rows.withColumn("_n", F.row_number().over(newest_first)).where(F.col("_n") == 1).drop("_n")
+    others = [c for c in rows.columns if c not in ("deal_id", "loaded_at")]
+    latest = F.max(F.struct("loaded_at", *others)).alias("latest")
+    return rows.groupBy("deal_id").agg(latest).select("deal_id", "latest.*").select(*rows.columns)
 
 
 CONFORMED_DEALS = T.StructType(
