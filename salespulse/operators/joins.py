@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is shipped whole to every executor. The
-# city list is a fixed reference table; the bound is checked on each run.
+# city list is a fixed lookup table; the bound is checked on each run.
 BROADCAST_ROW_LIMIT = 100_000
 
 

@@ -1,4 +1,4 @@
-"""Reference views of the reporting rules over the values found in the data."""
+"""Views of the reporting rules over the values found in the data."""
 
 from __future__ import annotations
 
