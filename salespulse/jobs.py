@@ -15,6 +15,8 @@ salespulse.watermark       last mart load (timestamp)   2025-06-01 00:00:00
 salespulse.top_k           agents per city in rankings  10
 salespulse.first_row_id    smallest id of a numbered    1000
                            slice
+salespulse.layout          storage layout of the        files
+                           tables (files or loaded)
 =========================  ===========================  ==================
 
 `as_of` may be set to `today`. The reporting month is resolved from it once
@@ -87,7 +89,7 @@ def parameters(spark: SparkSession) -> RunParameters:
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
-    s = Sources(spark, tables_dir)
+    s = Sources(spark, tables_dir, spark.conf.get("salespulse.layout", None) or "files")
     return s, parameters(spark)
 
 

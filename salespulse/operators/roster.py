@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salespulse import rules
+from salespulse.schemas import EMPLOYEES
 from salespulse.functions.tenure import tenure_bucket, tenure_months
 
 
@@ -27,7 +28,8 @@ def _period_filter(first: dt.date | None, last: dt.date | None):
 
 def employee_snapshot(employees: DataFrame, month: dt.date, last: dt.date | None = None) -> DataFrame:
     """All snapshot rows of `month` (or of every month up to `last`), stamped with date_slice."""
-    return employees.where(_period_filter(month, last)).withColumn("date_slice", F.col("period"))
+    rows = employees.where(_period_filter(month, last))
+    return rows.select(*EMPLOYEES.fieldNames(), F.col("period").alias("date_slice"))
 
 
 def _eligible(departments) -> F.Column:

@@ -121,6 +121,9 @@ INPUTS = {
     "cities": CITIES,
 }
 
+# Partition column of the deal feeds in the loaded layout: the deal month.
+FEED_MONTH = "deal_month"
+
 # Output column orders shared by several reports.
 FLAG_COLUMNS = ["country_house", "secondary_apartment", "commercial", "new_building", "other_income"]
 TENURE_COLUMNS = ["experience_ten_days", "old_experience_ten_days", "experience", "old_experience"]

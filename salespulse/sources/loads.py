@@ -47,7 +47,7 @@ def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame |
 
 
 def feed_schema(feed: T.StructType) -> T.StructType:
-    return T.StructType(list(feed.fields) + [T.StructField("deal_month", T.DateType())])
+    return T.StructType(list(feed.fields) + [T.StructField(schemas.FEED_MONTH, T.DateType())])
 
 
 def append_deal_feed(spark: SparkSession, rows: DataFrame, path: str, date_col: str = "date_deal_findep") -> None:
@@ -63,8 +63,8 @@ def append_deal_feed(spark: SparkSession, rows: DataFrame, path: str, date_col:
         newest = stored.agg(F.max("loaded_at")).first()[0]
         if newest is not None:
             fresh = rows.where(F.col("loaded_at") > F.lit(newest.isoformat(sep=" ")).cast("timestamp_ntz"))
-    fresh = fresh.withColumn("deal_month", month_of(F.col(date_col)))
-    fresh.write.mode("append").partitionBy("deal_month").parquet(path)
+    fresh = fresh.withColumn(schemas.FEED_MONTH, month_of(F.col(date_col)))
+    fresh.write.mode("append").partitionBy(schemas.FEED_MONTH).parquet(path)
 
 
 def read_deal_feed(spark: SparkSession, path: str, feed: T.StructType) -> DataFrame:
