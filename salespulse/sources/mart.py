@@ -235,3 +235,28 @@ def backfill(
         spark.range(1).select(F.current_timestamp().alias("staged_at")).write.mode("overwrite").parquet(marker)
     staged = spark.read.schema(STAGED).parquet(staging_path)
     overwrite_months(spark, table, location, months, staged.select(*ACTIVITY_COLUMNS))
+
+
+AUDIT_COLUMNS = ["month", "stored_rows", "fresh_rows", "missing_rows", "extra_rows"]
+
+
+def audit_mart(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Per month, how the stored mart rows differ from a fresh computation.
+
+    Rows are compared as bags of activity rows, ids aside: `missing_rows`
+    are fresh rows the mart lacks, `extra_rows` stored rows a fresh run
+    would not produce. Months present on either side appear; a month with
+    both counts at 0 is current. Both sides are counted per distinct row in
+    one partial-then-final aggregate (NULLs compare equal, as in GROUP BY),
+    so no join on nullable columns is needed.
+    """
+    sides = stored.select(*ACTIVITY_COLUMNS, F.lit(1).alias("s"), F.lit(0).alias("f")).unionByName(
+        fresh.select(*ACTIVITY_COLUMNS, F.lit(0).alias("s"), F.lit(1).alias("f"))
+    )
+    per_row = sides.groupBy(*ACTIVITY_COLUMNS).agg(F.sum("s").alias("s"), F.sum("f").alias("f"))
+    return per_row.groupBy(F.col("date_slice").alias("month")).agg(
+        F.sum("s").cast("bigint").alias("stored_rows"),
+        F.sum("f").cast("bigint").alias("fresh_rows"),
+        F.sum(F.greatest(F.col("f") - F.col("s"), F.lit(0))).cast("bigint").alias("missing_rows"),
+        F.sum(F.greatest(F.col("s") - F.col("f"), F.lit(0))).cast("bigint").alias("extra_rows"),
+    )

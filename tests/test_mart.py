@@ -132,3 +132,20 @@ def test_backfill_resumes_without_doubling(spark, src):
     after = mart.read_mart(spark, table)
     assert rows_without_ids(after) == rows_without_ids(history)
     assert after.select("id").distinct().count() == after.count()
+
+
+def test_audit_counts_bag_differences(spark, src):
+    fresh = slice_of(src, dt.date(2025, 11, 15)).select(*ACTIVITY_COLUMNS)
+    rows = fresh.collect()
+    assert len(rows) >= 3
+    # A stored month that lost one row, has one row twice and one row with a changed flag.
+    changed = rows[2].asDict()
+    changed["country_house"] = not changed["country_house"]
+    stored_rows = [tuple(r) for r in rows[1:]] + [tuple(rows[1])]
+    stored_rows[1] = tuple(changed[c] for c in ACTIVITY_COLUMNS)
+    stored = spark.createDataFrame(stored_rows, fresh.schema)
+    audit = {r.month: r for r in mart.audit_mart(stored, fresh).collect()}
+    nov = audit[NOV]
+    assert (nov.stored_rows, nov.fresh_rows) == (len(rows), len(rows))
+    assert (nov.missing_rows, nov.extra_rows) == (2, 2)
+    assert {r.month for r in mart.audit_mart(fresh, fresh).where("missing_rows > 0 OR extra_rows > 0").collect()} == set()
