@@ -27,6 +27,9 @@ CSV_OPTIONS = {
     "nullValue": "",
     "dateFormat": "yyyy-MM-dd",
     "multiLine": "true",
+    # Keep text exactly: Spark trims values on write unless told otherwise.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

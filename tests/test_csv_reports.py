@@ -17,6 +17,7 @@ ROWS = [
     ('Say "hi"', None, None, 1, 1, dt.date(2025, 11, 1)),
     ("Two\nlines", 1, 1, 1, 3, dt.date(2025, 11, 1)),
     (None, 2, None, None, 2, dt.date(2025, 11, 1)),
+    (" Spaced city ", 1, None, None, 1, dt.date(2025, 11, 1)),
 ]
 
 
@@ -31,8 +32,8 @@ def test_round_trip_and_file_format(spark):
     assert '"Город, с запятой",5,,,5,2025-11-01' in text
     assert '"Say ""hi""",,,1,1,2025-11-01' in text
     assert text.rstrip("\n").endswith(",2,,,2,2025-11-01")
-    order = [line.split(",")[0] for line in text.splitlines()[1:3]]
-    assert order == ["Abakan", '"Say ""hi"""']
+    order = [line.split(",")[0] for line in text.splitlines()[1:4]]
+    assert order == [" Spaced city ", "Abakan", '"Say ""hi"""']
     back = read_city_report(spark, path)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(ROWS, key=repr)
 
