@@ -512,6 +512,12 @@ def late_arrival_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.late_arrival_impact(s.employees, s.deals, s.interregional, p.first_month, p.last_month)
 
 
+def agent_class_switches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Continuing dealing agents per month and city whose property classes changed."""
+    s, p = _inputs(spark, tables_dir)
+    return history.agent_class_switches(s.employees, s.deals, s.interregional, p.first_month, p.last_month)
+
+
 def late_deal_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows loaded after their month's grace period, per feed and month."""
     s, _ = _inputs(spark, tables_dir)

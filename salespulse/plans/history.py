@@ -269,3 +269,53 @@ def late_arrival_impact(
         "month", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                    for c in ("agents_at_close", "agents_now", "agents_added", "agents_with_new_classes")]
     )
+
+
+def agent_class_switches(
+    employees: DataFrame, deals: DataFrame, interregional: DataFrame, first: dt.date, last: dt.date
+) -> DataFrame:
+    """Per month and agent city: how the property classes of continuing dealing agents changed.
+
+    An agent continues in month M when it deals in M and in M - 1 (the month
+    before `first` is computed too). Its class set in a month is the OR of
+    its flags. `switched` counts continuing agents whose set changed,
+    `widened` those whose set grew strictly, `narrowed` those whose set
+    shrank strictly; a set can also change both ways. The agent's city is
+    that of its roster rows in M (an agent on rows of two cities counts in
+    both; NULL is a city of its own). Each agent-month's set is emitted as the current set of M and,
+    shifted, as the previous set of M + 1, from one pass; one aggregate per
+    (month, agent) then pairs them, with no self-join.
+    """
+    activity = agent_activity(employees, deals, interregional, add_months(first, -1), last)
+    sets = activity.groupBy(F.col("date_slice").alias("month"), "rieltor_id").agg(
+        F.struct(*[F.bool_or(f).alias(f) for f in FLAG_NAMES]).alias("classes"),
+        F.collect_set(F.struct("city_name")).alias("cities"),
+    )
+    no_classes = F.lit(None).cast(sets.schema["classes"].dataType)
+    no_cities = F.lit(None).cast(sets.schema["cities"].dataType)
+    both = F.array(
+        F.struct(F.col("month").alias("month"), F.col("classes").alias("now"), no_classes.alias("before"),
+                 F.col("cities").alias("cities")),
+        F.struct(F.add_months("month", 1).alias("month"), no_classes.alias("now"), F.col("classes").alias("before"),
+                 no_cities.alias("cities")),
+    )
+    marks = sets.select("rieltor_id", F.explode(both).alias("m")).select("m.*", "rieltor_id")
+    pairs = (
+        marks.groupBy("month", "rieltor_id")
+        .agg(F.max("now").alias("now"), F.max("before").alias("before"), F.max("cities").alias("cities"))
+        .where(F.col("now").isNotNull() & F.col("before").isNotNull() & (F.col("month") >= F.lit(first)))
+    )
+    gained = F.lit(False)
+    lost = F.lit(False)
+    for f in FLAG_NAMES:
+        gained = gained | (F.col(f"now.{f}") & ~F.col(f"before.{f}"))
+        lost = lost | (~F.col(f"now.{f}") & F.col(f"before.{f}"))
+    tagged = pairs.select("month", F.explode("cities").alias("c"), gained.alias("gained"), lost.alias("lost")).select(
+        "month", F.col("c.city_name").alias("city_name"), "gained", "lost"
+    )
+    return tagged.groupBy("month", "city_name").agg(
+        F.count("*").alias("continuing_agents"),
+        F.count_if(F.col("gained") | F.col("lost")).alias("switched"),
+        F.count_if(F.col("gained") & ~F.col("lost")).alias("widened"),
+        F.count_if(F.col("lost") & ~F.col("gained")).alias("narrowed"),
+    )
