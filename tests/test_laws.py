@@ -123,3 +123,13 @@ def test_top_agents_ranks(src):
         ranks.sort()
         assert [r for r, _, _ in ranks] == list(range(1, len(ranks) + 1)) and len(ranks) <= 3
         assert [(-d, i) for _, d, i in ranks] == sorted((-d, i) for _, d, i in ranks)
+
+
+def test_class_switches_are_consistent(src):
+    switches = history.agent_class_switches(src.employees, src.deals, src.interregional,
+                                            dt.date(2024, 1, 1), dt.date(2025, 12, 1))
+    rows = switches.collect()
+    assert rows
+    for row in rows:
+        assert row.continuing_agents >= row.switched >= row.widened + row.narrowed
+        assert row.month >= dt.date(2024, 1, 1)
