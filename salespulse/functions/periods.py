@@ -79,12 +79,3 @@ def in_month(ts: Column, month: dt.date) -> Column:
 def month_of(ts: Column) -> Column:
     """First day of the month of a timestamp or date, as a date."""
     return F.trunc(F.to_date(ts), "MM")
-
-
-def as_date(value) -> dt.date | None:
-    """Accept a date, a datetime or an ISO string; None stays None."""
-    if value is None or isinstance(value, dt.date) and not isinstance(value, dt.datetime):
-        return value
-    if isinstance(value, dt.datetime):
-        return value.date()
-    return dt.date.fromisoformat(str(value)[:10])

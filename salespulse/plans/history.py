@@ -181,11 +181,6 @@ def months_to_refresh(deals: DataFrame, interregional: DataFrame, watermark: dt.
     )
 
 
-def deal_month_range(df: DataFrame, date_col: str, first: dt.date, last: dt.date) -> DataFrame:
-    """Rows of a feed whose deal date lies in the months first..last."""
-    return df.where(in_months(F.col(date_col), first, last))
-
-
 def deposit_deal_conversion(
     employees: DataFrame, deals: DataFrame, interregional: DataFrame, raw_deposits: DataFrame,
     first: dt.date, last: dt.date,

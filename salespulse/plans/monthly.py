@@ -16,6 +16,7 @@ from salespulse.functions.periods import in_month, reporting_month_of
 from salespulse.functions.tenure import tenure_bucket
 from salespulse.operators.activity import activity_rows, agent_flags
 from salespulse.operators.feeds import classified_deals, interregional_deals, local_deals
+from salespulse.operators.joins import attach_roster
 from salespulse.operators.pivots import city_pivot, tenure_pivot
 from salespulse.operators.roster import active_roster, sales_roster
 from salespulse.schemas import ACTIVITY_COLUMNS, DEAL_DETAIL_COLUMNS, ROSTER_COLUMNS
@@ -64,9 +65,9 @@ def deal_details_for_month(
     employees: DataFrame, deals: DataFrame, interregional: DataFrame, month: dt.date, policy: str = "strict"
 ) -> DataFrame:
     """Deal-level rows of a resolved month (see `deal_details`)."""
-    roster = sales_roster(employees, month, bucket_prefix="experience_").drop("city_name")
+    roster = sales_roster(employees, month, bucket_prefix="experience_")
     classified = classified_deals(deals, interregional, month, policy=policy, with_month=True)
-    return classified.join(roster, ["date_slice", "rieltor_id"], "inner").select(*DEAL_DETAIL_COLUMNS)
+    return attach_roster(classified, roster).select(*DEAL_DETAIL_COLUMNS)
 
 
 def deal_details(
@@ -111,9 +112,7 @@ def deals_with_roster(employees: DataFrame, deals: DataFrame, interregional: Dat
     """
     roster = sales_roster(employees, month)
     classified = classified_deals(deals, interregional, month, policy="all", with_month=True)
-    joined = classified.withColumnRenamed("city_name", "deal_city_name").join(
-        roster, ["date_slice", "rieltor_id"], "inner"
-    )
+    joined = attach_roster(classified, roster, keep_deal_city="deal_city_name")
     deal_side = ["deal_date", "deal_city_name", "rieltor_id", "country_house", "secondary_apartment",
                  "commercial", "new_building", "other_income", "scripts_indicator"]
     return joined.select(*deal_side, *[c for c in ROSTER_COLUMNS if c != "rieltor_id"])
