@@ -19,13 +19,14 @@ from salespulse.functions.periods import in_months, month_of, month_start
 from salespulse.schemas import FEED_MONTH
 
 
-def _dated_in(df: DataFrame, date_col: str, first: dt.date | None, last: dt.date | None) -> DataFrame:
+def month_slice(df: DataFrame, date_col: str, first: dt.date | None, last: dt.date | None = None) -> DataFrame:
     """Rows whose `date_col` lies in the months first..last.
 
     When the feed is stored partitioned by deal month, the same range is
     also stated on the partition column, so only those months' files are
     listed and read; the result is the same.
     """
+    last = last or first
     test = in_months(F.col(date_col), first, last)
     if first is not None and FEED_MONTH in df.columns:
         test = test & F.col(FEED_MONTH).between(F.lit(month_start(first)), F.lit(month_start(last)))
@@ -34,12 +35,12 @@ def _dated_in(df: DataFrame, date_col: str, first: dt.date | None, last: dt.date
 
 def deals_month(deals: DataFrame, month: dt.date | None, last: dt.date | None = None) -> DataFrame:
     """Local deal rows dated inside the month(s); NULL dates are out."""
-    return _dated_in(deals, "date_deal_findep", month, last or month)
+    return month_slice(deals, "date_deal_findep", month, last)
 
 
 def interregional_month(interregional: DataFrame, month: dt.date | None, last: dt.date | None = None) -> DataFrame:
     """Interregional commission rows closed inside the month(s)."""
-    return _dated_in(interregional, "date_close_month", month, last or month)
+    return month_slice(interregional, "date_close_month", month, last)
 
 
 def _is_no_group0() -> F.Column:

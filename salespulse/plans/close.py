@@ -13,6 +13,24 @@ from salespulse.sources import mart
 from salespulse.sources.csv_reports import write_city_report
 
 
+def refresh_mart(
+    spark: SparkSession,
+    employees: DataFrame,
+    deals: DataFrame,
+    interregional: DataFrame,
+    table: str,
+    as_of: dt.date | None = None,
+) -> dt.date:
+    """Replace the reporting month of `as_of` in the mart; returns the month.
+
+    The month is resolved here, once, and the slice is computed for that
+    month only, so a run on the 1st-3rd replaces the previous month.
+    """
+    month = reporting_month_of(as_of)
+    mart.refresh_slice(spark, table, month, agent_activity(employees, deals, interregional, month))
+    return month
+
+
 def monthly_close(
     spark: SparkSession,
     employees: DataFrame,
