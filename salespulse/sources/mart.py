@@ -121,9 +121,12 @@ def with_row_ids(df: DataFrame, start: int) -> DataFrame:
 
 
 def stage(spark: SparkSession, rows: DataFrame, partition_by: str | None = None, path: str | None = None) -> DataFrame:
-    """Write `rows` to a staging folder under the shared folder and read them back."""
+    """Write `rows` to a new staging folder (a fresh one under the shared folder by default).
+
+    The folder must not exist yet: staging never replaces files.
+    """
     path = path or run_dir(spark, "mart-staging")
-    writer = rows.write.mode("overwrite")
+    writer = rows.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
@@ -220,19 +223,22 @@ def backfill(
     """Load every month first..last into the mart from one activity plan.
 
     `history` holds the activity rows of the whole range. It is staged once
-    (partitioned by month) at `staging_path`; a rerun with the same path
-    reuses a completed staging. Each month of the range is then overwritten,
-    so a run stopped at any point and started again ends with exactly the
-    rows of one uninterrupted run: no month is doubled or missing.
+    (partitioned by month) in a new folder, `staging_path` when given and
+    still free; a rerun given the path of a completed staging reuses it.
+    Each month of the range is then overwritten, so a run stopped at any
+    point and started again ends with exactly the rows of one uninterrupted
+    run: no month is doubled or missing.
     """
     months = months_between(first, last)
     if not mart_exists(spark, table, location):
         register_mart(spark, table, location)
-    staging_path = staging_path or f"{location.rstrip('/')}_staging/{first}_{last}"
-    marker = staging_path.rstrip("/") + "_complete"
-    if _readable(spark, marker, "staged_at timestamp") is None:
+    if staging_path is None or _readable(spark, staging_path.rstrip("/") + "_complete", "staged_at timestamp") is None:
+        if staging_path is None or _readable(spark, staging_path, STAGED) is not None:
+            # No staging to resume from; a partial one is left as it is.
+            staging_path = run_dir(spark, "mart-backfill")
         stage(spark, history.select(*ACTIVITY_COLUMNS), "date_slice", staging_path)
-        spark.range(1).select(F.current_timestamp().alias("staged_at")).write.mode("overwrite").parquet(marker)
+        marker = staging_path.rstrip("/") + "_complete"
+        spark.range(1).select(F.current_timestamp().alias("staged_at")).write.mode("errorifexists").parquet(marker)
     staged = spark.read.schema(STAGED).parquet(staging_path)
     overwrite_months(spark, table, location, months, staged.select(*ACTIVITY_COLUMNS))
 

@@ -122,16 +122,20 @@ def test_backfill_resumes_without_doubling(spark, src):
     first, last = dt.date(2024, 1, 1), dt.date(2025, 12, 1)
     history = agent_activity_history(src.employees, src.deals, src.interregional, first, last)
     table, location = f"test_mart_{uuid.uuid4().hex[:10]}", run_dir(spark, "test-mart")
-    staging = run_dir(spark, "test-staging")
-    # A run stopped after staging and one month's write, then run again in full.
+    # A run stopped after part of its staging and one month's write ...
+    partial = run_dir(spark, "test-staging")
     mart.register_mart(spark, table, location)
-    staged = mart.stage(spark, history.select(*ACTIVITY_COLUMNS), "date_slice", staging)
+    staged = mart.stage(spark, history.select(*ACTIVITY_COLUMNS), "date_slice", partial)
     mart.overwrite_months(spark, table, location, [first], staged.select(*ACTIVITY_COLUMNS))
-    mart.backfill(spark, table, location, first, last, history, staging)
-    mart.backfill(spark, table, location, first, last, history, staging)
+    # ... then started again with the same staging path, then once more.
+    mart.backfill(spark, table, location, first, last, history, partial)
+    completed = run_dir(spark, "test-staging")
+    mart.backfill(spark, table, location, first, last, history, completed)
+    mart.backfill(spark, table, location, first, last, history, completed)
     after = mart.read_mart(spark, table)
     assert rows_without_ids(after) == rows_without_ids(history)
     assert after.select("id").distinct().count() == after.count()
+    assert rows_without_ids(spark.read.parquet(partial)) == rows_without_ids(history)
 
 
 def test_audit_counts_bag_differences(spark, src):
