@@ -1,9 +1,10 @@
 """Run one job from the command line or with spark-submit.
 
-    python -m salespulse <job> <tables_dir> [--output PATH] [--format parquet|csv]
+    python -m salespulse <job> <tables_dir> [--output PATH [--replace]] [--format parquet|csv]
                          [--conf key=value ...]
 
-Without --output the first rows are printed. Settings given with --conf
+Without --output the first rows are printed. An existing output folder is
+only replaced with --replace. Settings given with --conf
 (for example salespulse.as_of=2025-11-15) are applied to the session
 before the job runs.
 """
@@ -31,6 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", help="folder holding <table>.parquet files")
     parser.add_argument("--output", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    parser.add_argument("--replace", action="store_true", help="replace an existing output folder")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     args = parser.parse_args(argv)
 
@@ -38,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"salespulse-{args.job}", conf=settings)
     result = getattr(jobs, args.job)(spark, args.tables_dir)
     if args.output:
-        writer = result.write.mode("overwrite")
+        writer = result.write.mode("overwrite" if args.replace else "errorifexists")
         if args.format == "csv":
             writer.option("header", "true").csv(args.output)
         else:

@@ -93,8 +93,8 @@ def conform_deposits(raw: DataFrame) -> DataFrame:
 
 
 def write_conformed(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write a conformed feed as a Parquet table at `path`, replacing it."""
-    writer = df.write.mode("overwrite")
+    """Write a conformed feed as a new Parquet table at `path` (which must not exist)."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
