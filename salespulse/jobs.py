@@ -518,6 +518,12 @@ def agent_class_switches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.agent_class_switches(s.employees, s.deals, s.interregional, p.first_month, p.last_month)
 
 
+def city_tenure_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median computed tenure of dealing agents and of the active roster per month and city."""
+    s, p = _inputs(spark, tables_dir)
+    return history.city_tenure_trend(s.employees, s.deals, s.interregional, p.first_month, p.last_month)
+
+
 def late_deal_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows loaded after their month's grace period, per feed and month."""
     s, _ = _inputs(spark, tables_dir)

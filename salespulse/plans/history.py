@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salespulse.functions.periods import add_months, in_months, month_of, months_between, ts_ntz
 from salespulse.operators.feeds import interregional_month, interregional_policy, local_deals
-from salespulse.operators.roster import sales_roster
+from salespulse.operators.roster import active_roster, sales_roster
 from salespulse.plans.monthly import agent_activity, city_deals_pivot_rows, city_roster_pivot_rows
 from salespulse.rules import FLAGS as FLAG_NAMES
 from salespulse.rules import GROUP0_NO
@@ -314,3 +314,51 @@ def agent_class_switches(
         F.count_if(F.col("gained") & ~F.col("lost")).alias("widened"),
         F.count_if(F.col("lost") & ~F.col("gained")).alias("narrowed"),
     )
+
+
+def city_tenure_trend(
+    employees: DataFrame, deals: DataFrame, interregional: DataFrame, first: dt.date, last: dt.date,
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """Per month and city: median computed tenure of dealing agents and of the active roster.
+
+    Shows whether newcomers or long-serving agents carry a city's deals.
+    Each side takes one value per (agent, tenure) with a known tenure; the
+    medians are approximate (rank error at most 1/`accuracy` of the group)
+    with a bounded summary per group, so a city holding a large share of
+    agents needs no more memory than a small one. Counts are exact.
+    """
+    dealing = (
+        agent_activity(employees, deals, interregional, first, last)
+        .where(F.col("old_experience_ten_days").isNotNull())
+        .select(F.col("date_slice").alias("month"), "city_name", "rieltor_id",
+                F.col("old_experience_ten_days").alias("tenure"))
+        .distinct()
+        .groupBy("month", "city_name")
+        .agg(F.count("*").alias("dealing_agents"),
+             F.percentile_approx("tenure", 0.5, accuracy).cast("int").alias("dealing_median_tenure"))
+    )
+    roster = (
+        active_roster(employees, first, last)
+        .where(F.col("old_experience_month").isNotNull())
+        .select(F.to_date("date_slice").alias("month"), "city_name", "rieltor_id",
+                F.col("old_experience_month").alias("tenure"))
+        .distinct()
+        .groupBy("month", "city_name")
+        .agg(F.count("*").alias("roster_agents"),
+             F.percentile_approx("tenure", 0.5, accuracy).cast("int").alias("roster_median_tenure"))
+        .withColumnRenamed("month", "r_month")
+        .withColumnRenamed("city_name", "r_city")
+    )
+    joined = dealing.join(
+        roster, (dealing["month"] == roster["r_month"]) & dealing["city_name"].eqNullSafe(roster["r_city"]), "full_outer"
+    )
+    on_left = F.col("dealing_agents").isNotNull()
+    return joined.select(
+        F.when(on_left, F.col("month")).otherwise(F.col("r_month")).alias("month"),
+        F.when(on_left, F.col("city_name")).otherwise(F.col("r_city")).alias("city_name"),
+        F.coalesce("dealing_agents", F.lit(0)).cast("bigint").alias("dealing_agents"),
+        "dealing_median_tenure",
+        F.coalesce("roster_agents", F.lit(0)).cast("bigint").alias("roster_agents"),
+        "roster_median_tenure",
+    )

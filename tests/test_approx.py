@@ -58,3 +58,47 @@ def test_tenure_quantiles_within_rank_error(src):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
+
+
+def _within_rank(vals, got, q=0.5):
+    vals = sorted(vals)
+    n = len(vals)
+    target = math.ceil(q * n)
+    ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+    return bool(ranks) and min(abs(r - target) for r in ranks) <= 0.001 * n + 1
+
+
+def test_city_tenure_trend_medians_and_counts(src):
+    from salespulse.operators.roster import active_roster
+
+    first, last = dt.date(2025, 9, 1), dt.date(2025, 12, 1)
+    result = {
+        (r.month, r.city_name): r
+        for r in history.city_tenure_trend(src.employees, src.deals, src.interregional, first, last).collect()
+    }
+    dealing, roster = {}, {}
+    for row in (
+        agent_activity(src.employees, src.deals, src.interregional, first, last)
+        .where(F.col("old_experience_ten_days").isNotNull())
+        .select("date_slice", "city_name", "rieltor_id", "old_experience_ten_days").distinct().collect()
+    ):
+        dealing.setdefault((row.date_slice, row.city_name), []).append(row.old_experience_ten_days)
+    for row in (
+        active_roster(src.employees, first, last)
+        .where(F.col("old_experience_month").isNotNull())
+        .select(F.to_date("date_slice").alias("month"), "city_name", "rieltor_id", "old_experience_month")
+        .distinct().collect()
+    ):
+        roster.setdefault((row.month, row.city_name), []).append(row.old_experience_month)
+    assert set(result) == set(dealing) | set(roster)
+    for key, row in result.items():
+        assert row.dealing_agents == len(dealing.get(key, []))
+        assert row.roster_agents == len(roster.get(key, []))
+        if key in dealing:
+            assert _within_rank(dealing[key], row.dealing_median_tenure)
+        else:
+            assert row.dealing_median_tenure is None
+        if key in roster:
+            assert _within_rank(roster[key], row.roster_median_tenure)
+        else:
+            assert row.roster_median_tenure is None
