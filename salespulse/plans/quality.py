@@ -9,10 +9,11 @@ of a table is combined inside each map task.
 * Deal feeds: rows equal in their id and `loaded_at` are copies, so copies
   are counted on that two-column key and the row checks run where the rows
   are read; the quarantine holds the failing rows and the duplicated keys.
-* Employee snapshots have no delivery key, so each table is reduced to its
-  distinct rows with their number of `copies` (one aggregate over all
-  columns) and those distinct rows are tagged; a failing row counts once
-  per copy, and a duplicate counts each copy beyond the first.
+* Employee snapshots have no delivery key, so copies are found on a hash
+  of the whole row, and only failing rows and repeated hashes are reduced
+  to distinct rows with their number of `copies` (an aggregate over all
+  columns); a failing row counts once per copy, and a duplicate counts
+  each copy beyond the first.
 """
 
 from __future__ import annotations
@@ -41,31 +42,57 @@ def row_profile(df: DataFrame) -> DataFrame:
 
 
 def profile_employee_rows(employees: DataFrame) -> DataFrame:
-    """Distinct snapshot rows with `copies` and `failed_checks`.
+    """Distinct failing snapshot rows with `copies` and `failed_checks`.
 
     'duplicate_row' marks a row with more than one copy; 'several_priority_rows'
     marks priority rows of an employee-month with more than one priority row.
+
+    Whole rows are shuffled only for the rows that fail: copies are first
+    found on a 96-bit row hash (two independent hashes of every column),
+    which equal rows always share, so the shuffle of the full table carries
+    twelve bytes and a count per row after map-side combining. Rows that fail
+    a row check, or whose hash is repeated, are then grouped on all their
+    columns, which gives exact copy counts; a hash collision only adds a
+    candidate that this grouping clears. The two flag tables (repeated
+    hashes, employee-months with several priority rows) hold only failing
+    keys, so adaptive execution broadcasts them when their measured size is
+    small and joins by sort-merge otherwise.
     """
-    profile = row_profile(employees)
+    columns = employees.columns
+    hashed = employees.withColumns({"_h1": F.xxhash64(*columns), "_h2": F.hash(*columns)})
+    repeated = (
+        hashed.groupBy("_h1", "_h2").count()
+        .where(F.col("count") > 1)
+        .select("_h1", "_h2", F.lit(True).alias("_repeated"))
+    )
     priority = F.col("employee_status_priority") == F.lit(True)
     several = (
-        profile.where(priority)
-        .groupBy("employee_id", "period")
-        .agg(F.sum("copies").alias("_priority_rows"))
-        .where(F.col("_priority_rows") > 1)
+        employees.where(priority)
+        .groupBy("employee_id", "period").count()
+        .where(F.col("count") > 1)
         .select("employee_id", "period", F.lit(True).alias("_several"))
     )
-    tagged = profile.join(several, ["employee_id", "period"], "left").select(*profile.columns, "_several")
-    checks = {
+    row_checks = {
         "priority_null": F.col("employee_status_priority").isNull(),
         "department_unknown": F.col("department_name").isNull() | ~F.col("department_name").isin(*KNOWN_DEPARTMENTS),
         "hire_date_null": F.col("date_employment").isNull(),
         "hired_after_period": F.col("date_employment") > F.last_day("period"),
         "experience_null": F.col("experience_month").isNull(),
         "several_priority_rows": priority & F.col("_several"),
-        "duplicate_row": F.col("copies") > 1,
     }
-    return tagged.withColumn("failed_checks", _checks_array(checks)).drop("_several")
+    candidates = (
+        hashed.join(repeated, ["_h1", "_h2"], "left")
+        .join(several, ["employee_id", "period"], "left")
+        .where((F.size(_checks_array(row_checks)) > 0) | F.col("_repeated").eqNullSafe(True))
+        .select(*columns, F.coalesce("_several", F.lit(False)).alias("_several"))
+    )
+    profile = candidates.groupBy(*columns, "_several").agg(F.count("*").alias("copies"))
+    checks = {**row_checks, "duplicate_row": F.col("copies") > 1}
+    return (
+        profile.withColumn("failed_checks", _checks_array(checks))
+        .where(F.size("failed_checks") > 0)
+        .select(*columns, "copies", "failed_checks")
+    )
 
 
 def tag_deal_rows(df: DataFrame, feed: str, date_col: str) -> DataFrame:
