@@ -323,7 +323,10 @@ def city_tenure_trend(
     """Per month and city: median computed tenure of dealing agents and of the active roster.
 
     Shows whether newcomers or long-serving agents carry a city's deals.
-    Each side takes one value per (agent, tenure) with a known tenure; the
+    Both sides use the computed calendar tenure. Dealing agents come from
+    the eligible sales roster (work status ignored) and the headcount from
+    the active roster, so a city can show more dealing agents than roster
+    agents. Each side takes one value per (agent, tenure) with a known tenure; the
     medians are approximate (rank error at most 1/`accuracy` of the group)
     with a bounded summary per group, so a city holding a large share of
     agents needs no more memory than a small one. Counts are exact.
