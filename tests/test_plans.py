@@ -47,3 +47,16 @@ def test_table_function_date_range_reaches_the_scan(spark):
     assert "GreaterThanOrEqual(date_deal_findep,2025-11-01T00:00)" in plan
     assert "LessThan(date_close_month,2025-12-01T00:00)" in plan
     assert not any(op in plan for op in FORBIDDEN)
+
+
+def test_snapshot_copies_shuffle_hashes_not_rows(spark):
+    from salespulse.plans.quality import profile_employee_rows
+
+    plan = plan_text(profile_employee_rows(Sources(spark, os.path.join(data_root(), "sf0.001")).employees))
+    sections = plan.split("\n\n")
+    shuffles = [s for s in sections if s.lstrip().split("\n", 1)[0].endswith(") Exchange")]
+    assert any("hashpartitioning(_h1" in s for s in shuffles)
+    whole_rows = [s for s in shuffles if "employee_name" in s]
+    # With small flag tables the only whole-row shuffle is the final regroup of
+    # failing rows, which is partially aggregated (it carries a count) first.
+    assert len(whole_rows) == 1 and "count#" in whole_rows[0].split("Arguments", 1)[0]
