@@ -524,6 +524,12 @@ def city_tenure_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.city_tenure_trend(s.employees, s.deals, s.interregional, p.first_month, p.last_month)
 
 
+def first_deal_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agents hired per month and city, how many dealt, and months from hire to the first deal."""
+    s, p = _inputs(spark, tables_dir)
+    return history.first_deal_lag(s.employees, s.deals, s.interregional, p.first_month, p.last_month)
+
+
 def late_deal_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows loaded after their month's grace period, per feed and month."""
     s, _ = _inputs(spark, tables_dir)

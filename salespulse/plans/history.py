@@ -365,3 +365,45 @@ def city_tenure_trend(
         F.coalesce("roster_agents", F.lit(0)).cast("bigint").alias("roster_agents"),
         "roster_median_tenure",
     )
+
+
+def first_deal_lag(
+    employees: DataFrame, deals: DataFrame, interregional: DataFrame, first: dt.date, last: dt.date,
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """Per hire month and city: agents hired, how many dealt, and months from hire to the first deal.
+
+    Follows onboarding. Agents are the eligible sales roster of the range
+    with a hire date in the range; each takes the city and hire date of its
+    latest snapshot row (ties go to the greatest city, then hire date). The
+    first deal is the agent's earliest dealing month in the range; the lag
+    is the difference in calendar months (0 for a deal in the hire month).
+    Both sides are reduced to one row per agent with partial aggregates
+    before they meet, so an agent with a large share of rows costs no more
+    than any other; the median is approximate (rank error at most
+    1/`accuracy` of the group), counts and the mean are exact.
+    """
+    latest = (
+        sales_roster(employees, first, last)
+        .where(F.col("date_employment").isNotNull())
+        .groupBy("rieltor_id")
+        .agg(F.max(F.struct("date_slice", "city_name", "date_employment")).alias("r"))
+        .select("rieltor_id", F.col("r.city_name").alias("city_name"),
+                F.trunc("r.date_employment", "MM").alias("hire_month"))
+        .where(F.col("hire_month").between(F.lit(first), F.lit(last)))
+    )
+    firsts = _dealing_agents(employees, deals, interregional, first, last).groupBy("rieltor_id").agg(
+        F.min("month").alias("first_deal_month")
+    )
+    lag = F.months_between("first_deal_month", "hire_month").cast("int")
+    return (
+        latest.join(firsts, "rieltor_id", "left")
+        .withColumn("lag", lag)
+        .groupBy("hire_month", "city_name")
+        .agg(
+            F.count("*").alias("hired_agents"),
+            F.count("first_deal_month").alias("agents_with_deal"),
+            F.percentile_approx("lag", 0.5, accuracy).alias("median_months_to_first_deal"),
+            F.avg("lag").alias("avg_months_to_first_deal"),
+        )
+    )

@@ -102,3 +102,39 @@ def test_city_tenure_trend_medians_and_counts(src):
             assert _within_rank(roster[key], row.roster_median_tenure)
         else:
             assert row.roster_median_tenure is None
+
+
+def test_first_deal_lag_against_brute_force(src):
+    from salespulse.operators.roster import sales_roster
+
+    first, last = dt.date(2024, 1, 1), dt.date(2025, 12, 1)
+    got = {(r.hire_month, r.city_name): r for r in history.first_deal_lag(src.employees, src.deals, src.interregional, first, last).collect()}
+
+    def nulls_first(value, empty):
+        return (value is not None, value if value is not None else empty)
+
+    latest = {}
+    for r in sales_roster(src.employees, first, last).where(F.col("date_employment").isNotNull()).collect():
+        key = (r.date_slice, nulls_first(r.city_name, ""), nulls_first(r.date_employment, dt.date.min))
+        if r.rieltor_id not in latest or key > latest[r.rieltor_id][0]:
+            latest[r.rieltor_id] = (key, r.city_name, r.date_employment.replace(day=1))
+    first_deal = {}
+    for r in agent_activity(src.employees, src.deals, src.interregional, first, last).select("date_slice", "rieltor_id").collect():
+        if r.rieltor_id not in first_deal or r.date_slice < first_deal[r.rieltor_id]:
+            first_deal[r.rieltor_id] = r.date_slice
+    groups = {}
+    for agent, (_, city, hired) in latest.items():
+        if first <= hired <= last:
+            deal = first_deal.get(agent)
+            lag = None if deal is None else (deal.year - hired.year) * 12 + deal.month - hired.month
+            groups.setdefault((hired, city), []).append(lag)
+    assert set(got) == set(groups)
+    for key, lags in groups.items():
+        row = got[key]
+        known = [v for v in lags if v is not None]
+        assert row.hired_agents == len(lags) and row.agents_with_deal == len(known)
+        if known:
+            assert math.isclose(row.avg_months_to_first_deal, sum(known) / len(known))
+            assert _within_rank(known, row.median_months_to_first_deal)
+        else:
+            assert row.median_months_to_first_deal is None and row.avg_months_to_first_deal is None
