@@ -34,9 +34,11 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def word_hashes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.StringArray, first_bytes: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """A hash per word of texts from `plain_words`, and where each text's words begin (one more than texts).
 
+    With `first_bytes` only so much of each word's beginning counts.
+
     A word's hash is a polynomial over its bytes, read off running sums, so
     the work is a few vectorised passes over the bytes whatever the words are.
     """
@@ -49,6 +51,8 @@ def word_hashes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     filled = offsets[1:] > offsets[:-1]
     starts = np.sort(np.concatenate([offsets[:-1][filled], spaces + 1]))
     ends = np.sort(np.concatenate([offsets[1:][filled], spaces]))
+    if first_bytes:
+        ends = np.minimum(ends, starts + first_bytes)
     hashes, i = np.empty(len(starts), np.uint64), 0
     while i < len(starts):
         j = max(i + 1, int(np.searchsorted(ends, starts[i] + SPAN, "right")))
