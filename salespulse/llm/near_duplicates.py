@@ -171,6 +171,13 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
         "doc_id", F.coalesce("component", "same_as").alias("class_id"))
 
 
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """The documents with the smallest doc_id of their class, with all their columns; rows without a doc_id stay."""
+    classes = staged(near_duplicate_classes(documents), "near_duplicates")
+    gone = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("gone_id")).distinct()
+    return documents.join(gone, documents["doc_id"] == F.col("gone_id"), "left_anti")
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its class of near-duplicates."""
     return near_duplicate_classes(spark.read.parquet(f"{tables_dir}/documents.parquet"))
