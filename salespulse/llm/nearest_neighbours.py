@@ -184,7 +184,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, shard_vectors: in
         F.collect_list("vec_id").alias("query_ids"), F.collect_list("embedding").alias("queries"))
     # Every block of queries meets every shard; each such meeting is a join key of its own, so they spread evenly.
     asked = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), shard_count - 1)))
-    answering = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).cast("long"))
+    answering = graphs.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))))
     found = answering.join(asked, ["n_dims", "shard", "block"]).mapInPandas(
         search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
