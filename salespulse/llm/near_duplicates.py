@@ -26,6 +26,8 @@ from salespulse.llm.word_hashes import plain_words, shingle_sets
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, DRAWS_PER_BAND = 12, 4
+# Documents unlike their bucket's representative are regrouped by each of so many following bands.
+BANDS_ADDED = 2
 # Document frequencies are kept for hashed shingles, so the table has a fixed
 # size. Shingles in fewer than one of COMMON documents have full weight.
 FREQUENCY_BITS = 18
@@ -36,8 +38,9 @@ POOL_BITS = 16
 def shingle_weights(documents: DataFrame) -> np.ndarray:
     """Inverse document frequency of every hashed shingle, over all documents (doc_id, words).
 
-    From 1 for shingles that few documents have down to 1/2 for one that all
-    have, so text that everybody quotes counts less but still counts.
+    From 1 for shingles that few documents have down to 7/8 for one that all
+    have. The range is narrow because a group of near-duplicates makes its own
+    shingles common, and its members must still reach the same similarity.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,7 +57,7 @@ def shingle_weights(documents: DataFrame) -> np.ndarray:
     counts = counts[counts["shingle"] >= 0]
     rarity = np.ones(1 << FREQUENCY_BITS, np.float32)
     rarity[counts["shingle"]] = np.minimum(1, np.log((total + 1) / (counts["n"] + 1)) / np.log(COMMON))
-    return (1 + rarity) / 2
+    return (7 + rarity) / 8
 
 
 @lru_cache(maxsize=1)
@@ -163,7 +166,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
         if left.isEmpty():
             break
         rows = left.join(signed, "doc_id").select(
-            "doc_id", "bucket", F.explode(F.sequence(F.col("band") + 1, F.lit(BANDS - 1))).alias("band"), "bands"
+            "doc_id", "bucket", F.explode(F.sequence(F.col("band") + 1, F.least(F.col("band") + BANDS_ADDED, F.lit(BANDS - 1)))).alias("band"), "bands"
         ).select("doc_id", "band", F.xxhash64("bucket", "band", F.get("bands", F.col("band"))).alias("bucket"))
 
     components = connected_components(known.where("similar"))
