@@ -172,7 +172,10 @@ class ToxicityModel:
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from `labels` (doc_id, toxic 0 or 1) of `documents` (doc_id, text); unlabelled rows shape the character model."""
+    """Learn from `labels` (doc_id, toxic 0 or 1) of `documents` (doc_id, text); unlabelled rows shape the character model.
+
+    Without labelled texts of both kinds nothing is known to be toxic, and all scores are near 0.
+    """
     restorer = Restorer(character_model(documents))
     sample = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(TRAINING_DOCUMENTS)
 
@@ -213,7 +216,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(strongest)], names=["toxic", "strongest"])
 
     judged = texts.mapInArrow(judge, "toxic int, strongest double").toPandas()
-    slope, intercept = fit_logistic(judged["strongest"].to_numpy(float), judged["toxic"].to_numpy(float))
+    slope, intercept = 0.0, -30.0
+    if judged["toxic"].nunique() == 2:
+        slope, intercept = fit_logistic(judged["strongest"].to_numpy(float), judged["toxic"].to_numpy(float))
     return ToxicityModel(restorer, evidence(0, 1), max(slope, 0.01), intercept)
 
 
