@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -11,14 +9,12 @@ from pyspark.sql.types import StructType
 def read_feed_stream(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame over the Parquet files landing at `path`.
 
-    `path` is the feed's landing folder. A feed delivered as a single file
-    (`.../deals.parquet`) is streamed from its folder, restricted to that
-    file name. The schema is declared, never inferred.
+    `path` is the feed's landing folder or a single Parquet file. Spark
+    streams from folders or patterns only, so the path is given as a pattern
+    that fits nothing but itself. The schema is declared, never inferred.
     """
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if path.rstrip("/").endswith(".parquet"):
-        folder, name = os.path.split(path.rstrip("/"))
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    whole = path.rstrip("/")
+    return reader.parquet(f"{whole[:-1]}[{whole[-1]}]")

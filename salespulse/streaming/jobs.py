@@ -177,9 +177,12 @@ def stream_mart_upsert(
             return
         deals = spark.read.schema(DEALS).parquet(deals_path)
         interregional = spark.read.schema(INTERREGIONAL).parquet(interregional_path)
-        fresh = agent_activity(employees, deals, interregional, months[0], months[-1])
+        held = [r[0] for r in employees.select("period").where(F.col("period").isin(*months)).distinct().collect()]
+        if not held:  # no roster, so nothing to report: stray dates cost nothing
+            return
+        fresh = agent_activity(employees, deals, interregional, min(held), max(held))
         staged = mart.stage(spark, fresh.where(F.col("date_slice").isin(*months)).select(*ACTIVITY_COLUMNS))
-        mart.overwrite_months(spark, table, location, months, staged)
+        mart.overwrite_months(spark, table, months, staged)
 
     _run(arrivals.writeStream.foreachBatch(upsert), checkpoint)
     return mart.read_mart(spark, table)

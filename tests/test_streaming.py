@@ -71,3 +71,16 @@ def test_mart_upsert_stream_equals_history(spark, folder, src):
     expected = bag(agent_activity_history(src.employees, src.deals, src.interregional, FIRST, LAST))
     assert bag(result.select(*ACTIVITY_COLUMNS)) == expected
     assert result.select("id").distinct().count() == result.count()
+
+
+def test_feeds_stored_as_folders_stream_in_several_batches(spark, src):
+    work = run_dir(spark, "test-stream")
+    for name in ("deals", "interregional"):
+        half = src.table(name).repartition(4)
+        half.write.parquet(f"{work}/{name}.parquet")
+    args = (spark, f"{work}/deals.parquet", f"{work}/interregional.parquet", f"{work}/cp", f"{work}/out", FIRST, LAST)
+    expected = bag(monthly_deal_counts(spark, src.deals, src.interregional, FIRST, LAST))
+    assert bag(streaming.stream_deal_counts(*args)) == expected
+    src.deals.write.mode("append").parquet(f"{work}/deals.parquet")  # a later arrival counts once more
+    doubled = bag(monthly_deal_counts(spark, src.deals.union(src.deals), src.interregional, FIRST, LAST))
+    assert bag(streaming.stream_deal_counts(*args)) == doubled
