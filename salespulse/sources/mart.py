@@ -6,17 +6,16 @@ months:
 
 * create: only when the table is absent; loads one slice.
 * append: adds rows with fresh ids; nothing is de-duplicated.
-* refresh: replaces one month (static partition overwrite), so an empty
-  new slice clears the month and other months keep their files and ids.
-* delete: an empty overwrite of the month, which removes its files, so the
-  rows cannot come back when partitions are recovered later.
+* refresh: replaces one month; an empty new slice clears it.
+* delete: leaves the month without rows.
 * backfill: one plan for the whole range, staged once, then every month of
-  the range overwritten; rerunning after a stop repeats idempotent steps.
+  the range replaced; rerunning after a stop repeats idempotent steps.
 
-A new slice is computed and written to a staging folder before the mart is
-touched, so a failing computation leaves the old month in place. Parquet has
-no transactions: the final copy from staging into the month is not atomic,
-and the mart expects one writer at a time.
+A month is replaced by writing its new rows to a folder of their own and then
+pointing the month's partition there, so readers see the old month or the new
+one, and a run that fails before that leaves the old month as it was. A
+journal beside the months says which folder each month is in, from which a
+new catalog finds the mart again. The mart expects one writer at a time.
 """
 
 from __future__ import annotations
@@ -51,13 +50,32 @@ def _readable(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """The Parquet data at `path`, or None when there is none."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def _location_holds_mart(spark: SparkSession, location: str) -> bool:
-    found = _readable(spark, location, STAGED)
-    return found is not None and not found.isEmpty()
+JOURNAL = "change int, month date, folder string"
+
+
+def _journal(spark: SparkSession, location: str) -> tuple[int, dict[dt.date, str | None]]:
+    """The number of the last change, and each month's folder (None: no rows)."""
+    stored = _readable(spark, f"{location}/journal", JOURNAL)
+    rows = sorted(stored.collect(), key=lambda r: r["change"]) if stored is not None else []
+    return (rows[-1]["change"] if rows else 0), {r["month"]: r["folder"] for r in rows}
+
+
+def _point_months(spark: SparkSession, table: str, folders: dict[dt.date, str | None]) -> None:
+    """Make the catalog read each month from its folder."""
+    for month, folder in folders.items():
+        partition = f"PARTITION (date_slice = DATE '{month.isoformat()}')"
+        if folder is None:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition}")
+        else:
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION '{folder}'")
+            spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
 
 
 def mart_exists(spark: SparkSession, table: str, location: str | None = None) -> bool:
@@ -68,9 +86,9 @@ def mart_exists(spark: SparkSession, table: str, location: str | None = None) ->
     """
     if spark.catalog.tableExists(table):
         return True
-    if location and _location_holds_mart(spark, location):
+    if location and (folders := _journal(spark, location)[1]):
         register_mart(spark, table, location)
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        _point_months(spark, table, folders)
         return True
     return False
 
@@ -88,10 +106,19 @@ def read_mart(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select(*MART_COLUMNS)
 
 
-def next_id(spark: SparkSession, table: str) -> int:
-    """One above the largest id in the mart (1 for an empty mart)."""
-    top = spark.table(table).agg(F.max("id")).first()[0]
-    return (top or 0) + 1
+def next_id(spark: SparkSession, table: str, n: int = 1, leaving: tuple[dt.date, ...] = ()) -> int:
+    """The first of `n` free ids in a row, once the months `leaving` are gone.
+
+    Ids between those of other months are used again, so refreshing for ever
+    does not run out of them.
+    """
+    kept = spark.table(table).where(~F.col("date_slice").isin(*leaving)) if leaving else spark.table(table)
+    start = 1
+    for first, last in sorted((r[1], r[2]) for r in kept.groupBy("date_slice").agg(F.min("id"), F.max("id")).collect()):
+        if first - start >= n:
+            break
+        start = max(start, last + 1)
+    return start
 
 
 def with_row_ids(df: DataFrame, start: int) -> DataFrame:
@@ -133,82 +160,63 @@ def stage(spark: SparkSession, rows: DataFrame, partition_by: str | None = None,
     return spark.read.parquet(path)
 
 
-def _view(df: DataFrame) -> str:
-    name = f"salespulse_rows_{uuid.uuid4().hex[:12]}"
-    df.createOrReplaceTempView(name)
-    return name
+def _replace_months(spark: SparkSession, table: str, months: list[dt.date], numbered: DataFrame) -> None:
+    """Replace `months` by the numbered rows, all in one new folder; months without rows are cleared."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+    location = described["data_type"].rstrip("/")
+    folder = f"{location}/months/{uuid.uuid4().hex}"
+    numbered.select(*TABLE_COLUMNS).write.partitionBy("date_slice").parquet(folder)
+    written = spark.read.schema(STAGED).parquet(folder).select("date_slice").distinct().collect()
+    folders = dict.fromkeys(months) | {r[0]: f"{folder}/date_slice={r[0].isoformat()}" for r in written}
+    change = _journal(spark, location)[0] + 1
+    rows = spark.createDataFrame([(change, m, f) for m, f in folders.items()], JOURNAL)
+    rows.coalesce(1).write.mode("append").parquet(f"{location}/journal")
+    _point_months(spark, table, folders)
 
 
 def append_slice(spark: SparkSession, table: str, rows: DataFrame) -> None:
     """Add activity rows to the mart, each with a fresh id; existing rows keep theirs."""
     staged = stage(spark, rows.select(*ACTIVITY_COLUMNS))
-    numbered = with_row_ids(staged, next_id(spark, table))
-    numbered.select(*TABLE_COLUMNS).write.insertInto(table)
+    months = [r[0] for r in staged.select("date_slice").distinct().collect()]
+    if months:
+        numbered = with_row_ids(staged, next_id(spark, table, staged.count()))
+        stored = spark.table(table).where(F.col("date_slice").isin(*months))
+        _replace_months(spark, table, months, stored.select(*TABLE_COLUMNS).unionByName(numbered.select(*TABLE_COLUMNS)))
 
 
 def create_mart(spark: SparkSession, table: str, location: str, current_slice: DataFrame) -> bool:
     """Create the mart and load `current_slice`, only when it does not exist yet.
 
     Returns True when the mart was created. An existing mart is left exactly
-    as it is and `current_slice` is never computed.
+    as it is and `current_slice` is never computed. The slice is computed
+    before the table is declared, so a failed creation can be repeated.
     """
     if mart_exists(spark, table, location):
         return False
+    staged = stage(spark, current_slice.select(*ACTIVITY_COLUMNS))
     register_mart(spark, table, location)
-    append_slice(spark, table, current_slice)
+    append_slice(spark, table, staged)
     return True
 
 
-def _overwrite_month(spark: SparkSession, table: str, month: dt.date, numbered: DataFrame) -> None:
-    source = _view(numbered.select(*DATA_COLUMNS))
-    spark.sql(
-        f"INSERT OVERWRITE TABLE {table} PARTITION (date_slice = DATE '{month.isoformat()}') "
-        f"SELECT {', '.join(DATA_COLUMNS)} FROM {source}"
-    )
-    spark.catalog.dropTempView(source)
-
-
 def refresh_slice(spark: SparkSession, table: str, month: dt.date, rows: DataFrame) -> None:
     """Replace month `month` of the mart with `rows` (which must all be of that month).
 
-    The slice is computed and staged first; only then is the month
-    overwritten. An empty slice leaves the month with no rows.
+    An empty slice leaves the month with no rows.
     """
     staged = stage(spark, rows.where(F.col("date_slice") == F.lit(month)).select(*ACTIVITY_COLUMNS))
-    numbered = with_row_ids(staged, next_id(spark, table))
-    _overwrite_month(spark, table, month, numbered)
+    _replace_months(spark, table, [month], with_row_ids(staged, next_id(spark, table, staged.count(), (month,))))
 
 
 def delete_slice(spark: SparkSession, table: str, month: dt.date) -> None:
-    """Remove one month's rows and files from the mart; a missing month is a no-op."""
-    empty = spark.createDataFrame([], MART)
-    _overwrite_month(spark, table, month, empty)
-    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (date_slice = DATE '{month.isoformat()}')")
-
+    """Remove one month's rows from the mart; a missing month is a no-op."""
+    _replace_months(spark, table, [month], spark.createDataFrame([], MART))
 
-def overwrite_months(spark: SparkSession, table: str, location: str, months: list[dt.date], staged: DataFrame) -> None:
-    """Replace every month in `months` with the staged rows of that month, in one write.
 
-    Months with staged rows are replaced by a dynamic partition overwrite of
-    the table's folder (only the partitions present in the data are
-    touched), then the catalog learns the partitions; months of the list
-    without rows are cleared.
-    """
+def overwrite_months(spark: SparkSession, table: str, months: list[dt.date], staged: DataFrame) -> None:
+    """Replace every month in `months` with the staged rows of that month, in one write."""
     wanted = staged.where(F.col("date_slice").isin(*months))
-    numbered = with_row_ids(wanted, next_id(spark, table))
-    present = {r[0] for r in wanted.select("date_slice").distinct().collect()}
-    (
-        numbered.select(*TABLE_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date_slice")
-        .parquet(location)
-    )
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    spark.catalog.refreshTable(table)
-    for month in months:
-        if month not in present:
-            delete_slice(spark, table, month)
+    _replace_months(spark, table, months, with_row_ids(wanted, next_id(spark, table, wanted.count(), tuple(months))))
 
 
 def backfill(
@@ -240,7 +248,7 @@ def backfill(
         marker = staging_path.rstrip("/") + "_complete"
         spark.range(1).select(F.current_timestamp().alias("staged_at")).write.mode("errorifexists").parquet(marker)
     staged = spark.read.schema(STAGED).parquet(staging_path)
-    overwrite_months(spark, table, location, months, staged.select(*ACTIVITY_COLUMNS))
+    overwrite_months(spark, table, months, staged.select(*ACTIVITY_COLUMNS))
 
 
 AUDIT_COLUMNS = ["month", "stored_rows", "fresh_rows", "missing_rows", "extra_rows"]

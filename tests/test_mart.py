@@ -126,7 +126,7 @@ def test_backfill_resumes_without_doubling(spark, src):
     partial = run_dir(spark, "test-staging")
     mart.register_mart(spark, table, location)
     staged = mart.stage(spark, history.select(*ACTIVITY_COLUMNS), "date_slice", partial)
-    mart.overwrite_months(spark, table, location, [first], staged.select(*ACTIVITY_COLUMNS))
+    mart.overwrite_months(spark, table, [first], staged.select(*ACTIVITY_COLUMNS))
     # ... then started again with the same staging path, then once more.
     mart.backfill(spark, table, location, first, last, history, partial)
     completed = run_dir(spark, "test-staging")
@@ -153,3 +153,33 @@ def test_audit_counts_bag_differences(spark, src):
     assert (nov.stored_rows, nov.fresh_rows) == (len(rows), len(rows))
     assert (nov.missing_rows, nov.extra_rows) == (2, 2)
     assert {r.month for r in mart.audit_mart(fresh, fresh).where("missing_rows > 0 OR extra_rows > 0").collect()} == set()
+
+
+def test_failed_refresh_leaves_the_month(spark, src):
+    table, _ = new_mart(spark)
+    good = slice_of(src, dt.date(2025, 11, 15))
+    mart.append_slice(spark, table, good)
+    before = {tuple(r) for r in mart.read_mart(spark, table).collect()}
+    with pytest.raises(Exception):
+        mart.refresh_slice(spark, table, NOV, good.withColumn("city_name", F.raise_error(F.lit("stopped")).cast("string")))
+    with pytest.raises(Exception):
+        broken = good.withColumn("id", F.lit(1)).withColumn("city_name", F.raise_error(F.lit("stopped")).cast("string"))
+        mart._replace_months(spark, table, [NOV], broken)
+    assert {tuple(r) for r in mart.read_mart(spark, table).collect()} == before
+
+
+def test_failed_creation_can_be_repeated(spark, src):
+    table, location = f"test_mart_{uuid.uuid4().hex[:10]}", run_dir(spark, "test-mart")
+    good = slice_of(src, dt.date(2025, 11, 15))
+    with pytest.raises(Exception):
+        mart.create_mart(spark, table, location, good.withColumn("city_name", F.raise_error(F.lit("stopped")).cast("string")))
+    assert mart.create_mart(spark, table, location, good)
+    assert mart.read_mart(spark, table).count() == good.count()
+
+
+def test_ids_of_replaced_months_are_used_again(spark, src):
+    table, _ = new_mart(spark)
+    good = slice_of(src, dt.date(2025, 11, 15))
+    for _ in range(3):
+        mart.refresh_slice(spark, table, NOV, good)
+    assert mart.read_mart(spark, table).agg(F.max("id")).first()[0] == good.count()
