@@ -2,9 +2,9 @@
 
 * Employee snapshots: each period present in a delivery replaces that
   period's stored rows (dynamic partition overwrite); other periods stay.
-* Deal feeds: rows are appended under their deal month; rows not later
-  than the newest stored `loaded_at` are skipped, so rerunning a delivery
-  or restarting a stopped load adds each row once.
+* Deal feeds: rows are appended under their deal month. Each finished load
+  notes its newest `loaded_at`; later loads skip rows up to it, and rows that
+  an unfinished load had already stored are not added again.
 * Raw deals: merged into a current-state table with one row per deal id,
   the latest delivery winning. The table is split into deal-id buckets so a
   merge rewrites only the buckets a delivery touches.
@@ -23,6 +23,7 @@ from salespulse.session import ensure_checkpoint_dir
 from salespulse.sources.conform import CONFORMED_DEAL_COLUMNS, conform_deals
 
 RAW_DEAL_BUCKETS = 64
+LOADED = "loaded_at timestamp_ntz"
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, partition_by: str) -> None:
@@ -42,7 +43,9 @@ def read_employee_snapshots(spark: SparkSession, path: str) -> DataFrame:
 def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -53,18 +56,23 @@ def feed_schema(feed: T.StructType) -> T.StructType:
 def append_deal_feed(spark: SparkSession, rows: DataFrame, path: str, date_col: str = "date_deal_findep") -> None:
     """Append arriving feed rows under their deal month.
 
-    Only rows loaded after the newest stored `loaded_at` are added. A NULL
-    deal date is stored under a NULL month. Works for both deal feeds.
+    Only rows loaded after the newest `loaded_at` of all finished loads are
+    added, less those that a load stopped half-way has left, so a restart
+    completes it with every row once. A NULL deal date is stored under a NULL
+    month. Works for both deal feeds.
     """
     schema = feed_schema(T.StructType([rows.schema[c] for c in rows.columns]))
+    finished = _stored(spark, f"{path}_finished", LOADED)
+    newest = finished.agg(F.max("loaded_at")).first()[0] if finished is not None else None
+    later = F.col("loaded_at") > F.lit(newest.isoformat(sep=" ")).cast("timestamp_ntz") if newest else F.lit(True)
+    fresh = rows.where(later)
     stored = _stored(spark, path, schema)
-    fresh = rows
-    if stored is not None:
-        newest = stored.agg(F.max("loaded_at")).first()[0]
-        if newest is not None:
-            fresh = rows.where(F.col("loaded_at") > F.lit(newest.isoformat(sep=" ")).cast("timestamp_ntz"))
-    fresh = fresh.withColumn(schemas.FEED_MONTH, month_of(F.col(date_col)))
-    fresh.write.mode("append").partitionBy(schemas.FEED_MONTH).parquet(path)
+    if stored is not None and not (left := stored.where(later).select(*rows.columns)).isEmpty():
+        fresh = fresh.exceptAll(left)
+        ensure_checkpoint_dir(spark)
+        fresh = fresh.checkpoint()  # the write must not change what it is compared with
+    fresh.withColumn(schemas.FEED_MONTH, month_of(F.col(date_col))).write.mode("append").partitionBy(schemas.FEED_MONTH).parquet(path)
+    rows.agg(F.max("loaded_at").alias("loaded_at")).write.mode("append").parquet(f"{path}_finished")
 
 
 def read_deal_feed(spark: SparkSession, path: str, feed: T.StructType) -> DataFrame:

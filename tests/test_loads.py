@@ -64,3 +64,13 @@ def test_raw_deal_merge_is_order_free_and_idempotent(spark, src):
     assert current.select("deal_id").distinct().count() == current.count() == raw.select("deal_id").distinct().count()
     newest = conform_deals(raw).groupBy("deal_id").agg(F.max("loaded_at").alias("loaded_at"))
     assert current.join(newest, ["deal_id", "loaded_at"], "left_anti").count() == 0
+
+
+def test_restart_completes_a_half_stored_delivery(spark, src):
+    path = run_dir(spark, "test-feed")
+    half = src.deals.where(F.pmod(F.hash("deal_id"), F.lit(2)) == 0)
+    stored = half.withColumn(schemas.FEED_MONTH, F.trunc("date_deal_findep", "month"))
+    stored.write.partitionBy(schemas.FEED_MONTH).parquet(path)  # what a stopped load leaves
+    for _ in range(2):
+        loads.append_deal_feed(spark, src.deals, path)
+    assert bag(loads.read_deal_feed(spark, path, schemas.DEALS)) == bag(src.deals)
