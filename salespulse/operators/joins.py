@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every executor. The
-# city list is a fixed lookup table; the bound is checked on each run.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def attach_roster(deals: DataFrame, roster: DataFrame, keep_deal_city: str | None = None) -> DataFrame:
     """Inner equi-join of deal rows to roster rows on (date_slice, rieltor_id).
@@ -29,14 +25,10 @@ def attach_roster(deals: DataFrame, roster: DataFrame, keep_deal_city: str | Non
 def attach_cities(df: DataFrame, cities: DataFrame, on: str = "city_name") -> DataFrame:
     """Left lookup of country, region and foreign flag by exact city name.
 
-    The city list is broadcast only after its size is checked against
-    BROADCAST_ROW_LIMIT; beyond it the lookup falls back to a shuffle join.
+    Adaptive execution picks the join from the measured size of the city list.
     Unmatched or NULL cities get NULL attributes and keep their row.
     """
     dimension = cities.select(
         F.col("city_name").alias(on), "country_name", "region_name", "is_foreign"
     ).dropDuplicates([on])
-    size = dimension.count()
-    if size <= BROADCAST_ROW_LIMIT:
-        dimension = F.broadcast(dimension)
     return df.join(dimension, on, "left").select(*df.columns, "country_name", "region_name", "is_foreign")

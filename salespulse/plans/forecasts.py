@@ -102,15 +102,15 @@ def fit_propensity(training: DataFrame):
     )
 
 
-def city_trend_forecast(report_rows: DataFrame, first: dt.date, last: dt.date, window: int = 6) -> DataFrame:
-    """Next month's dealing agents per city from a least-squares line over the last `window` months.
+def city_trend_forecast(report_rows: DataFrame, first: dt.date, last: dt.date, window: int | None = None) -> DataFrame:
+    """Next month's dealing agents per city from a least-squares line over all months, or the last `window`.
 
     `report_rows` are city report rows (month, city_name, sum). A city's
     missing months count as zero: with x the month index over the fixed
     window, the sums of x and x*x are known in advance, so only the months
     present in the report enter the aggregate. The forecast is clipped at 0.
     """
-    months = months_between(first, last)[-window:]
+    months = months_between(first, last)[-(window or 0):]
     k = len(months)
     target = add_months(months[-1], 1)
     # x counts months relative to the forecast month (-k .. -1), so the
@@ -139,7 +139,7 @@ def city_trend_forecast(report_rows: DataFrame, first: dt.date, last: dt.date, w
 
 
 def city_deal_forecast(employees: DataFrame, deals: DataFrame, interregional: DataFrame,
-                       first: dt.date, last: dt.date, window: int = 6) -> DataFrame:
+                       first: dt.date, last: dt.date, window: int | None = None) -> DataFrame:
     """Forecast of next month's dealing agents per city from the city deals report history."""
     report = city_deals_trend(employees, deals, interregional, first, last)
     return city_trend_forecast(report, first, last, window)

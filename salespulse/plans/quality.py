@@ -95,6 +95,20 @@ def profile_employee_rows(employees: DataFrame) -> DataFrame:
     )
 
 
+def clean_employee_rows(employees: DataFrame, profile: DataFrame) -> DataFrame:
+    """The snapshot rows without a failing check, and one copy of rows whose only fault is being repeated."""
+    columns = employees.columns
+    only_repeated = F.col("failed_checks") == F.array(F.lit("duplicate_row"))
+    failing = profile.select(*[F.col(c).alias(f"_{c}") for c in columns])
+    clean = employees.join(failing, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns], "left_anti")
+    return clean.unionByName(profile.where(only_repeated).select(*columns))
+
+
+def clean_deal_rows(tagged: DataFrame, key: str) -> DataFrame:
+    """The rows of a tagged deal feed without a failing check, one of each delivered (`key`, loaded_at)."""
+    return tagged.where(F.size("failed_checks") == 0).drop("failed_checks", "feed").dropDuplicates([key, "loaded_at"])
+
+
 def tag_deal_rows(df: DataFrame, feed: str, date_col: str) -> DataFrame:
     """Rows of a deal feed with `feed` and the row-level `failed_checks`, computed in place."""
     def spacing(col: str, values) -> F.Column:

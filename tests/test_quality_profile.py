@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from salespulse.plans.quality import KNOWN_DEPARTMENTS, profile_employee_rows, row_profile
+from salespulse.plans.quality import KNOWN_DEPARTMENTS, clean_employee_rows, profile_employee_rows, row_profile
 from salespulse.sources.tables import Sources
 
 
@@ -68,3 +68,15 @@ def test_profile_on_built_rows(spark):
         (late["employee_id"], late["employee_name"]): (1, ["hired_after_period"]),
     }
     assert bag(profile_employee_rows(built)) == bag(brute_force(built))
+
+
+def test_clean_and_failing_rows_make_up_the_source(spark):
+    employees = Sources(spark, os.path.join(data_root(), "odd")).employees
+    profile = profile_employee_rows(employees)
+    clean = Counter(tuple(r) for r in clean_employee_rows(employees, profile).collect())
+    quarantined = Counter()
+    for row in profile.collect():
+        *values, copies, checks = row
+        quarantined[tuple(values)] += copies - (checks == ["duplicate_row"])
+    assert clean and max(clean.values()) == 1
+    assert clean + quarantined == Counter(tuple(r) for r in employees.collect())
