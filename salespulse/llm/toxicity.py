@@ -31,6 +31,7 @@ THRESHOLD = 0.3
 TRAINING_DOCUMENTS = 20_000
 LEAST_TOXIC_DOCUMENTS = 2
 BEGINNING_BYTES = 5
+SCORED_AT_ONCE = 500
 
 # The letters that a character may stand for in disguised spelling.
 LOOKALIKES = {
@@ -59,11 +60,12 @@ def character_model(documents: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(27 ** 3, np.int64)
         for batch in batches:
-            texts = pc.utf8_lower(batch.column(0))
-            first, last = (np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, texts.offset * 4)[[0, -1]] if len(texts) else (0, 0))
-            for start in range(first, last, 1 << 20):
-                letters = code[np.frombuffer(texts.buffers()[2], np.uint8)[start:min(last, start + (1 << 20) + 2)]]
-                seen += np.bincount((letters[:-2] * 27 + letters[1:-1]) * 27 + letters[2:], minlength=27 ** 3)
+            for i in range(0, batch.num_rows, SCORED_AT_ONCE):
+                texts = pc.utf8_lower(batch.column(0).slice(i, SCORED_AT_ONCE))
+                first, last = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, texts.offset * 4)[[0, -1]].tolist()
+                for start in range(first, last, 1 << 20):
+                    letters = code[np.frombuffer(texts.buffers()[2], np.uint8)[start:min(last, start + (1 << 20) + 2)]]
+                    seen += np.bincount((letters[:-2] * 27 + letters[1:-1]) * 27 + letters[2:], minlength=27 ** 3)
         filled = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(seen[filled])], names=["letters", "n"])
 
@@ -152,13 +154,23 @@ class Evidence:
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a one-variable logistic regression with a small penalty, by Newton's method."""
-    design, w = np.column_stack([x, np.ones(len(x))]), np.zeros(2)
-    for _ in range(50):
+    """Slope and intercept of a one-variable logistic regression with a small penalty, by damped Newton steps."""
+    design, penalty = np.column_stack([x, np.ones(len(x))]), np.array([0.1, 1e-4])
+
+    def loss(w: np.ndarray) -> float:
+        z = design @ w
+        return float(np.logaddexp(0, z).sum() - z @ y + (penalty * w * w).sum() / 2)
+
+    w = np.zeros(2)
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
-        gradient = design.T @ (p - y) + 0.1 * w * [1, 0]
-        curvature = (design * (p * (1 - p))[:, None]).T @ design + np.diag([0.1, 1e-6])
-        w = w - np.clip(np.linalg.solve(curvature, gradient), -2, 2)
+        curvature = (design * (p * (1 - p))[:, None]).T @ design + np.diag(penalty)
+        step = np.linalg.solve(curvature, design.T @ (p - y) + penalty * w)
+        while loss(w - step) > loss(w) and abs(step).max() > 1e-9:
+            step = step / 2
+        w = w - step
+        if abs(step).max() < 1e-6:
+            break
     return float(w[0]), float(w[1])
 
 
@@ -167,7 +179,8 @@ class ToxicityModel:
         self.restorer, self.evidence, self.slope, self.intercept = restorer, evidence, slope, intercept
 
     def scores(self, texts: pa.StringArray) -> np.ndarray:
-        strongest = self.evidence.strongest(self.restorer.texts(texts))
+        parts = [self.evidence.strongest(self.restorer.texts(texts.slice(i, SCORED_AT_ONCE))) for i in range(0, len(texts), SCORED_AT_ONCE)]
+        strongest = np.concatenate([np.zeros(0), *parts])
         return 1 / (1 + np.exp(-np.clip(self.slope * strongest + self.intercept, -30, 30)))
 
 
@@ -181,7 +194,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], restorer.texts(batch.column(2))], names=["toxic", "half", "words"])
+            for i in range(0, batch.num_rows, SCORED_AT_ONCE):
+                part = batch.slice(i, SCORED_AT_ONCE)
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], restorer.texts(part.column(2))], names=["toxic", "half", "words"])
 
     labelled = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     texts = staged(labelled.select(F.col("toxic").cast("int"), F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)).cast("int").alias("half"), "text")

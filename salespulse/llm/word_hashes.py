@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 MIX = np.uint64(0xFF51AFD7ED558CCD)
 SPAN = 1 << 20
+TEXTS_AT_ONCE = 500
 
 
 def plain_words(text: Column) -> Column:
@@ -71,6 +72,10 @@ def shingle_sets(texts: pa.StringArray, size: int) -> Iterator[tuple[np.ndarray,
     A text with fewer words has one shingle of all its words; one without
     words has none.
     """
+    if len(texts) > TEXTS_AT_ONCE:  # keeps memory low whatever the batch holds
+        for i in range(0, len(texts), TEXTS_AT_ONCE):
+            yield from shingle_sets(texts.slice(i, TEXTS_AT_ONCE), size)
+        return
     words, begins = word_hashes(texts)
     rows = words[:max(0, len(words) - size + 1)].copy()
     for k in range(1, size):
