@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from salespulse import schemas
 from salespulse.functions.periods import add_months, reporting_month_of
 from salespulse.operators import feeds, roster
-from salespulse.plans import analytics, close, forecasts, history, lookups, monthly, quality
+from salespulse.plans import analytics, close, forecasts, history, lookups, monthly, quality, teams
 from salespulse.plans.sql_functions import register_table_functions
 from salespulse.schemas import ACTIVITY_COLUMNS, MART_COLUMNS
 from salespulse.session import run_dir
@@ -530,6 +530,24 @@ def first_deal_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.first_deal_lag(s.employees, s.deals, s.interregional, p.first_month, p.last_month)
 
 
+def agent_assignment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each employee belonged to which city and team."""
+    s, _ = _inputs(spark, tables_dir)
+    return teams.agent_assignment_history(s.employees)
+
+
+def hire_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agents hired per month, still on the roster and dealing in each later month."""
+    s, p = _inputs(spark, tables_dir)
+    return teams.hire_cohort_retention(s.employees, s.deals, s.interregional, p.first_month, p.last_month)
+
+
+def team_tenure_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roster and dealing agents of each team by tenure bucket, with newcomers' first deals."""
+    s, p = _inputs(spark, tables_dir)
+    return teams.team_tenure_mix(s.employees, s.deals, s.interregional, p.first_month, p.last_month)
+
+
 def late_deal_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows loaded after their month's grace period, per feed and month."""
     s, _ = _inputs(spark, tables_dir)
