@@ -41,7 +41,7 @@ from salespulse.operators import feeds, roster
 from salespulse.plans import analytics, close, forecasts, history, lookups, monthly, quality, teams
 from salespulse.plans.sql_functions import register_table_functions
 from salespulse.schemas import ACTIVITY_COLUMNS, MART_COLUMNS
-from salespulse.session import run_dir
+from salespulse.session import run_dir, shared_dir
 from salespulse.sources import conform, csv_reports, loads, mart
 from salespulse.sources.tables import Sources
 from salespulse.streaming import jobs as streaming
@@ -366,6 +366,21 @@ def mart_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mart.read_mart(spark, table)
 
 
+def mart_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the current month into the lasting mart, refresh its stale months, and return its rows.
+
+    The mart is the table named by `salespulse.mart`, kept in the shared
+    folder. The run date is `salespulse.as_of`; unlike the reports, this job
+    takes today when it is not set.
+    """
+    s, _ = _inputs(spark, tables_dir)
+    table = spark.conf.get("salespulse.mart", "salespulse_activity")
+    as_of = spark.conf.get("salespulse.as_of", "today")
+    close.keep_mart(spark, s.employees, s.deals, s.interregional, table, f"{shared_dir(spark)}/salespulse/marts/{table}",
+                    None if as_of == "today" else dt.date.fromisoformat(as_of))
+    return mart.read_mart(spark, table)
+
+
 def monthly_close_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the monthly close into a new mart and report folder; returns the month's mart rows."""
     s, p = _inputs(spark, tables_dir)

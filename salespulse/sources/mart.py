@@ -66,6 +66,31 @@ def _journal(spark: SparkSession, location: str) -> tuple[int, dict[dt.date, str
     return (rows[-1]["change"] if rows else 0), {r["month"]: r["folder"] for r in rows}
 
 
+def known_months(spark: SparkSession, location: str) -> list[dt.date]:
+    """Every month that was ever loaded into the mart, those without rows included."""
+    return sorted(_journal(spark, location)[1])
+
+
+RUNS = "run int, seen_until timestamp_ntz"
+
+
+def _runs(spark: SparkSession, location: str) -> list:
+    stored = _readable(spark, f"{location}/runs", RUNS)
+    return sorted(stored.collect()) if stored is not None else []
+
+
+def last_run(spark: SparkSession, location: str) -> dt.datetime | None:
+    """The time before which the last noted run saw every arrival."""
+    runs = _runs(spark, location)
+    return runs[-1]["seen_until"] if runs else None
+
+
+def note_run(spark: SparkSession, location: str, seen_until: dt.datetime) -> None:
+    """Note that the mart holds what had arrived before `seen_until`."""
+    run = spark.createDataFrame([(len(_runs(spark, location)) + 1, seen_until)], RUNS)
+    run.coalesce(1).write.mode("append").parquet(f"{location}/runs")
+
+
 def _point_months(spark: SparkSession, table: str, folders: dict[dt.date, str | None]) -> None:
     """Make the catalog read each month from its folder."""
     for month, folder in folders.items():

@@ -8,9 +8,13 @@ import os
 import uuid
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from conftest import data_root
-from salespulse.plans.close import monthly_close
-from salespulse.plans.monthly import agent_month_activity
+from salespulse.plans import close
+from salespulse.plans.close import keep_mart, monthly_close
+from salespulse.plans.monthly import agent_activity, agent_month_activity
 from salespulse.schemas import ACTIVITY_COLUMNS
 from salespulse.session import run_dir
 from salespulse.sources import mart
@@ -44,3 +48,48 @@ def test_close_twice_gives_the_same_mart_and_files(spark):
     stored = mart.read_mart(spark, table)
     assert stored.count() == sum(expected.values())
     assert stored.select("id").distinct().count() == stored.count()
+
+
+def test_upkeep_refreshes_only_months_with_late_rows_and_completes_a_stopped_run(spark, monkeypatch):
+    src = Sources(spark, os.path.join(data_root(), "sf0.001"))
+    table, location = f"test_mart_{uuid.uuid4().hex[:10]}", run_dir(spark, "test-upkeep")
+
+    def on_time(feed, date):
+        """The feed as if every row had arrived on the day after its deal."""
+        return feed.withColumn("loaded_at", F.date_add(F.to_date(date), 1).cast("timestamp_ntz"))
+
+    deals, interregional = on_time(src.deals, "date_deal_findep"), on_time(src.interregional, "date_close_month")
+    september = F.trunc("date_deal_findep", "MM") == F.lit(dt.date(2025, 9, 1))
+    late = F.when(september & (F.col("deal_id") % 2 == 0), F.lit("2025-11-10 00:00:00").cast("timestamp_ntz"))
+    deals = deals.withColumn("loaded_at", F.coalesce(late, "loaded_at"))
+
+    def run(day):
+        return keep_mart(spark, src.employees, deals, interregional, table, location, day)
+
+    def stored():
+        return Counter(tuple(r) for r in mart.read_mart(spark, table).select(*ACTIVITY_COLUMNS).collect())
+
+    def expected(day, last):
+        seen = [f.where(F.col("loaded_at") < F.lit(day.isoformat()).cast("timestamp_ntz")) for f in (deals, interregional)]
+        return Counter(tuple(r) for r in agent_activity(src.employees, *seen, dt.date(2025, 9, 1), last).select(*ACTIVITY_COLUMNS).collect())
+
+    months = [dt.date(2025, m, 1) for m in (9, 10, 11)]
+    assert run(dt.date(2025, 10, 2)) == months[:1]
+    assert run(dt.date(2025, 11, 3)) == [months[1]]  # nothing of September arrived since
+    before = stored()
+    assert before == expected(dt.date(2025, 11, 3), months[1])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(close.mart, "overwrite_months", stop)
+        run(dt.date(2025, 11, 10))
+    assert stored() == before
+    assert months[0] not in run(dt.date(2025, 11, 10))  # the late rows arrive at its very end
+    assert months[0] in run(dt.date(2025, 11, 15))
+    assert stored() == expected(dt.date(2025, 11, 15), months[2])
+    ids = [r[0] for r in mart.read_mart(spark, table).select("id").collect()]
+    assert len(ids) == len(set(ids))
+    assert run(dt.date(2025, 11, 15)) == months[2:]
+    assert stored() == expected(dt.date(2025, 11, 15), months[2])
