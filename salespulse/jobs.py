@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from salespulse import schemas
 from salespulse.functions.periods import add_months, reporting_month_of
 from salespulse.operators import feeds, roster
-from salespulse.plans import analytics, close, forecasts, history, lookups, monthly, quality, teams
+from salespulse.plans import analytics, close, deal_facts, forecasts, history, lookups, monthly, quality, teams
 from salespulse.plans.sql_functions import register_table_functions
 from salespulse.schemas import ACTIVITY_COLUMNS, MART_COLUMNS
 from salespulse.session import run_dir, shared_dir
@@ -563,6 +563,19 @@ def team_tenure_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return teams.team_tenure_mix(s.employees, s.deals, s.interregional, p.first_month, p.last_month)
 
 
+def deal_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every deal once, with its listed city, class and team, as a table partitioned by month."""
+    s, _ = _inputs(spark, tables_dir)
+    fact = deal_facts.deal_fact(s.employees, s.deals, s.interregional, s.cities)
+    return deal_facts.write_deal_fact(fact, run_dir(spark, "deal-fact"))
+
+
+def regional_deals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deals and dealing agents per month by region and country, with the year before."""
+    s, p = _inputs(spark, tables_dir)
+    return deal_facts.regional_deals_report(s.deals, s.interregional, s.cities, p.first_month, p.last_month)
+
+
 def late_deal_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows loaded after their month's grace period, per feed and month."""
     s, _ = _inputs(spark, tables_dir)
