@@ -3,10 +3,11 @@
 A document is the weighted set of its five-word shingles. Improved consistent
 weighted sampling draws shingles from it so that two documents draw the same
 one with a probability equal to their weighted Jaccard similarity. Documents
-that agree in a whole band of draws are candidates; each is compared with one
-representative of its bucket, and those that differ from it are regrouped by
-further bands instead of being compared with everyone. What is similar enough
-is linked, and linked documents form a class.
+that agree in a whole band of draws share a bucket. Each is first compared with
+one representative of its bucket, which settles most buckets. Where a bucket's
+documents are not all linked by then, every two that no chain of links connects
+are compared, block by block. What is similar enough is linked, and linked
+documents form a class.
 """
 
 from __future__ import annotations
@@ -16,18 +17,20 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salespulse.llm.components import connected_components
 from salespulse.llm.staging import staged, with_group_totals
-from salespulse.llm.word_hashes import plain_words, shingle_sets
+from salespulse.llm.word_hashes import BASE, plain_words, shingle_sets
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, DRAWS_PER_BAND = 12, 4
-# Documents unlike their bucket's representative are regrouped by each of so many following bands.
-BANDS_ADDED = 2
+# A bucket's documents are compared in blocks of about so many documents and bytes.
+BLOCK_DOCUMENTS, BLOCK_BYTES = 256, 1 << 23
+SHINGLES_AT_ONCE = 4096
 # Document frequencies are kept for hashed shingles, so the table has a fixed
 # size. Shingles in fewer than one of COMMON documents have full weight.
 FREQUENCY_BITS = 18
@@ -91,7 +94,7 @@ def draw(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _bands(documents: DataFrame, weights) -> DataFrame:
-    """doc_id, a digest of its words, and a hash per band of draws (none for a text without words)."""
+    """doc_id, a digest of its words, their size in bytes, and a hash per band of draws (none for a text without words)."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mix = _variates()[3][:DRAWS_PER_BAND]
@@ -105,9 +108,10 @@ def _bands(documents: DataFrame, weights) -> DataFrame:
                 else:
                     bands.append(np.zeros(0, np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(bands, pa.list_(pa.int64()))], names=["doc_id", "digest", "bands"])
+                [batch.column(0), batch.column(1), pc.binary_length(batch.column(2)).cast(pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
+                names=["doc_id", "digest", "size", "bands"])
 
-    return documents.select("doc_id", "digest", "words").mapInArrow(sign, "doc_id long, digest binary, bands array<long>")
+    return documents.select("doc_id", "digest", "words").mapInArrow(sign, "doc_id long, digest binary, size long, bands array<long>")
 
 
 def weighted_jaccard(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray], weights: np.ndarray) -> float:
@@ -133,6 +137,76 @@ def _compared(pairs: DataFrame, texts: DataFrame, weights) -> DataFrame:
     return both.select("a", "b", plain_words(F.col("a_text")), plain_words(F.col("b_text"))).mapInArrow(compare, "a long, b long, similar boolean")
 
 
+def similarities(sets: list[tuple[np.ndarray, np.ndarray]], others: list[tuple[np.ndarray, np.ndarray]], weights: np.ndarray) -> np.ndarray:
+    """`weighted_jaccard` of each of `sets` (rows) with each of `others` (columns)."""
+    both = [*sets, *others]
+    # The k-th occurrence of a shingle is an item of its own, so that common items add up to the smaller count.
+    copies = np.concatenate([n for _, n in both])
+    shingles = np.repeat(np.concatenate([s for s, _ in both]), copies)
+    nth = np.arange(len(shingles)) - np.repeat(np.cumsum(copies) - copies, copies)
+    owner = np.repeat(np.arange(len(both)), [int(n.sum()) for _, n in both])
+    weight = weights[(shingles >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)].astype(float)
+    mass = np.bincount(owner, weight, len(both))
+    items, first, item, holders = np.unique(
+        shingles + nth.astype(np.uint64) * np.uint64(BASE), return_index=True, return_inverse=True, return_counts=True)
+    column = np.where(holders > 1, np.cumsum(holders > 1) - 1, -1)[item]
+    item_weight = weight[first[holders > 1]]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    common = np.zeros((len(sets), len(others)))
+    for start in range(0, len(item_weight), SHINGLES_AT_ONCE):
+        part = slice(*np.searchsorted(column, [start, start + SHINGLES_AT_ONCE]))
+        held = np.zeros((len(both), min(SHINGLES_AT_ONCE, len(item_weight) - start)))
+        held[owner[part], column[part] - start] = 1
+        common += (held[:len(sets)] * item_weight[start:start + SHINGLES_AT_ONCE]) @ held[len(sets):].T
+    joint = mass[:len(sets), None] + mass[len(sets):] - common
+    return np.where(joint > 0, common / np.where(joint > 0, joint, 1), 1.0)
+
+
+def _linked_in_buckets(rows: DataFrame, links: DataFrame, texts: DataFrame, weights) -> DataFrame:
+    """Further links (a, b) between documents that share a bucket of `rows` (doc_id, size, bucket) and are not connected by `links`."""
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids, component, mine = (block.column(c).to_numpy() for c in ("doc_id", "component", "block"))
+        one, other = (np.flatnonzero(mine == block.column(c)[0].as_py()) for c in ("first", "second"))
+        found = []
+        if component.min() < component.max() and len(one) and len(other):
+            sets = list(shingle_sets(pa.concat_arrays(block.column("words").chunks), SHINGLE_WORDS))
+            similar = similarities([sets[i] for i in one], [sets[i] for i in other], weights.value) >= SIMILARITY
+            similar &= component[one][:, None] != component[other]
+            top = {c: c for c in component.tolist()}
+            for i, j in np.argwhere(similar).tolist():  # one link between two components is enough
+                ends = []
+                for c in (int(component[one[i]]), int(component[other[j]])):
+                    while top[c] != c:
+                        top[c] = c = top[top[c]]
+                    ends.append(c)
+                if ends[0] != ends[1]:
+                    top[max(ends)] = min(ends)
+                    found.append((ids[one[i]], ids[other[j]]))
+        a, b = zip(*found, strict=True) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    labelled = staged(rows.join(connected_components(links), F.col("doc_id") == F.col("id"), "left").select(
+        "doc_id", "size", "bucket", F.coalesce("component", "doc_id").alias("component")), "labelled")
+    # The documents of a bucket's lowest component, often most of them, need no comparison with each other.
+    lowest = staged(with_group_totals(labelled, ["bucket"], {"low": F.min("component"), "high": F.max("component")},
+                                      {"lowest": F.min("low"), "highest": F.max("high")}).where("lowest < highest"), "unsettled")
+    n, size, inside = F.lit(1), F.col("size"), F.col("component") == F.col("lowest")
+    parts = {"n_in": F.count(F.when(inside, n)), "n_out": F.count(F.when(~inside, n)),
+             "size_in": F.sum(F.when(inside, size).otherwise(0)), "size_out": F.sum(F.when(~inside, size).otherwise(0))}
+    blocks = lambda side: F.ceil(F.greatest(F.sum(f"n_{side}") / BLOCK_DOCUMENTS, F.sum(f"size_{side}") / BLOCK_BYTES)).cast("int")
+    dealt = with_group_totals(lowest, ["bucket"], parts, {"blocks_in": blocks("in"), "blocks_out": blocks("out")})
+    spot = F.xxhash64("doc_id", F.lit(1))
+    dealt = dealt.withColumn("block", F.when(inside, F.pmod(spot, F.col("blocks_in"))).otherwise(
+        F.col("blocks_in") + F.pmod(spot, F.col("blocks_out"))).cast("int"))
+    partners = F.sequence(F.when(inside, F.col("blocks_in")).otherwise(F.lit(0)), F.col("blocks_in") + F.col("blocks_out") - 1)
+    worded = dealt.join(texts, "doc_id").select("doc_id", "bucket", "component", "block", partners.alias("partners"), plain_words(F.col("text")).alias("words"))
+    met = worded.withColumn("partner", F.explode("partners")).select(
+        "doc_id", "bucket", "component", "block", "words", F.least("block", "partner").alias("first"), F.greatest("block", "partner").alias("second"))
+    return met.groupBy("bucket", "first", "second").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """doc_id and class_id, the smallest doc_id among its near-duplicates, for every document (doc_id, text).
 
@@ -148,28 +222,15 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     signed = staged(_bands(worded, weights), "signatures")
     members = staged(with_group_totals(signed.select("doc_id", "digest"), ["digest"], {"lowest": F.min("doc_id")}, {"same_as": F.min("lowest")}), "same_words")
     firsts = members.where("doc_id = same_as").select("doc_id").distinct()
-    signed = staged(signed.join(firsts, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "bands"), "signatures")
-
-    rows = signed.select("doc_id", F.posexplode("bands").alias("band", "value")).select(
-        "doc_id", "band", F.xxhash64("band", "value").alias("bucket"))
-    known = None
-    while True:
-        buckets = staged(with_group_totals(staged(rows, "buckets"), ["bucket"], {"lowest": F.min("doc_id")}, {"first_id": F.min("lowest")}).where("doc_id > first_id"), "candidates")
-        pairs = buckets.select(F.col("first_id").alias("a"), F.col("doc_id").alias("b")).distinct()
-        if known is not None:
-            pairs = pairs.join(known.select("a", "b"), ["a", "b"], "left_anti")
-        compared = staged(_compared(pairs, texts, weights), "compared")
-        known = compared if known is None else known.unionByName(compared)
-        different = known.where("not similar").select(F.col("a").alias("first_id"), F.col("b").alias("doc_id"))
-        # Different from its bucket's first document: meet the others of the bucket that share one more band.
-        left = staged(buckets.join(different, ["first_id", "doc_id"], "left_semi").where(F.col("band") < BANDS - 1), "regrouped")
-        if left.isEmpty():
-            break
-        rows = left.join(signed, "doc_id").select(
-            "doc_id", "bucket", F.explode(F.sequence(F.col("band") + 1, F.least(F.col("band") + BANDS_ADDED, F.lit(BANDS - 1)))).alias("band"), "bands"
-        ).select("doc_id", "band", F.xxhash64("bucket", "band", F.get("bands", F.col("band"))).alias("bucket"))
-
-    components = connected_components(known.where("similar"))
+    signed = signed.join(firsts, "doc_id").dropDuplicates(["doc_id"])
+    rows = staged(signed.select("doc_id", "size", F.posexplode("bands").alias("band", "value")).select(
+        "doc_id", "size", F.xxhash64("band", "value").alias("bucket")), "buckets")
+    shared = staged(with_group_totals(rows, ["bucket"], {"lowest": F.min("doc_id"), "n": F.count(F.lit(1))},
+                                      {"first_id": F.min("lowest"), "members": F.sum("n")}).where("members > 1"), "candidates")
+    pairs = shared.where("doc_id > first_id").select(F.col("first_id").alias("a"), F.col("doc_id").alias("b")).distinct()
+    links = staged(_compared(pairs, texts, weights).where("similar").select("a", "b"), "compared")
+    further = staged(_linked_in_buckets(shared.select("doc_id", "size", "bucket"), links, texts, weights), "compared")
+    components = connected_components(links.union(further))
     return members.join(components, F.col("same_as") == F.col("id"), "left").select(
         "doc_id", F.coalesce("component", "same_as").alias("class_id"))
 

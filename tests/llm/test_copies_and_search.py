@@ -5,13 +5,17 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from salespulse.llm.exact_duplicates import drop_exact_duplicates, new_index
-from salespulse.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from salespulse.llm.near_duplicates import (
+    FREQUENCY_BITS, drop_near_duplicates, near_duplicate_classes, similarities, weighted_jaccard,
+)
 from salespulse.llm.nearest_neighbours import nearest
 from salespulse.llm.warc_archive import read_archives, write_archives
+from salespulse.llm.word_hashes import shingle_sets
 from salespulse.session import run_dir
 
 
@@ -52,6 +56,24 @@ def test_near_copies_share_a_class(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_near_copies_inside_one_large_template_are_found(spark):
+    pick = random.Random(8)
+    words = lambda n: ["".join(pick.choice("abcdefghij") for _ in range(6)) for _ in range(n)]
+    template, rows = words(340), []  # made-up texts: a long shared passage, then a part that only two have
+    for _ in range(300):
+        own = words(40)
+        rows += [" ".join([*template, *own, *words(20)]) for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == {i: i - i % 2 for i in range(600)}
+
+
+def test_similarities_of_blocks_equal_those_of_pairs():
+    pick, weights = random.Random(9), np.linspace(0.875, 1, 1 << FREQUENCY_BITS)
+    texts = [" ".join(pick.choice("ab") for _ in range(pick.randint(1, 60))) for _ in range(40)]
+    sets = list(shingle_sets(pa.array(texts), 5))
+    assert np.allclose(similarities(sets[:15], sets[10:], weights), [[weighted_jaccard(a, b, weights) for b in sets[10:]] for a in sets[:15]])
+
+
 def test_graph_search_finds_nine_of_ten(spark):
     random_ = np.random.default_rng(4)
     points = random_.normal(size=(1500, 16))
