@@ -2,7 +2,8 @@
 
 Insults are often written as `1d10t`, `i d i o t` or `idiooot`. The scorer
 treats such spellings as the output of a noisy channel: every character could
-be one of a few letters, a separator to skip or a repetition to collapse. A
+be one of a few letters, a separator to skip, a border between words or a
+repetition to collapse. A
 Viterbi search through that lattice finds the likeliest letters under a
 character language model counted over the whole corpus. The restored text is
 then scored by its strongest evidence: words and word beginnings that are far
@@ -39,17 +40,19 @@ LOOKALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e",
 }
 SEPARATORS = frozenset(" .-_*~")
-SWAP, SKIP_SEPARATOR, SKIP_OTHER, REPEAT = -1.0, -0.5, -12.0, -4.0  # log costs of the channel
+SWAP, SKIP_SEPARATOR, SKIP_OTHER, REPEAT, BORDER = -1.0, -0.5, -12.0, -4.0, -2.0  # log costs of the channel
 ALPHABET = "_abcdefghijklmnopqrstuvwxyz"  # first: a word's edge, or any other character
 
 # Which texts hold disguised words at all, for one fast pass over a batch.
 SUSPICIOUS = (
-    r"(^|\s)\pL([ .\-_*~]\pL){3,}(\PL|$)|\pL[0-9@$!|+€.\-_*~]+\pL|(^|\s)[0-9@$!|+€]+\pL|"
+    r"(^|\s)[\pL0-9@$!|+€]([ .\-_*~]{1,3}[\pL0-9@$!|+€]){3,}(\PL|$)|\pL[.\-_*~]*[0-9@$!|+€]|[0-9@$!|+€][.\-_*~]*\pL|\pL[.\-_*~]+\pL|"
     + "|".join(f"(?i:{c}{{3}})" for c in ALPHABET[1:])
 )
-LETTERS_APART = re.compile(r"(?<!\S)[^\W\d_](?:[ .\-_*~][^\W\d_]){3,}(?!\w)")
-DISGUISED = re.compile(r"[^\W\d_][0-9@$!|+€.\-_*~]+[^\W\d_]|^[0-9@$!|+€]+[^\W\d_]|([^\W\d_])\1\1")
-LONGEST_WORD = 60
+LETTERS_APART = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+€])(?:[ .\-_*~]{1,3}(?:[^\W_]|[@$!|+€])){3,}(?!\w)")
+DISGUISED = re.compile(
+    r"[^\W\d_][.\-_*~]*[0-9@$!|+€]|[0-9@$!|+€][.\-_*~]*[^\W\d_]|[^\W\d_][.\-_*~]+[^\W\d_]|([^\W\d_])\1\1")
+# Of long words and runs, the spelling is settled up to so many letters before the search's place.
+LETTERS_OPEN = 64
 
 
 def character_model(documents: DataFrame) -> np.ndarray:
@@ -87,11 +90,11 @@ class Restorer:
         return Restorer, (np.array(self.model),)
 
     def _word(self, word: str) -> str:
-        return self.decoded(word) if len(word) <= LONGEST_WORD and DISGUISED.search(word) else word
+        return self.decoded(word) if DISGUISED.search(word) else word
 
     def decoded(self, word: str) -> str:
         """Viterbi search; a state is the last two letters, with the best score and text that lead there."""
-        best = {(0, 0): (0.0, "")}
+        best, settled = {(0, 0): (0.0, "")}, []
         for character in word.lower():
             letters = [(character, 0.0)] if character.isalpha() else [(c, SWAP) for c in LOOKALIKES.get(character, "")]
             after: dict[tuple[int, int], tuple[float, str]] = {}
@@ -104,15 +107,22 @@ class Restorer:
                         steps.append(((a, b), score + cost + REPEAT, text))
                 if not character.isalpha():
                     steps.append(((a, b), score + (SKIP_SEPARATOR if character in SEPARATORS else SKIP_OTHER), text))
+                if not character.isalnum() and text and text[-1] != " ":
+                    steps.append(((b, 0), score + BORDER + self.model[a][b][0], text + " "))
                 for state, total, spelt in steps:
                     if state not in after or total > after[state][0]:
                         after[state] = (total, spelt)
             best = after
-        return max((score + self.model[a][b][0], text) for (a, b), (score, text) in best.items())[1]
+            likeliest = max(best.values())[1]
+            if len(likeliest) >= 2 * LETTERS_OPEN:
+                settled.append(likeliest[:LETTERS_OPEN])
+                best = {state: (score, text[LETTERS_OPEN:]) for state, (score, text) in best.items() if text.startswith(settled[-1])}
+        ends = [(score + (0 if text.endswith(" ") else self.model[a][b][0]), text) for (a, b), (score, text) in best.items()]
+        return ("".join(settled) + max(ends)[1]).strip()
 
     def text(self, text: str) -> str:
         """`text` with disguised words restored and single spaces between words."""
-        together = LETTERS_APART.sub(lambda m: self.decoded(m[0]) if len(m[0]) <= 2 * LONGEST_WORD else m[0], text)
+        together = LETTERS_APART.sub(lambda m: self.decoded(m[0]) if any(map(str.isalpha, m[0])) else m[0], text)
         return " ".join(map(self.word, together.split()))
 
     def texts(self, texts: pa.StringArray) -> pa.StringArray:
