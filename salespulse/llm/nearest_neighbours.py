@@ -1,6 +1,7 @@
 """Approximate nearest neighbours from pruned proximity graphs, one per shard.
 
-Vectors are dealt over shards of bounded size. In each shard every vector is
+Vectors are dealt over shards of bounded size and similar length, so that a
+very long vector does not drown the differences between short ones. In each shard every vector is
 linked to near ones found by greedy searches of the growing graph; pruning
 keeps a link only where no kept neighbour is much closer to the target, so
 links point in many directions and a search reaches any place in few steps. A
@@ -127,6 +128,13 @@ def usable(vector: Column) -> Column:
     return F.coalesce(~bad & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _doublings(vector: Column) -> Column:
+    """The vector's length as a power of two, rounded up; squares of huge or tiny components are never taken."""
+    largest = F.array_max(F.transform(vector, F.abs))
+    squares = F.aggregate(F.transform(vector, lambda x: x / largest), F.lit(0.0), lambda s, x: s + x * x)
+    return F.ceil(F.log2(largest) + F.log2(squares) / 2).cast("int")
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
     """The `k` vectors with the largest inner product for every query among `vectors` (vec_id, embedding).
 
@@ -135,40 +143,35 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, shard_vectors: in
     neighbour. Null, empty and zero vectors and those with null or non-finite
     components take no part, and vectors meet only those of their own length.
     """
-    spark = vectors.sparkSession
     rows = staged(vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), is_query.alias("is_query"))
                   .where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()), "vectors")
     # Of equal vectors only the first k + 1 can be among a query's k nearest.
     copies = rows.withColumn("copy", F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))).where(F.col("copy") <= k + 1)
     nodes = copies.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("vec_ids"))
-    nodes = staged(nodes.withColumn("n_dims", F.size("embedding")), "nodes")
-    sizes = {r["n_dims"]: r for r in nodes.groupBy("n_dims").agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x)).alias("longest")).collect()}
-    shards = {d: math.ceil(r["n"] / shard_vectors) for d, r in sizes.items()}
-    longest = {d: r["longest"] for d, r in sizes.items()}
-    if not shards:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    shard_count = F.element_at(F.create_map(*[F.lit(x) for pair in shards.items() for x in pair]), F.col("n_dims"))
-    dealt = nodes.withColumn("shard", F.pmod(F.xxhash64("embedding"), shard_count).cast("int"))
+    nodes = staged(nodes.select("embedding", "vec_ids", F.size("embedding").alias("n_dims"), _doublings(F.col("embedding")).alias("doublings")), "nodes")
+    sizes = staged(nodes.groupBy("n_dims", "doublings").agg(F.ceil(F.count(F.lit(1)) / shard_vectors).cast("int").alias("shards")), "shards")
+    dealt = nodes.join(F.broadcast(sizes), ["n_dims", "doublings"]).withColumn("shard", F.pmod(F.xxhash64("embedding"), F.col("shards")).cast("int"))
 
     def build(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
         points = np.stack(shard["embedding"].to_numpy())
+        scaled = np.ldexp(points, -key[1])
         # One more component makes all lengths equal: the nearest point then has the largest inner product.
-        rest = np.sqrt(np.maximum(0, longest[key[0]] - (points * points).sum(axis=1)))
-        links, entry = build_graph(np.column_stack([points, rest]).astype(np.float32))
-        return pd.DataFrame({"n_dims": key[0], "shard": key[1], "entry": [entry], "points": [points.ravel()], "rest": [rest],
+        squares = (scaled * scaled).sum(axis=1)
+        rest = np.sqrt(squares.max() - squares)
+        links, entry = build_graph(np.column_stack([scaled, rest]))
+        return pd.DataFrame({"n_dims": key[0], "doublings": key[1], "shard": key[2], "entry": [entry], "points": [points.ravel()], "rest": [rest],
                              "links": [links.ravel().astype(np.int32)], "ids": [shard["vec_ids"].tolist()]})
 
-    graphs = staged(dealt.groupBy("n_dims", "shard").applyInPandas(
-        build, "n_dims int, shard int, entry int, points array<double>, rest array<double>, links array<int>, ids array<array<long>>"), "graphs")
+    graphs = staged(dealt.groupBy("n_dims", "doublings", "shard").applyInPandas(
+        build, "n_dims int, doublings int, shard int, entry int, points array<double>, rest array<double>, links array<int>, ids array<array<long>>"), "graphs")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
                 points = row.points.reshape(-1, row.n_dims)
-                raised = np.column_stack([points, row.rest]).astype(np.float32)
+                raised = np.column_stack([np.ldexp(points, -row.doublings), row.rest])
                 queries = np.stack(row.queries)
-                targets = np.column_stack([queries, np.zeros(len(queries))]).astype(np.float32)
+                targets = np.column_stack([queries / abs(queries).max(axis=1, keepdims=True), np.zeros(len(queries))])
                 found, _ = beam_search(raised, (raised * raised).sum(axis=1), row.links.reshape(-1, LINKS), row.entry, targets, BEAM)
                 out = []
                 for query_id, query, ids in zip(row.query_ids, queries, found, strict=True):
@@ -183,9 +186,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, shard_vectors: in
     blocks = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks))).groupBy("n_dims", "block").agg(
         F.collect_list("vec_id").alias("query_ids"), F.collect_list("embedding").alias("queries"))
     # Every block of queries meets every shard; each such meeting is a join key of its own, so they spread evenly.
-    asked = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), shard_count - 1)))
+    asked = blocks.join(F.broadcast(sizes), "n_dims").withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     answering = graphs.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))))
-    found = answering.join(asked, ["n_dims", "shard", "block"]).mapInPandas(
+    found = answering.join(asked, ["n_dims", "doublings", "shard", "block"]).mapInPandas(
         search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

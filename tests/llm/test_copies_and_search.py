@@ -93,6 +93,19 @@ def test_graph_search_finds_nine_of_ten(spark):
     assert nearest(vectors.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("factor", [1e4, 1e20, 1e200])
+def test_one_very_long_vector_does_not_hide_the_others(spark, factor):
+    points = np.random.default_rng(6).normal(size=(1000, 16))
+    points[7] *= factor
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "vec_id long, embedding array<double>")
+    found = nearest(vectors, F.col("vec_id") % 20 == 0, k=10).toPandas()
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        best = [i for i in np.argsort(-(points @ points[query])) if i != query][:10]
+        hits += len(set(best) & set(own["vec_id"]))
+    assert hits >= 0.9 * 500
+
+
 def test_archives_give_every_page_back(spark):
     shared = "<p>shared</p>" * 20
     rows = [(1, "http://a/", shared), (2, None, shared), (3, "http://b/\r\nX: 1", "é" * 60), (4, "u", None), (5, "u", ""), (6, "u", "short"), (7, "u", "short"),
