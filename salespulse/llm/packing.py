@@ -1,13 +1,14 @@
 """Packing documents into training sequences with a controlled source mixture.
 
-Every large source has its own queue of tokens and all small ones share one.
+Every source with many tokens has its own queue and all others share one, in
+which their documents are mixed by a hash.
 In each window a queue is credited with its share of the window's tokens and
 serves as many whole tokens as its credit pays for; the unpaid fraction, its
 deficit, is carried to the next window. After `w` windows a queue has
 therefore served `floor(w * window * share)` tokens, whoever asks. That makes
 every piece's place a matter of arithmetic on its position in its queue: tasks
-carry deficits across their borders without talking to each other, and no row
-is shuffled. Windows follow each other without gaps and are cut into
+carry deficits across their borders without talking to each other, and only
+the shared queue's rows are shuffled. Windows follow each other without gaps and are cut into
 sequences, so only the last sequence of all can be short.
 """
 
@@ -28,10 +29,12 @@ from salespulse.llm.staging import staged
 SEPARATOR = 0
 SEQUENCE_TOKENS = 1024
 WINDOW_SEQUENCES = 1024
-# A source with at least this part of all documents has a queue of its own, so
+# A source with at least this part of all tokens has a queue of its own, so
 # there are at most 256 of those and the schedule stays small.
 OWN_QUEUE_PART = 256
 TOKENS_PER_BATCH = 1 << 20
+# The shared queue is put in order in so many parts.
+SHARED_PARTS = 4096
 
 
 class MixtureSchedule:
@@ -61,31 +64,31 @@ class MixtureSchedule:
             w += 1
 
 
-def _tokenized(documents: DataFrame, queues: dict[str | None, int], tokenizer_file: str) -> DataFrame:
-    """Ids per document, with its place among its task's tokens of the same queue."""
-    shared_queue = len(queues)
+def _tokenized(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Ids per document, with its number in its task and its place among the task's tokens of the same source."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, block, done = byte_tokenizer(tokenizer_file), TaskContext.get().partitionId(), {}
+        tokenizer, block, done, number = byte_tokenizer(tokenizer_file), TaskContext.get().partitionId(), {}, 0
         end = np.array([SEPARATOR], np.uint32)
         for batch in batches:
             rows, held = [], 0
             for i, (doc_id, source, text) in enumerate(zip(*batch.columns, strict=True), 1):
-                queue = queues.get(source.as_py(), shared_queue)
+                source = source.as_py()
                 ids = np.concatenate([tokenizer.encode(text.as_py()), end])
-                rows.append((doc_id.as_py(), queue, block, done.get(queue, 0), len(ids), ids))
-                done[queue] = done.get(queue, 0) + len(ids)
+                rows.append((doc_id.as_py(), source, block, number, done.get(source, 0), len(ids), ids))
+                done[source] = done.get(source, 0) + len(ids)
+                number += 1
                 held += len(ids)
                 if held >= TOKENS_PER_BATCH or i == batch.num_rows:
                     *columns, lists = zip(*rows, strict=True)
-                    offsets = np.cumsum([0, *columns[4]], dtype=np.int32)
-                    arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()), strict=True)]
+                    offsets = np.cumsum([0, *columns[5]], dtype=np.int32)
+                    arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)]
                     arrays.append(pa.ListArray.from_arrays(offsets, np.concatenate(lists).view(np.int32)))
-                    yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "queue", "block", "block_start", "n_tokens", "ids"])
+                    yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "source", "block", "number", "block_start", "n_tokens", "ids"])
                     rows, held = [], 0
 
     return documents.select(F.col("doc_id").cast("long"), "source", "text").mapInArrow(
-        encode, "doc_id long, queue int, block int, block_start long, n_tokens long, ids array<int>")
+        encode, "doc_id long, source string, block int, number long, block_start long, n_tokens long, ids array<int>")
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str, targets: dict[str, int] | None = None,
@@ -100,19 +103,34 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, targets: dict[str,
     its document, doc_tokens, sequence_id, offset there, and ids as
     little-endian unsigned 32-bit integers. An empty table gives no rows.
     """
+    spark = documents.sparkSession
+    tokenized = staged(_tokenized(documents, tokenizer_file), "tokenized")
+    blocks = staged(tokenized.groupBy("source", "block").agg(F.sum("n_tokens").alias("block_tokens")), "block_tokens")
     if targets is None:
-        counts = documents.groupBy("source").count()
-        total = documents.count()
-        large = counts.where(F.col("count") * OWN_QUEUE_PART >= total).collect()
-        queues = {r["source"]: i for i, r in enumerate(sorted(large, key=lambda r: (-r["count"], str(r["source"]))))}
+        counts = blocks.groupBy("source").agg(F.sum("block_tokens").alias("n"))
+        total = blocks.agg(F.sum("block_tokens")).first()[0] or 0
+        large = counts.where(F.col("n") * OWN_QUEUE_PART >= total).collect()
+        queues = {r["source"]: i for i, r in enumerate(sorted(large, key=lambda r: (-r["n"], str(r["source"]))))}
     else:
         queues = {source: i for i, source in enumerate(targets)}
-
-    tokenized = staged(_tokenized(documents, queues, tokenizer_file), "tokenized")
-    blocks = tokenized.groupBy("queue", "block").agg(F.sum("n_tokens").alias("block_tokens"))
-    before = Window.partitionBy("queue").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = staged(blocks.withColumn("queue_start", F.coalesce(F.sum("block_tokens").over(before), F.lit(0))), "queue_starts")
-    totals = {r["queue"]: r["n"] for r in starts.groupBy("queue").agg(F.sum("block_tokens").alias("n")).collect()}
+    shared = len(queues)
+    listed = F.broadcast(spark.createDataFrame(list(queues.items()), "queue_source string, queue int"))
+    with_queue = lambda df: df.join(listed, F.col("source").eqNullSafe(F.col("queue_source")), "left").withColumn(
+        "queue", F.coalesce("queue", F.lit(shared))).drop("queue_source")
+
+    before = lambda *order: Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    queued = with_queue(blocks)
+    starts = staged(queued.where(F.col("queue") < shared).withColumn("queue_start", F.coalesce(
+        F.sum("block_tokens").over(before("block").partitionBy("queue")), F.lit(0))), "queue_starts")
+    # Small sources are mixed evenly: their documents follow each other in the order of a hash.
+    spot = F.xxhash64("block", "number")
+    mixed = staged(with_queue(tokenized.select("source", "block", "number", "n_tokens")).where(F.col("queue") == shared).select(
+        "block", "number", "n_tokens", spot.alias("spot"), F.pmod(spot, F.lit(SHARED_PARTS)).alias("part")), "shared_queue")
+    parts = mixed.groupBy("part").agg(F.sum("n_tokens").alias("part_tokens")).withColumn(
+        "part_start", F.coalesce(F.sum("part_tokens").over(before("part")), F.lit(0)))
+    places = mixed.withColumn("place", F.coalesce(F.sum("n_tokens").over(before("spot", "block", "number").partitionBy("part")), F.lit(0))).join(
+        F.broadcast(parts), "part").select("block", "number", (F.col("part_start") + F.col("place")).alias("start"))
+    totals = {r["queue"]: r["n"] for r in queued.groupBy("queue").agg(F.sum("block_tokens").alias("n")).collect()}
     tokens = [totals.get(q, 0) for q in range(len(queues) + 1)]
     weights = tokens if targets is None else [*targets.values(), max(1, tokens[-1] * sum(targets.values()) // max(1, sum(tokens[:-1])))]
     window = sequence_tokens * window_sequences
@@ -139,11 +157,12 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, targets: dict[str,
                         names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
                     rows, held = [], 0
 
-    return (
-        tokenized.join(starts.select("queue", "block", "queue_start"), ["queue", "block"])
-        .select("doc_id", "queue", (F.col("queue_start") + F.col("block_start")).alias("start"), "ids")
-        .mapInArrow(place, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
-    )
+    rows = with_queue(tokenized)
+    own = rows.where(F.col("queue") < shared).join(starts.select("queue", "block", "queue_start"), ["queue", "block"]).select(
+        "doc_id", "queue", (F.col("queue_start") + F.col("block_start")).alias("start"), "ids")
+    others = rows.where(F.col("queue") == shared).join(places, ["block", "number"]).select("doc_id", "queue", "start", "ids")
+    return own.union(others).mapInArrow(
+        place, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,6 +45,18 @@ def test_packing_places_every_id_once_without_gaps(spark, docs, targets):
     assert pack_documents(docs.limit(0), default_tokenizer_file()).count() == 0
 
 
+def test_windows_keep_the_mixture_of_long_and_of_small_sources(spark):
+    # Made-up texts: one long document with a third of all tokens, and 600 sources of one document each.
+    rows = [(0, "long", "word " * 15_000), *((i, f"small{i:03}", "word " * 50) for i in range(1, 601))]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").coalesce(1)
+    pieces = pack_documents(docs, default_tokenizer_file(), sequence_tokens=64, window_sequences=64).toPandas()
+    pieces["window"] = pieces["sequence_id"] // 64
+    whole = pieces["length"].sum()
+    for part in (pieces["doc_id"] == 0, pieces["doc_id"].between(1, 300)):
+        shares = pieces[part].groupby("window")["length"].sum().reindex(range(whole // 4096), fill_value=0) / 4096
+        assert abs(shares - pieces[part]["length"].sum() / whole).max() < 0.15
+
+
 def test_files_alone_give_every_documents_tokens(spark, docs):
     folder = run_dir(spark, "test-token-files")
     listing = write_token_files(docs, default_tokenizer_file(), folder)
