@@ -302,10 +302,11 @@ def repair_conversations(turns: DataFrame, conv_ids: DataFrame | None = None) ->
     texts = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"),
                          F.coalesce("role", F.lit(" ")).alias("role"), F.coalesce("text", F.lit(" ")).alias("text"))
     order = [F.asc_nulls_first("conv_id"), F.asc_nulls_first("turn"), "role", "text"]
-    marked = _faults(texts.repartition("conv_id")).select("conv_id", "turn", "role", "text", F.substring("role", 1, 1).alias("initial"), "fault")
-    if conv_ids is not None:
+    listed = texts
+    if conv_ids is not None:  # a row without a role stands for a conversation, not for a turn
         nothing = F.lit(None)
-        marked = marked.union(conv_ids.select(F.col("conv_id").cast("long"), nothing, nothing, nothing, nothing, nothing).distinct()).repartition("conv_id")
+        listed = texts.union(conv_ids.select(F.col("conv_id").cast("long"), nothing, nothing, nothing).distinct())
+    marked = _faults(listed.repartition("conv_id")).withColumn("initial", F.substring("role", 1, 1))
     summaries = marked.sortWithinPartitions(*order).select("conv_id", "turn", "initial", "fault").mapInArrow(_audits, SUMMARY)
 
     names = [c for c in summaries.columns if c != "conv_id"]
