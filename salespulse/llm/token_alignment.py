@@ -33,9 +33,9 @@ from salespulse.llm.byte_tokens import _byte_of_letter, byte_tokenizer, default_
 from salespulse.llm.sentence_pieces import default_model_file
 from salespulse.llm.staging import staged
 
-LINKS_PER_BLOCK = 1 << 21
+LINKS_PER_BLOCK = 1 << 20
 TEXTS_AT_ONCE = 256
-TEXT_AT_ONCE = 1 << 20
+TEXT_AT_ONCE = 1 << 18
 
 
 def gallop(shorter: list[int], longer: list[int]) -> tuple[list[int], list[bool]]:
