@@ -7,15 +7,16 @@ months:
 * create: only when the table is absent; loads one slice.
 * append: adds rows with fresh ids; nothing is de-duplicated.
 * refresh: replaces one month; an empty new slice clears it.
-* delete: leaves the month without rows.
+* delete: leaves the month without rows, in the catalog and on disk.
 * backfill: one plan for the whole range, staged once, then every month of
   the range replaced; rerunning after a stop repeats idempotent steps.
 
-A month is replaced by writing its new rows to a folder of their own and then
-pointing the month's partition there, so readers see the old month or the new
-one, and a run that fails before that leaves the old month as it was. A
-journal beside the months says which folder each month is in, from which a
-new catalog finds the mart again. The mart expects one writer at a time.
+Months are replaced by writing their new rows to a folder of their own and then
+adding one entry to a journal beside the months, which says which folder each
+month is in. `read_mart` reads what the journal lists, so it sees all months of
+a change or none, wherever a run stops. The table's partitions follow the
+journal: every change points all of them anew, and a new catalog finds the mart
+again from it. The mart expects one writer at a time.
 """
 
 from __future__ import annotations
@@ -59,16 +60,28 @@ def _readable(spark: SparkSession, path: str, schema) -> DataFrame | None:
 JOURNAL = "change int, month date, folder string"
 
 
-def _journal(spark: SparkSession, location: str) -> tuple[int, dict[dt.date, str | None]]:
-    """The number of the last change, and each month's folder (None: no rows)."""
+def _entries(spark: SparkSession, location: str) -> list:
+    """Every journal entry, oldest first."""
     stored = _readable(spark, f"{location}/journal", JOURNAL)
-    rows = sorted(stored.collect(), key=lambda r: r["change"]) if stored is not None else []
-    return (rows[-1]["change"] if rows else 0), {r["month"]: r["folder"] for r in rows}
+    return sorted(stored.collect(), key=lambda r: r["change"]) if stored is not None else []
+
+
+def _journal(spark: SparkSession, location: str) -> dict[dt.date, str | None]:
+    """Each month's folder (None: no rows)."""
+    return {r["month"]: r["folder"] for r in _entries(spark, location)}
+
+
+def _note_change(spark: SparkSession, location: str, folders: dict[dt.date, str | None]) -> None:
+    """Make months live in new folders, all at once."""
+    entries = _entries(spark, location)
+    change = entries[-1]["change"] + 1 if entries else 1
+    rows = spark.createDataFrame([(change, m, f) for m, f in folders.items()], JOURNAL)
+    rows.coalesce(1).write.mode("append").parquet(f"{location}/journal")
 
 
 def known_months(spark: SparkSession, location: str) -> list[dt.date]:
     """Every month that was ever loaded into the mart, those without rows included."""
-    return sorted(_journal(spark, location)[1])
+    return sorted(_journal(spark, location))
 
 
 RUNS = "run int, seen_until timestamp_ntz"
@@ -111,7 +124,7 @@ def mart_exists(spark: SparkSession, table: str, location: str | None = None) ->
     """
     if spark.catalog.tableExists(table):
         return True
-    if location and (folders := _journal(spark, location)[1]):
+    if location and (folders := _journal(spark, location)):
         register_mart(spark, table, location)
         _point_months(spark, table, folders)
         return True
@@ -126,9 +139,21 @@ def register_mart(spark: SparkSession, table: str, location: str) -> None:
     )
 
 
+def mart_location(spark: SparkSession, table: str) -> str:
+    """The folder that the table was declared over."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+    return described["data_type"].rstrip("/")
+
+
 def read_mart(spark: SparkSession, table: str) -> DataFrame:
-    """Every row of the mart, in report column order."""
-    return spark.table(table).select(*MART_COLUMNS)
+    """Every row of the mart as of its last complete change, in report column order."""
+    changes: dict[str, list[str]] = {}
+    for folder in filter(None, _journal(spark, mart_location(spark, table)).values()):
+        changes.setdefault(folder.rpartition("/")[0], []).append(folder)
+    rows = spark.createDataFrame([], MART)
+    for change, folders in sorted(changes.items()):
+        rows = rows.unionByName(spark.read.schema(MART).option("basePath", change).parquet(*folders))
+    return rows.select(*MART_COLUMNS)
 
 
 def next_id(spark: SparkSession, table: str, n: int = 1, leaving: tuple[dt.date, ...] = ()) -> int:
@@ -137,7 +162,8 @@ def next_id(spark: SparkSession, table: str, n: int = 1, leaving: tuple[dt.date,
     Ids between those of other months are used again, so refreshing for ever
     does not run out of them.
     """
-    kept = spark.table(table).where(~F.col("date_slice").isin(*leaving)) if leaving else spark.table(table)
+    stored = read_mart(spark, table)
+    kept = stored.where(~F.col("date_slice").isin(*leaving)) if leaving else stored
     start = 1
     for first, last in sorted((r[1], r[2]) for r in kept.groupBy("date_slice").agg(F.min("id"), F.max("id")).collect()):
         if first - start >= n:
@@ -187,16 +213,12 @@ def stage(spark: SparkSession, rows: DataFrame, partition_by: str | None = None,
 
 def _replace_months(spark: SparkSession, table: str, months: list[dt.date], numbered: DataFrame) -> None:
     """Replace `months` by the numbered rows, all in one new folder; months without rows are cleared."""
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
-    location = described["data_type"].rstrip("/")
+    location = mart_location(spark, table)
     folder = f"{location}/months/{uuid.uuid4().hex}"
     numbered.select(*TABLE_COLUMNS).write.partitionBy("date_slice").parquet(folder)
     written = spark.read.schema(STAGED).parquet(folder).select("date_slice").distinct().collect()
-    folders = dict.fromkeys(months) | {r[0]: f"{folder}/date_slice={r[0].isoformat()}" for r in written}
-    change = _journal(spark, location)[0] + 1
-    rows = spark.createDataFrame([(change, m, f) for m, f in folders.items()], JOURNAL)
-    rows.coalesce(1).write.mode("append").parquet(f"{location}/journal")
-    _point_months(spark, table, folders)
+    _note_change(spark, location, dict.fromkeys(months) | {r[0]: f"{folder}/date_slice={r[0].isoformat()}" for r in written})
+    _point_months(spark, table, _journal(spark, location))
 
 
 def append_slice(spark: SparkSession, table: str, rows: DataFrame) -> None:
@@ -205,7 +227,7 @@ def append_slice(spark: SparkSession, table: str, rows: DataFrame) -> None:
     months = [r[0] for r in staged.select("date_slice").distinct().collect()]
     if months:
         numbered = with_row_ids(staged, next_id(spark, table, staged.count()))
-        stored = spark.table(table).where(F.col("date_slice").isin(*months))
+        stored = read_mart(spark, table).where(F.col("date_slice").isin(*months))
         _replace_months(spark, table, months, stored.select(*TABLE_COLUMNS).unionByName(numbered.select(*TABLE_COLUMNS)))
 
 
@@ -234,8 +256,23 @@ def refresh_slice(spark: SparkSession, table: str, month: dt.date, rows: DataFra
 
 
 def delete_slice(spark: SparkSession, table: str, month: dt.date) -> None:
-    """Remove one month's rows from the mart; a missing month is a no-op."""
-    _replace_months(spark, table, [month], spark.createDataFrame([], MART))
+    """Remove one month's rows from the mart and from its storage; a missing month is a no-op.
+
+    Earlier versions of the month are emptied too, by overwriting its
+    partition with no rows in each place where it ever was. Readers lose the
+    month before that begins, and a run that stops in between can be repeated.
+    """
+    location = mart_location(spark, table)
+    folders = [r["folder"] for r in _entries(spark, location) if r["month"] == month and r["folder"]]
+    if not folders:
+        return
+    _note_change(spark, location, {month: None})
+    no_rows = ", ".join(["NULL"] * len(DATA_COLUMNS))
+    for folder in folders:
+        _point_months(spark, table, {month: folder})
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (date_slice = DATE '{month.isoformat()}') "
+                  f"SELECT {no_rows} WHERE false")
+    _point_months(spark, table, _journal(spark, location))
 
 
 def overwrite_months(spark: SparkSession, table: str, months: list[dt.date], staged: DataFrame) -> None:

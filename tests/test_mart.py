@@ -110,6 +110,37 @@ def test_delete_is_final(spark, src):
     assert sorted((tuple(r) for r in after.where(F.col("date_slice") == OCT).collect()), key=repr) == october
 
 
+def test_deleted_rows_are_gone_from_storage(spark, src):
+    table, location = new_mart(spark)
+    october, november = (slice_of(src, dt.date(2025, m, 15)) for m in (10, 11))
+    for rows in (october, november):
+        mart.append_slice(spark, table, rows)
+    mart.refresh_slice(spark, table, NOV, november)  # leaves an earlier version of November behind
+    mart.delete_slice(spark, table, NOV)
+    stored = spark.read.schema(mart.STAGED).option("recursiveFileLookup", "true").parquet(f"{location}/months")
+    assert stored.count() == october.count() == mart.read_mart(spark, table).count() == spark.table(table).count()
+
+
+def test_a_change_stopped_half_way_is_whole_or_absent(spark, src, monkeypatch):
+    table, location = new_mart(spark)
+    both = slice_of(src, dt.date(2025, 10, 15)).unionByName(slice_of(src, dt.date(2025, 11, 15)))
+    mart.append_slice(spark, table, both)
+    fewer = mart.stage(spark, both.where("country_house").select(*ACTIVITY_COLUMNS))
+    before, after = rows_without_ids(both), rows_without_ids(fewer)
+    assert before != after
+
+    def stop(*args):
+        raise InterruptedError
+
+    for step, expected in (("_note_change", before), ("_point_months", after)):
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(mart, step, stop)
+            mart.overwrite_months(spark, table, [OCT, NOV], fewer)
+        assert rows_without_ids(mart.read_mart(spark, table)) == expected
+    mart.append_slice(spark, table, slice_of(src, dt.date(2025, 9, 15)))  # the next change brings the catalog up to date
+    assert spark.table(table).count() == mart.read_mart(spark, table).count()
+
+
 def test_row_ids_are_unique_ints_from_start(spark, src):
     staged = mart.stage(spark, slice_of(src, dt.date(2025, 11, 15)).select(*ACTIVITY_COLUMNS).repartition(3))
     numbered = mart.with_row_ids(staged, 1000)
