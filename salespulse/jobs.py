@@ -17,6 +17,8 @@ salespulse.first_row_id    smallest id of a numbered    1000
                            slice
 salespulse.layout          storage layout of the        files
                            tables (files or loaded)
+salespulse.stream_dir      lasting folder of the        a new one
+                           streams' progress and output
 =========================  ===========================  ==================
 
 `as_of` may be set to `today`. The reporting month is resolved from it once
@@ -335,7 +337,7 @@ def raw_deal_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the raw deal feed into a current-state table keyed by deal id."""
     s, _ = _inputs(spark, tables_dir)
     path = run_dir(spark, "raw-deals-current")
-    loads.upsert_raw_deals(spark, s.raw_deals, path)
+    loads.upsert_raw_deals(s.raw_deals, path)
     return loads.read_current_deals(spark, path)
 
 
@@ -683,10 +685,16 @@ def _feed_paths(tables_dir: str) -> tuple[str, str]:
     return f"{base}/deals.parquet", f"{base}/interregional.parquet"
 
 
+def _stream_dir(spark: SparkSession, purpose: str) -> str:
+    """Where a stream keeps its progress and output: below `salespulse.stream_dir`, so that the next run goes on there."""
+    lasting = spark.conf.get("salespulse.stream_dir", None)
+    return f"{lasting.rstrip('/')}/{purpose}" if lasting else run_dir(spark, purpose)
+
+
 def streaming_deal_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream both feeds into running monthly counts over the history range."""
     _, p = _inputs(spark, tables_dir)
-    folder = run_dir(spark, "stream-deal-counts")
+    folder = _stream_dir(spark, "stream-deal-counts")
     deals_path, interregional_path = _feed_paths(tables_dir)
     return streaming.stream_deal_counts(
         spark, deals_path, interregional_path, f"{folder}/checkpoint", f"{folder}/counts", p.first_month, p.last_month
@@ -696,7 +704,7 @@ def streaming_deal_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_agent_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream both feeds into per-month agent flags; returns the activity history."""
     s, p = _inputs(spark, tables_dir)
-    folder = run_dir(spark, "stream-activity")
+    folder = _stream_dir(spark, "stream-activity")
     deals_path, interregional_path = _feed_paths(tables_dir)
     return streaming.stream_agent_activity(
         spark, s.employees, deals_path, interregional_path, f"{folder}/checkpoint", f"{folder}/flags",
@@ -707,7 +715,7 @@ def streaming_agent_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_mart_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream both feeds into a new mart, replacing touched months; returns the mart."""
     s, _ = _inputs(spark, tables_dir)
-    folder = run_dir(spark, "stream-mart")
+    folder = _stream_dir(spark, "stream-mart")
     deals_path, interregional_path = _feed_paths(tables_dir)
     return streaming.stream_mart_upsert(
         spark, s.employees, deals_path, interregional_path, f"{folder}/checkpoint", _table_name("mart"), f"{folder}/mart"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salespulse.rules import BUCKET_LABELS
@@ -54,25 +54,27 @@ TENURE_PIVOT_COLUMNS = [
 ]
 
 
-def tenure_pivot(details: DataFrame, label_prefix: str = "experience_") -> DataFrame:
+def tenure_pivot(agents: DataFrame, label_prefix: str = "experience_") -> DataFrame:
     """Tenure sums and bucket counts of deal rows per (city, hsd, msd, agent name).
 
-    Counts are of deal rows, not of people. NULL is a group value of its own
-    and namesakes in one team merge. Sums are NULL when all inputs are NULL;
-    bucket counts are 0 when none.
+    `agents` holds roster rows joined to their number of `deals` per deal
+    city. Counts are of deal rows, not of people. NULL is a group value of its
+    own and namesakes in one team merge. Sums are NULL when all inputs are
+    NULL; bucket counts are 0 when none.
     """
-    counts = []
-    for measure in ("experience", "old_experience"):
-        for label in BUCKET_LABELS:
-            counts.append(F.count_if(F.col(measure) == label_prefix + label).alias(f"{measure}_{label}"))
+    deals = F.col("deals")
+
+    def count(test: Column) -> Column:
+        return F.sum(F.when(test, deals).otherwise(0)).cast("bigint")
+
+    buckets = {f"{measure}_{label}": F.col(measure) == label_prefix + label
+               for measure in ("experience", "old_experience") for label in BUCKET_LABELS}
     return (
-        details.groupBy("city_name", "hsd_name", "msd_name", "rieltor_name")
+        agents.groupBy("city_name", "hsd_name", "msd_name", "rieltor_name")
         .agg(
-            F.sum("experience_ten_days").cast("bigint").alias("experience_ten_days"),
-            F.sum("old_experience_ten_days").cast("bigint").alias("old_experience_ten_days"),
-            F.count("experience").alias("experience"),
-            F.count("old_experience").alias("old_experience"),
-            *counts,
+            *[F.sum(F.col(c) * deals).cast("bigint").alias(c) for c in ("experience_ten_days", "old_experience_ten_days")],
+            *[count(F.col(c).isNotNull()).alias(c) for c in ("experience", "old_experience")],
+            *[count(test).alias(name) for name, test in buckets.items()],
         )
         .select(*TENURE_PIVOT_COLUMNS)
     )

@@ -93,8 +93,17 @@ def tenure_pivot_report(
     as_of: dt.date | None = None,
     policy: str = "strict",
 ) -> DataFrame:
-    """Tenure sums and bucket counts of deal rows per deal city and agent name."""
-    return tenure_pivot(deal_details(employees, deals, interregional, as_of, policy))
+    """Tenure sums and bucket counts of deal rows per deal city and agent name.
+
+    Deals are counted per agent and city before they meet the roster, so an
+    account with very many deals is a few rows in the join.
+    """
+    month = reporting_month_of(as_of)
+    counted = (
+        classified_deals(deals, interregional, month, policy=policy, with_month=True)
+        .groupBy("date_slice", "rieltor_id", "city_name").agg(F.count("*").alias("deals"))
+    )
+    return tenure_pivot(attach_roster(counted, sales_roster(employees, month, bucket_prefix="experience_")))
 
 
 def deal_count(deals: DataFrame, interregional: DataFrame, as_of: dt.date | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salespulse.operators.feeds import classified_deals
 from salespulse.operators.pivots import TENURE_PIVOT_COLUMNS
 from salespulse.operators.roster import sales_roster
-from salespulse.rules import FLAGS, GRACE_DAYS
+from salespulse.rules import BUCKET_LABELS, FLAGS, GRACE_DAYS
 from salespulse.schemas import ACTIVITY_COLUMNS, DEAL_DETAIL_COLUMNS, MART
 
 _TYPES = {f.name: f.dataType.simpleString() for f in MART.fields}
@@ -115,10 +115,11 @@ def register_table_functions(
         """
     )
 
-    counts = ", ".join(
-        f"count_if({m} = 'experience_{label}') AS {m}_{label}"
-        for m in ("experience", "old_experience")
-        for label in ("0_3", "3_6", "6_plus")
+    weighted = ", ".join(
+        [f"CAST(sum({m} * deals) AS BIGINT) AS {m}" for m in ("experience_ten_days", "old_experience_ten_days")]
+        + [f"sum(if({m} IS NULL, 0, deals)) AS {m}" for m in ("experience", "old_experience")]
+        + [f"sum(if({m} = 'experience_{label}', deals, 0)) AS {m}_{label}"
+           for m in ("experience", "old_experience") for label in BUCKET_LABELS]
     )
     pivot_types = {c: "bigint" for c in TENURE_PIVOT_COLUMNS[4:]}
     spark.sql(
@@ -126,13 +127,12 @@ def register_table_functions(
         CREATE OR REPLACE TEMPORARY FUNCTION {names['tenure_pivot_all']}(as_of DATE DEFAULT NULL)
         RETURNS TABLE ({_returns(TENURE_PIVOT_COLUMNS, pivot_types)})
         RETURN
-        SELECT city_name, hsd_name, msd_name, rieltor_name,
-               CAST(sum(experience_ten_days) AS BIGINT) AS experience_ten_days,
-               CAST(sum(old_experience_ten_days) AS BIGINT) AS old_experience_ten_days,
-               count(experience) AS experience, count(old_experience) AS old_experience,
-               {counts}
-        FROM ({detail_body.format(feed=views['feed_all'])})
-        GROUP BY city_name, hsd_name, msd_name, rieltor_name
+        SELECT f.city_name, hsd_name, msd_name, rieltor_name, {weighted}
+        FROM (SELECT rieltor_id, city_name, count(*) AS deals FROM {views['feed_all']}
+              WHERE {_deal_range(month)} GROUP BY rieltor_id, city_name) f
+        JOIN {views['roster_labelled']} r ON f.rieltor_id = r.rieltor_id
+        WHERE r.date_slice = {month}
+        GROUP BY f.city_name, hsd_name, msd_name, rieltor_name
         """
     )
     return names

@@ -5,9 +5,9 @@
 * Deal feeds: rows are appended under their deal month. Each finished load
   notes its newest `loaded_at`; later loads skip rows up to it, and rows that
   an unfinished load had already stored are not added again.
-* Raw deals: merged into a current-state table with one row per deal id,
-  the latest delivery winning. The table is split into deal-id buckets so a
-  merge rewrites only the buckets a delivery touches.
+* Raw deals: a current-state table with one row per deal id, the latest
+  delivery winning. Deliveries are appended and the latest row of each deal is
+  taken on reading, so no stored row is ever rewritten.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from salespulse.functions.periods import month_of
 from salespulse.session import ensure_checkpoint_dir
 from salespulse.sources.conform import CONFORMED_DEAL_COLUMNS, conform_deals
 
-RAW_DEAL_BUCKETS = 64
 LOADED = "loaded_at timestamp_ntz"
 
 
@@ -103,30 +102,25 @@ CONFORMED_DEALS = T.StructType(
         }.get(c, T.StringType()))
         for c in CONFORMED_DEAL_COLUMNS
     ]
-    + [T.StructField("deal_bucket", T.IntegerType())]
 )
 
 
-def upsert_raw_deals(spark: SparkSession, raw_delivery: DataFrame, path: str) -> None:
+def upsert_raw_deals(raw_delivery: DataFrame, path: str) -> None:
     """Merge a raw deal delivery into the current-state table at `path`.
 
-    The delivery is conformed, combined with the stored rows of the buckets
-    it touches, reduced to the latest row per deal id, checkpointed (so the
-    write does not read the files it replaces) and written over those
-    buckets only. Merging is commutative and idempotent: the result does not
-    depend on delivery order or on repeats.
+    The delivery is conformed, reduced to the latest row per deal id and
+    appended. Merging is commutative and idempotent: the result does not
+    depend on delivery order, on repeats or on a merge that stopped half-way
+    and ran again.
     """
-    delivery = conform_deals(raw_delivery).withColumn("deal_bucket", F.pmod(F.col("deal_id"), F.lit(RAW_DEAL_BUCKETS)).cast("int"))
-    stored = _stored(spark, path, CONFORMED_DEALS)
-    combined = delivery
-    if stored is not None:
-        touched = delivery.select("deal_bucket").distinct()
-        combined = stored.join(touched, "deal_bucket", "left_semi").select(*delivery.columns).unionByName(delivery)
-    ensure_checkpoint_dir(spark)
-    merged = latest_per_deal(combined).checkpoint()
-    _dynamic_overwrite(merged, path, "deal_bucket")
+    latest_per_deal(conform_deals(raw_delivery)).write.mode("append").parquet(path)
 
 
 def read_current_deals(spark: SparkSession, path: str) -> DataFrame:
-    """The current-state raw deal table."""
-    return spark.read.schema(CONFORMED_DEALS).parquet(path).select(*CONFORMED_DEAL_COLUMNS)
+    """The current-state raw deal table: the latest delivery of every deal."""
+    return latest_per_deal(spark.read.schema(CONFORMED_DEALS).parquet(path))
+
+
+def compact_raw_deals(spark: SparkSession, path: str, new_path: str) -> None:
+    """Write the current state of the table at `path` as a new table, without superseded rows."""
+    read_current_deals(spark, path).write.parquet(new_path)

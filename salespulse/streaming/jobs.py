@@ -7,8 +7,8 @@ changes nothing a second time:
 
 * deal counts: a streaming aggregation per (month, feed) in complete mode,
   whose whole (calendar-bounded) result replaces the output each batch;
-* agent activity: per (month, agent) class flags, merged into a table by
-  OR (idempotent), partitioned by month; only touched months are rewritten;
+* agent activity: per (month, agent) class flags, appended to a table that is
+  read by OR, so a batch stored twice or half-way and then again counts once;
 * mart upsert: every month a batch touches is recomputed from the landed
   feeds and replaced in the mart.
 
@@ -33,7 +33,6 @@ from salespulse.plans.history import month_calendar
 from salespulse.plans.monthly import agent_activity
 from salespulse.rules import DEAL_SIDES, FLAGS, GROUP0_NO
 from salespulse.schemas import ACTIVITY_COLUMNS, DEALS, INTERREGIONAL
-from salespulse.session import ensure_checkpoint_dir
 from salespulse.sources import mart
 from salespulse.streaming.feeds import read_feed_stream
 
@@ -109,28 +108,20 @@ def _classified_stream(spark: SparkSession, deals_path: str, interregional_path:
 FLAGS_SCHEMA = "rieltor_id bigint, " + ", ".join(f"{f} boolean" for f in FLAGS) + ", date_slice date"
 
 
-def merge_agent_flags(spark: SparkSession, new_flags: DataFrame, flags_path: str) -> None:
-    """OR new (month, agent) flags into the flag table, rewriting touched months only."""
-    touched = [r[0] for r in new_flags.select("date_slice").distinct().collect()]
-    if not touched:
-        return
-    combined = new_flags
+def merge_agent_flags(new_flags: DataFrame, flags_path: str) -> None:
+    """Add (month, agent) flags to the flag table; stored rows are never touched."""
+    new_flags.select("rieltor_id", *FLAGS, "date_slice").write.mode("append").partitionBy("date_slice").parquet(flags_path)
+
+
+def read_agent_flags(spark: SparkSession, flags_path: str) -> DataFrame:
+    """The classes each agent has dealt in per month, over everything merged so far."""
     try:
-        stored = spark.read.schema(FLAGS_SCHEMA).parquet(flags_path).where(F.col("date_slice").isin(*touched))
-        combined = stored.select(*new_flags.columns).unionByName(new_flags)
-    except AnalysisException:
-        pass
-    ensure_checkpoint_dir(spark)
-    merged = (
-        combined.groupBy("date_slice", "rieltor_id").agg(*[F.bool_or(f).alias(f) for f in FLAGS]).checkpoint()
-    )
-    (
-        merged.select("rieltor_id", *FLAGS, "date_slice")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date_slice")
-        .parquet(flags_path)
-    )
+        stored = spark.read.schema(FLAGS_SCHEMA).parquet(flags_path)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = spark.createDataFrame([], FLAGS_SCHEMA)
+    return stored.groupBy("date_slice", "rieltor_id").agg(*[F.bool_or(f).alias(f) for f in FLAGS])
 
 
 def stream_agent_activity(
@@ -145,13 +136,10 @@ def stream_agent_activity(
     classified = _classified_stream(spark, deals_path, interregional_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_agent_flags(spark, agent_flags(batch), flags_path)
+        merge_agent_flags(agent_flags(batch), flags_path)
 
     _run(classified.writeStream.foreachBatch(merge), checkpoint)
-    try:
-        flags = spark.read.schema(FLAGS_SCHEMA).parquet(flags_path)
-    except AnalysisException:
-        flags = spark.createDataFrame([], FLAGS_SCHEMA)
+    flags = read_agent_flags(spark, flags_path).where(F.col("date_slice").between(F.lit(first), F.lit(last)))
     return activity_rows(sales_roster(employees, first, last), flags).select(*ACTIVITY_COLUMNS)
 
 

@@ -52,16 +52,22 @@ def test_raw_deal_merge_is_order_free_and_idempotent(spark, src):
     cutoff = F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")
     early, late = raw.where(F.col("loaded_at") < cutoff), raw.where(F.col("loaded_at") >= cutoff)
     once, split, reverse = (run_dir(spark, "test-upsert") for _ in range(3))
-    loads.upsert_raw_deals(spark, raw, once)
+    loads.upsert_raw_deals(raw, once)
     for delivery in (early, late, early):
-        loads.upsert_raw_deals(spark, delivery, split)
+        loads.upsert_raw_deals(delivery, split)
     for delivery in (late, early):
-        loads.upsert_raw_deals(spark, delivery, reverse)
+        loads.upsert_raw_deals(delivery, reverse)
     expected = bag(loads.read_current_deals(spark, once))
     assert bag(loads.read_current_deals(spark, split)) == expected
     assert bag(loads.read_current_deals(spark, reverse)) == expected
     current = loads.read_current_deals(spark, once)
     assert current.select("deal_id").distinct().count() == current.count() == raw.select("deal_id").distinct().count()
+    stopped = early.where(F.pmod(F.hash("deal_id"), F.lit(2)) == 0)  # what a merge that stopped half-way has stored
+    for delivery in (stopped, early, late):
+        loads.upsert_raw_deals(delivery, f"{split}_stopped")
+    assert bag(loads.read_current_deals(spark, f"{split}_stopped")) == expected
+    loads.compact_raw_deals(spark, split, f"{split}_compacted")
+    assert bag(spark.read.parquet(f"{split}_compacted")) == expected
     newest = conform_deals(raw).groupBy("deal_id").agg(F.max("loaded_at").alias("loaded_at"))
     assert current.join(newest, ["deal_id", "loaded_at"], "left_anti").count() == 0
 

@@ -9,6 +9,7 @@ import uuid
 import pytest
 
 from conftest import data_root
+from salespulse import jobs
 from salespulse.operators.activity import agent_flags
 from salespulse.operators.feeds import classified_deals
 from salespulse.plans.history import agent_activity_history, monthly_deal_counts
@@ -53,13 +54,22 @@ def test_agent_activity_stream_equals_history(spark, folder, src):
     assert streamed == expected and restarted == expected
 
 
-def test_merging_flags_twice_changes_nothing(spark, src):
+def test_flags_merged_twice_or_half_way_count_once(spark, src):
     path = run_dir(spark, "test-flags")
     flags = agent_flags(classified_deals(src.deals, src.interregional, FIRST, LAST, with_month=True))
-    streaming.merge_agent_flags(spark, flags, path)
-    once = bag(spark.read.parquet(path))
-    streaming.merge_agent_flags(spark, flags, path)
-    assert bag(spark.read.parquet(path)) == once
+    for stored in (flags.where("rieltor_id % 2 = 0"), flags, flags):
+        streaming.merge_agent_flags(stored, path)
+        merged = streaming.read_agent_flags(spark, path)
+    assert bag(merged.select(*flags.columns)) == bag(flags)
+
+
+def test_a_stream_job_goes_on_in_its_lasting_folder(spark, folder):
+    spark.conf.set("salespulse.stream_dir", run_dir(spark, "test-stream"))
+    try:
+        first = bag(jobs.streaming_mart_upsert(spark, folder))
+        assert bag(jobs.streaming_mart_upsert(spark, folder)) == first  # nothing arrived, so ids stay too
+    finally:
+        spark.conf.unset("salespulse.stream_dir")
 
 
 def test_mart_upsert_stream_equals_history(spark, folder, src):
