@@ -17,6 +17,10 @@ salespulse.first_row_id    smallest id of a numbered    1000
                            slice
 salespulse.layout          storage layout of the        files
                            tables (files or loaded)
+salespulse.idle_days       days without a deal before   45
+                           an alert
+salespulse.alerts_as_of    date up to which alerts are  2025-12-31
+                           raised
 salespulse.stream_dir      lasting folder of the        a new one
                            streams' progress and output
 =========================  ===========================  ==================
@@ -40,12 +44,13 @@ from pyspark.sql import functions as F
 from salespulse import schemas
 from salespulse.functions.periods import add_months, reporting_month_of
 from salespulse.operators import feeds, roster
-from salespulse.plans import analytics, close, deal_facts, forecasts, history, lookups, monthly, quality, teams
+from salespulse.plans import analytics, careers, close, deal_facts, forecasts, history, lookups, monthly, quality, teams
 from salespulse.plans.sql_functions import register_table_functions
 from salespulse.schemas import ACTIVITY_COLUMNS, MART_COLUMNS
 from salespulse.session import run_dir, shared_dir
 from salespulse.sources import conform, csv_reports, loads, mart
 from salespulse.sources.tables import Sources
+from salespulse.streaming import alerts
 from salespulse.streaming import jobs as streaming
 
 
@@ -57,6 +62,8 @@ class RunParameters:
     watermark: dt.datetime
     top_k: int
     first_row_id: int
+    idle_days: int
+    alerts_as_of: dt.date
 
     @property
     def month(self) -> dt.date:
@@ -71,6 +78,8 @@ DEFAULTS = {
     "salespulse.watermark": "2025-06-01 00:00:00",
     "salespulse.top_k": "10",
     "salespulse.first_row_id": "1000",
+    "salespulse.idle_days": "45",
+    "salespulse.alerts_as_of": "2025-12-31",
 }
 
 
@@ -87,6 +96,8 @@ def parameters(spark: SparkSession) -> RunParameters:
         watermark=dt.datetime.fromisoformat(get("salespulse.watermark")),
         top_k=int(get("salespulse.top_k")),
         first_row_id=int(get("salespulse.first_row_id")),
+        idle_days=int(get("salespulse.idle_days")),
+        alerts_as_of=dt.date.fromisoformat(get("salespulse.alerts_as_of")),
     )
 
 
@@ -565,6 +576,30 @@ def team_tenure_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return teams.team_tenure_mix(s.employees, s.deals, s.interregional, p.first_month, p.last_month)
 
 
+def team_deal_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counted deals per month, credited to the team the agent belonged to at the time."""
+    s, p = _inputs(spark, tables_dir)
+    return teams.team_deal_credit(s.employees, s.deals, s.interregional, p.first_month, p.last_month)
+
+
+def rehired_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Former staff who came back under a new id, found by name, city and dates."""
+    s, _ = _inputs(spark, tables_dir)
+    return careers.rehired_agents(s.employees, s.former_employees)
+
+
+def agent_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per directorate, the share of agents still on the roster after each month of tenure."""
+    s, p = _inputs(spark, tables_dir)
+    return careers.agent_survival(s.employees, p.first_month, p.last_month)
+
+
+def class_adoption_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The orders in which agents take up property classes."""
+    s, p = _inputs(spark, tables_dir)
+    return careers.class_adoption_paths(s.deals, s.interregional, p.first_month, p.last_month)
+
+
 def deal_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every deal once, with its listed city, class and team, as a table partitioned by month."""
     s, _ = _inputs(spark, tables_dir)
@@ -720,3 +755,11 @@ def streaming_mart_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streaming.stream_mart_upsert(
         spark, s.employees, deals_path, interregional_path, f"{folder}/checkpoint", _table_name("mart"), f"{folder}/mart"
     )
+
+
+def idle_agent_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream both feeds and alert for roster agents who have had no deal for a while."""
+    s, p = _inputs(spark, tables_dir)
+    folder = _stream_dir(spark, "stream-idle-agents")
+    return alerts.stream_idle_alerts(
+        spark, s.employees, *_feed_paths(tables_dir), f"{folder}/checkpoint", f"{folder}/deal_days", p.idle_days, p.alerts_as_of)

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salespulse.operators.roster import sales_roster
+from salespulse.plans.deal_facts import latest_deals
 from salespulse.plans.monthly import agent_activity
 from salespulse.schemas import BUCKET_CELLS
 
 ASSIGNMENT = ["city_name", "hrm_id", "hsd_id", "msd_id"]
+TEAM = ASSIGNMENT[1:]
 BUCKETS = [cell.removeprefix("experience_") for cell in BUCKET_CELLS]
 
 
@@ -35,6 +37,42 @@ def agent_assignment_history(employees: DataFrame) -> DataFrame:
     return stretches.drop("stretch").withColumn("is_current", F.col("valid_to") == latest)
 
 
+def team_deal_credit(
+    employees: DataFrame, deals: DataFrame, interregional: DataFrame, first: dt.date, last: dt.date
+) -> DataFrame:
+    """Counted deals per month and team, credited to the team the agent belonged to then.
+
+    A deal closed after its agent left goes to the agent's last team, one
+    before the agent came to the first. Deals are counted per agent and month
+    before they meet the assignments. Deals without any assignment stay under
+    a team of NULLs, so a month adds up to all its deals.
+    """
+    month, began, ended = F.col("month"), F.col("valid_from"), F.col("valid_to")
+    counted = (
+        latest_deals(deals, interregional)
+        .where(F.col("counted") & month.between(F.lit(first), F.lit(last)))
+        .groupBy("month", "rieltor_id").agg(F.count("*").alias("deals"))
+    )
+    # 0: held in the month, 1: ended before it, 2: begins after it; the nearest in time first.
+    kind = F.when(month < began, 2).when(month > ended, 1).otherwise(0)
+    distance = F.greatest(F.datediff(began, month), F.datediff(month, ended), F.lit(0))
+    team = [x for c in TEAM for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    best = F.min(F.when(F.col("employee_id").isNotNull(), F.struct(
+        kind.alias("kind"), distance.alias("distance"), (-F.unix_date(began)).alias("age"), *team)))
+    credited = (
+        counted.join(agent_assignment_history(employees), F.col("rieltor_id") == F.col("employee_id"), "left")
+        .groupBy("month", "rieltor_id", "deals").agg(best.alias("credit"))
+    )
+    part = lambda test: F.sum(F.when(test, F.col("deals")).otherwise(0)).cast("bigint")
+    return credited.groupBy("month", *[F.col(f"credit.{c}").alias(c) for c in TEAM]).agg(
+        F.sum("deals").alias("deals"),
+        part(F.col("credit.kind") == 1).alias("former_deals"),
+        part(F.col("credit.kind") == 2).alias("early_deals"),
+        part(F.col("credit").isNull()).alias("unknown_deals"),
+        F.count("rieltor_id").alias("agents"),
+    )
+
+
 def hire_cohort_retention(
     employees: DataFrame, deals: DataFrame, interregional: DataFrame, first: dt.date, last: dt.date
 ) -> DataFrame:

@@ -112,6 +112,16 @@ CITIES = T.StructType(
     ]
 )
 
+FORMER_EMPLOYEES = T.StructType(
+    [
+        T.StructField("former_id", T.LongType()),
+        T.StructField("employee_name", T.StringType()),
+        T.StructField("city_name", T.StringType()),
+        T.StructField("date_employment", T.DateType()),
+        T.StructField("date_dismissal", T.DateType()),
+    ]
+)
+
 INPUTS = {
     "employees": EMPLOYEES,
     "deals": DEALS,
@@ -119,6 +129,7 @@ INPUTS = {
     "raw_deals": RAW_DEALS,
     "raw_deposits": RAW_DEPOSITS,
     "cities": CITIES,
+    "former_employees": FORMER_EMPLOYEES,
 }
 
 # Partition column of the deal feeds in the loaded layout: the deal month.

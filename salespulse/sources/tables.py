@@ -80,6 +80,10 @@ class Sources:
     def cities(self) -> DataFrame:
         return self.table("cities")
 
+    @property
+    def former_employees(self) -> DataFrame:
+        return self.table("former_employees")
+
 
 def load_delivery(delivery: Sources, target_dir: str) -> Sources:
     """Load a delivery into the `loaded` layout under `target_dir`; returns its sources.
@@ -93,6 +97,6 @@ def load_delivery(delivery: Sources, target_dir: str) -> Sources:
     for name, date_col in FEED_DATES.items():
         rows = delivery.table(name).select(*schemas.INPUTS[name].fieldNames())
         append_deal_feed(spark, rows, table_path(target_dir, name, "loaded"), date_col)
-    for name in ("raw_deals", "raw_deposits", "cities"):
+    for name in ("raw_deals", "raw_deposits", "cities", "former_employees"):
         delivery.table(name).write.mode("overwrite").parquet(table_path(target_dir, name, "loaded"))
     return Sources(spark, target_dir, "loaded")

@@ -3,7 +3,8 @@
 Each `<report>.sql` file states one report over the input tables registered
 as views under their own names. Placeholders in braces take the run
 parameters: {month} (reporting month), {as_of}, {first}, {last},
-{watermark} and {top_k}.
+{watermark} and {top_k}. Any other name in braces stands for that report's
+statement, or for the part `parts/<name>.sql`, as a subquery.
 """
 
 from __future__ import annotations
@@ -31,18 +32,27 @@ def names() -> list[str]:
     return sorted(own + list(ALIASES))
 
 
+class _Values(dict):
+    """Run parameters by name; other names give the statement of that name, in parentheses."""
+
+    def __missing__(self, name: str) -> str:
+        folder = resources.files(__name__)
+        own = folder.joinpath(f"{name}.sql")
+        text = (own if own.is_file() else folder.joinpath("parts", f"{name}.sql")).read_text(encoding="utf-8")
+        return f"(\n{text.format_map(self)})"
+
+
 def statement(name: str, as_of: dt.date, first: dt.date, last: dt.date, watermark: dt.datetime, top_k: int = 10) -> str:
     """The DuckDB statement of one report with its parameters filled in."""
-    source = ALIASES.get(name, name)
-    text = resources.files(__name__).joinpath(f"{source}.sql").read_text(encoding="utf-8")
-    return text.format(
+    text = resources.files(__name__).joinpath(f"{ALIASES.get(name, name)}.sql").read_text(encoding="utf-8")
+    return text.format_map(_Values(
         month=reporting_month_of(as_of).isoformat(),
         as_of=as_of.isoformat(),
         first=first.isoformat(),
         last=last.isoformat(),
         watermark=watermark.isoformat(sep=" "),
         top_k=top_k,
-    )
+    ))
 
 
 def statements(as_of: dt.date = dt.date(2025, 11, 15), first: dt.date = dt.date(2024, 1, 1),

@@ -37,7 +37,8 @@ from salespulse.sources import mart
 from salespulse.streaming.feeds import read_feed_stream
 
 
-def _run(query_writer, checkpoint: str) -> None:
+def run_available(query_writer, checkpoint: str) -> None:
+    """Process everything that has arrived since the checkpoint, then stop."""
     query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -76,7 +77,7 @@ def stream_deal_counts(
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    run_available(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
     try:
         stored = spark.read.schema("month date, local_rows bigint, interregional_rows bigint").parquet(output)
     except AnalysisException:
@@ -93,7 +94,8 @@ def stream_deal_counts(
     )
 
 
-def _classified_stream(spark: SparkSession, deals_path: str, interregional_path: str) -> DataFrame:
+def classified_stream(spark: SparkSession, deals_path: str, interregional_path: str) -> DataFrame:
+    """Classified rows of both feeds as they arrive, with their deal month."""
     local = feed_shape(_local_qualifying(read_feed_stream(spark, deals_path, DEALS)), "date_deal_findep", "false", False)
     remote = feed_shape(
         _interregional_no_group0(read_feed_stream(spark, interregional_path, INTERREGIONAL)), "date_close_month", "false", False
@@ -133,12 +135,12 @@ def stream_agent_activity(
     The returned rows join the flag table with the static roster of each
     month from first to last, exactly as the batch history does.
     """
-    classified = _classified_stream(spark, deals_path, interregional_path)
+    classified = classified_stream(spark, deals_path, interregional_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_agent_flags(agent_flags(batch), flags_path)
 
-    _run(classified.writeStream.foreachBatch(merge), checkpoint)
+    run_available(classified.writeStream.foreachBatch(merge), checkpoint)
     flags = read_agent_flags(spark, flags_path).where(F.col("date_slice").between(F.lit(first), F.lit(last)))
     return activity_rows(sales_roster(employees, first, last), flags).select(*ACTIVITY_COLUMNS)
 
@@ -172,5 +174,5 @@ def stream_mart_upsert(
         staged = mart.stage(spark, fresh.where(F.col("date_slice").isin(*months)).select(*ACTIVITY_COLUMNS))
         mart.overwrite_months(spark, table, months, staged)
 
-    _run(arrivals.writeStream.foreachBatch(upsert), checkpoint)
+    run_available(arrivals.writeStream.foreachBatch(upsert), checkpoint)
     return mart.read_mart(spark, table)
