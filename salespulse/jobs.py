@@ -42,9 +42,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salespulse import schemas
-from salespulse.functions.periods import add_months, reporting_month_of
+from salespulse.functions.periods import add_months, months_between, reporting_month_of
 from salespulse.operators import feeds, roster
-from salespulse.plans import analytics, careers, close, deal_facts, forecasts, history, lookups, monthly, quality, teams
+from salespulse.plans import analytics, careers, cities, close, deal_facts, forecasts, history, lookups, monthly, quality, summaries, teams
 from salespulse.plans.sql_functions import register_table_functions
 from salespulse.schemas import ACTIVITY_COLUMNS, MART_COLUMNS
 from salespulse.session import run_dir, shared_dir
@@ -582,6 +582,30 @@ def team_deal_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return teams.team_deal_credit(s.employees, s.deals, s.interregional, p.first_month, p.last_month)
 
 
+def city_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities ranked by the deals that agents of other cities bring there."""
+    s, p = _inputs(spark, tables_dir)
+    return cities.city_flow_rank(s.employees, s.deals, s.interregional, p.first_month, p.last_month)
+
+
+def city_deal_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which a city's deals are out of line, after a first year of history."""
+    s, p = _inputs(spark, tables_dir)
+    start = add_months(p.first_month, 12)
+    return cities.city_deal_anomalies(s.deals, s.interregional, s.cities, p.first_month, start, p.last_month)
+
+
+def activity_range_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dealing agents and tenure for each year, the last quarter and the whole history, from stored summaries."""
+    s, p = _inputs(spark, tables_dir)
+    path = run_dir(spark, "activity-summaries")
+    activity = monthly.agent_activity(s.employees, s.deals, s.interregional, p.first_month, p.last_month)
+    summaries.store_summaries(summaries.month_summaries(activity), months_between(p.first_month, p.last_month), path)
+    years = [(max(p.first_month, dt.date(y, 1, 1)), min(p.last_month, dt.date(y, 12, 1))) for y in range(p.first_month.year, p.last_month.year + 1)]
+    ranges = dict.fromkeys([*years, (add_months(p.last_month, -2), p.last_month), (p.first_month, p.last_month)])
+    return summaries.activity_range_summary(summaries.read_summaries(spark, path), list(ranges))
+
+
 def rehired_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Former staff who came back under a new id, found by name, city and dates."""
     s, _ = _inputs(spark, tables_dir)

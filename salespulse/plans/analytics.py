@@ -23,31 +23,34 @@ def _norm_city(col: str) -> F.Column:
     return F.lower(F.trim(F.col(col)))
 
 
-def cross_city_deals(employees: DataFrame, deals: DataFrame, interregional: DataFrame, month: dt.date) -> DataFrame:
-    """Agents whose classified deals were made outside their roster city, per city pair.
+def monthly_cross_city_deals(
+    employees: DataFrame, deals: DataFrame, interregional: DataFrame, first: dt.date, last: dt.date | None = None
+) -> DataFrame:
+    """Agents whose classified deals of a month were made outside their roster city, per month and city pair.
 
     Cities compare after trimming and lower-casing. Deals are counted per
-    (agent, deal city) before meeting the roster's (agent, city) pairs.
+    (month, agent, deal city) before meeting the roster's (month, agent, city) rows.
     """
     per_city = (
-        classified_deals(deals, interregional, month, policy="all")
+        classified_deals(deals, interregional, first, last, policy="all", with_month=True)
         .where(F.col("rieltor_id").isNotNull())
-        .select("rieltor_id", _norm_city("city_name").alias("deal_city"))
+        .select("date_slice", "rieltor_id", _norm_city("city_name").alias("deal_city"))
         .where(F.col("deal_city").isNotNull())
-        .groupBy("rieltor_id", "deal_city")
+        .groupBy("date_slice", "rieltor_id", "deal_city")
         .agg(F.count("*").alias("deals"))
     )
     homes = (
-        sales_roster(employees, month)
-        .select("rieltor_id", _norm_city("city_name").alias("agent_city"))
+        sales_roster(employees, first, last)
+        .select("date_slice", "rieltor_id", _norm_city("city_name").alias("agent_city"))
         .where(F.col("agent_city").isNotNull())
         .distinct()
     )
-    return (
-        homes.join(per_city, "rieltor_id", "inner")
-        .where(F.col("agent_city") != F.col("deal_city"))
-        .select("rieltor_id", "agent_city", "deal_city", "deals")
-    )
+    return homes.join(per_city, ["date_slice", "rieltor_id"]).where(F.col("agent_city") != F.col("deal_city"))
+
+
+def cross_city_deals(employees: DataFrame, deals: DataFrame, interregional: DataFrame, month: dt.date) -> DataFrame:
+    """Agents whose classified deals were made outside their roster city, per city pair."""
+    return monthly_cross_city_deals(employees, deals, interregional, month).select("rieltor_id", "agent_city", "deal_city", "deals")
 
 
 def agent_deal_counts(deals: DataFrame, interregional: DataFrame, month: dt.date) -> DataFrame:
