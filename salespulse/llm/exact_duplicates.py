@@ -59,10 +59,9 @@ class DigestIndex:
             "text_digests",
         )
         row = F.struct("doc_id", "row_id")
-        fresh = (
-            digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
-            .join(self.rows().hint("merge"), "digest", "left_anti")
-        )
+        # Stored before the join: the optimiser would otherwise join first, with all rows of a common text in one task.
+        texts = staged(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id")), "new_texts")
+        fresh = texts.join(self.rows().hint("merge"), "digest", "left_anti")
         fresh.select("digest", "keep_id").write.insertInto(self.table)
 
         grouped = with_group_totals(

@@ -1,7 +1,8 @@
 """Packing documents into training sequences with a controlled source mixture.
 
-Every source with many tokens has its own queue and all others share one, in
-which their documents are mixed by a hash.
+Every source with many tokens has its own queue. All others share one, in which
+each source's documents are spaced as evenly as its tokens allow, so that any
+stretch of it holds every source's share within one document.
 In each window a queue is credited with its share of the window's tokens and
 serves as many whole tokens as its credit pays for; the unpaid fraction, its
 deficit, is carried to the next window. After `w` windows a queue has
@@ -122,10 +123,18 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, targets: dict[str,
     queued = with_queue(blocks)
     starts = staged(queued.where(F.col("queue") < shared).withColumn("queue_start", F.coalesce(
         F.sum("block_tokens").over(before("block").partitionBy("queue")), F.lit(0))), "queue_starts")
-    # Small sources are mixed evenly: their documents follow each other in the order of a hash.
-    spot = F.xxhash64("block", "number")
-    mixed = staged(with_queue(tokenized.select("source", "block", "number", "n_tokens")).where(F.col("queue") == shared).select(
-        "block", "number", "n_tokens", spot.alias("spot"), F.pmod(spot, F.lit(SHARED_PARTS)).alias("part")), "shared_queue")
+    # A document's spot is how far its source has come, from a beginning of the source's own on a circle of length 1.
+    of_source = Window.partitionBy("source")
+    sources = queued.where(F.col("queue") == shared).select(
+        F.col("source").alias("of_source"), F.col("block").alias("of_block"), F.sum("block_tokens").over(of_source).alias("source_tokens"),
+        F.coalesce(F.sum("block_tokens").over(before("block").partitionBy("source")), F.lit(0)).alias("source_start"))
+    came = (F.col("source_start") + F.col("block_start")) / F.col("source_tokens")
+    began = F.pmod(F.xxhash64("source"), F.lit(1 << 30)) / (1 << 30)
+    spot = (came + began) % 1
+    mixed = staged(
+        with_queue(tokenized.select("source", "block", "number", "block_start", "n_tokens")).where(F.col("queue") == shared)
+        .join(sources, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("block") == F.col("of_block")))
+        .select("block", "number", "n_tokens", spot.alias("spot"), F.floor(spot * SHARED_PARTS).alias("part")), "shared_queue")
     parts = mixed.groupBy("part").agg(F.sum("n_tokens").alias("part_tokens")).withColumn(
         "part_start", F.coalesce(F.sum("part_tokens").over(before("part")), F.lit(0)))
     places = mixed.withColumn("place", F.coalesce(F.sum("n_tokens").over(before("spot", "block", "number").partitionBy("part")), F.lit(0))).join(

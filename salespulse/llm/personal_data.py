@@ -25,8 +25,11 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DOTTED_NUMBERS = re.compile(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-ACCOUNT_CUES = ("iban", "IBAN", "account no", "Account no", "account number", "Account number", "passport no", "Passport no")
+# In lower case; they count in any case, where a word begins.
+ACCOUNT_CUES = ("iban", "account no", "account number", "passport no", "passport number")
 ACCOUNT = re.compile(r"[.:#\s]{0,4}([A-Z]{0,2}[0-9](?:[ -]?[A-Z0-9]){5,33})\b")
+IBAN = re.compile(r"[.:#\s]{0,4}([A-Za-z]{2}[0-9]{2}(?: ?[A-Za-z0-9]){11,30})")
+UPPER_TO_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 LOGIN = re.compile(r"://[^\s/@:?#]+:[^\s/@?#]+@[A-Za-z0-9.-]+")
 
 
@@ -45,6 +48,16 @@ def passes_luhn(digits: str) -> bool:
     return (sum(values[::2]) + sum(2 * v - 9 * (v > 4) for v in values[1::2])) % 10 == 0
 
 
+def iban_length(text: str) -> int:
+    """Length of the longest account number at the start of `text` that ends with a word and whose check digits are right; else 0."""
+    for end in range(len(text), 14, -1):
+        number = text[:end].replace(" ", "")
+        if (end == len(text) or text[end] == " ") and text[end - 1] != " " and len(number) >= 15:
+            if int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1:
+                return end
+    return 0
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -69,7 +82,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
         if valid:
             spans.append((kind, start, end))
 
-    for last, anchor in _anchors().iter(text):
+    for last, anchor in _anchors().iter(text.lower() if text.isascii() else text.translate(UPPER_TO_LOWER)):
         if anchor == "@":
             if last >= after["email"] and (domain := DOMAIN.match(text, last + 1)):
                 start = last
@@ -84,7 +97,14 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
             if last >= after["login"] and (m := LOGIN.match(text, last - 2)):
                 take("login", last + 1, m.end(), True)
         elif len(anchor) > 1:
-            if last >= after["account"] and (m := ACCOUNT.match(text, last + 1)):
+            before = last - len(anchor)
+            if last < after["account"] or before >= 0 and text[before].isalnum():
+                continue
+            if anchor == "iban":
+                m = IBAN.match(text, last + 1)
+                if m and not text[m.end():m.end() + 1].isalnum() and (length := iban_length(m[1])):
+                    take("account", m.start(1), m.start(1) + length, True)
+            elif m := ACCOUNT.match(text, last + 1):
                 take("account", m.start(1), m.end(1), len(_digits(m[1])) >= 6)
         else:
             if last >= after["card"]:

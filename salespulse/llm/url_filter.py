@@ -1,14 +1,15 @@
 """Judging page addresses: host rules first, then a weighted vocabulary.
 
 One automaton finds every term of the vocabulary in one pass over an address.
-A hit counts only between boundaries, so `bet` is not found in `alphabet`. One
-strict term, or several different soft terms, block the page.
+A hit counts only between boundaries, so `bet` is not found in `alphabet`. A
+strict term weighs as much as several different soft terms, and either blocks the page.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import lru_cache
+from urllib.parse import unquote
 
 import ahocorasick
 import pandas as pd
@@ -25,11 +26,27 @@ class Vocabulary:
     soft_limit: int = 2
 
 
-VOCABULARY = Vocabulary(
-    strict=("adult-x", "casino", "escorts", "hentai", "porn", "porno", "sexcam", "viagra", "warez", "xxx"),
-    soft=("ads", "adult", "bet", "bets", "bonus", "cheap", "clicks", "crack", "dating", "farm", "free", "jackpot", "loan",
-          "loans", "nude", "pills", "poker", "replica", "sex", "slots", "spam", "torrent", "track", "win"),
-)
+# Words of addresses that pages of no use for training are found under, by subject.
+STRICT_TERMS = {
+    "pornography": "bdsm blowjob camgirl camgirls creampie cumshot deepthroat gangbang hardcore-sex hentai milf milfs porn porno "
+                   "pornhub pornstar pornstars sexcam sexcams sexchat threesome upskirt xvideos xxx",
+    "paid sex": "callgirl callgirls escort-service escorts sugarbabies sugardaddy",
+    "gambling": "casino casinos blackjack baccarat roulette sportsbook bookmaker bookmakers slotmachine slotmachines",
+    "drugs without prescription": "cialis kamagra levitra phentermine tramadol viagra xanax",
+    "stolen software": "cracked-software keygen keygens warez",
+}
+SOFT_TERMS = {
+    "sex": "adult adults amateur babes bikini dating erotic escort fetish flirt hookup lingerie naked nude nudes sex sexy "
+           "singles teens webcam",
+    "gambling": "bet bets betting bingo bonus freespins jackpot lottery lotto odds poker slot slots wager win winner",
+    "money": "binary-options cash debt earn forex loan loans millionaire payday profit profits refinance",
+    "health offers": "detox diet enlargement pharmacy pill pills prescription steroids supplement supplements weightloss",
+    "cheap goods": "bargain cheap cheapest clearance coupon coupons discount discounts free giveaway outlet replica replicas wholesale",
+    "stolen goods": "crack cracked hack hacks mod-apk nulled serial torrent torrents unlocked",
+    "advertising": "ad ads advert adserver affiliate affiliates banner banners click clicks clickbait doorway farm linkfarm popunder popup "
+                   "promo referral spam sponsored seo tracker tracking track traffic",
+}
+VOCABULARY = Vocabulary(*(tuple(t for terms in by_subject.values() for t in terms.split()) for by_subject in (STRICT_TERMS, SOFT_TERMS)))
 
 # (verdict, host and path): the longest rule that fits decides.
 RULES = (
@@ -52,8 +69,8 @@ def _automaton(vocabulary: Vocabulary) -> ahocorasick.Automaton:
 
 
 def term_hits(url: str | None, vocabulary: Vocabulary) -> tuple[int, int]:
-    """How many different strict and soft terms stand between boundaries in `url`."""
-    text = (url or "").lower()
+    """How many different strict and soft terms stand between boundaries in `url`, its percent signs decoded."""
+    text = unquote(url or "").lower()
     inside = lambda i: 0 <= i < len(text) and text[i].isalnum()
     hits = {
         (term, strict) for end, (term, strict) in (_automaton(vocabulary).iter(text) if text else ())

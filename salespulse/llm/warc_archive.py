@@ -9,6 +9,7 @@ one with the content.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import struct
 import uuid
@@ -34,20 +35,25 @@ LEAST_SHARED_BYTES = 100
 LEVEL = 3
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One WARC/1.1 record; a revisit has its page's digest and length but no payload."""
-    block = b"" if refers_to is not None else payload
-    target = "".join(c for c in url or "" if c > " ")
+def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+    """One WARC/1.1 record of the HTTP response with this payload; a revisit has its page's digest and length only.
+
+    A page without an address is its own target.
+    """
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    block = http if refers_to is not None else http + payload
+    target = "".join(c for c in url or "" if c > " ") or f"urn:page:{page_id}"
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
         f"WARC-Record-ID: <urn:page:{page_id}>",
-        *([f"WARC-Target-URI: {target}"] if target else []),
+        f"WARC-Date: {date}",
+        f"WARC-Target-URI: {target}",
         f"WARC-Payload-Digest: sha256:{digest}",
         f"Payload-Length: {len(payload)}",
         *([f"WARC-Refers-To: <urn:page:{refers_to}>",
            "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"] if refers_to is not None else []),
-        "Content-Type: text/html; charset=utf-8",
+        "Content-Type: application/http; msgtype=response",
         f"Content-Length: {len(block)}",
     ]
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
@@ -60,6 +66,11 @@ def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
     return fields, rest[:int(fields["Content-Length"])]
 
 
+def http_body(block: bytes) -> bytes:
+    """What follows the HTTP header of a response."""
+    return block.partition(b"\r\n\r\n")[2]
+
+
 def build_dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict:
     """A dictionary from the records; too few to train on serve as raw content themselves."""
     samples = [r[:DICTIONARY_BYTES] for r in records]
@@ -141,8 +152,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     Payloads are the html in UTF-8, empty for null. Of equal payloads of at
     least 100 bytes the page with the smallest id holds the content. Attempts
     of a task write files of their own, and only finished ones are returned;
-    an empty table gives none.
+    an empty table gives none. All records carry the time of this call.
     """
+    date = f"{dt.datetime.now(dt.UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, place = fs.FileSystem.from_uri(folder)
@@ -152,7 +164,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             for batch in batches:
                 for page_id, url, html, refers_to in zip(*batch.columns, strict=True):
                     payload = (html.as_py() or "").encode()
-                    yield record(page_id.as_py(), url.as_py(), payload, hashlib.sha256(payload).hexdigest(), refers_to.as_py())
+                    yield record(page_id.as_py(), url.as_py(), payload, hashlib.sha256(payload).hexdigest(), refers_to.as_py(), date)
 
         left, names = records(), []
         while (first := next(left, None)) is not None:
@@ -188,11 +200,11 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
                 rows = []
                 with store.open_input_stream(f"{place}/{file}") as source:
                     for fields, block in read_archive(source):
-                        revisit = fields["WARC-Type"] == "revisit"
+                        revisit, payload = fields["WARC-Type"] == "revisit", http_body(block)
                         rows.append((
                             number(fields["WARC-Record-ID"]),
-                            int(fields["Payload-Length"]) if revisit else len(block),
-                            fields["WARC-Payload-Digest"].partition(":")[2] if revisit else hashlib.sha256(block).hexdigest(),
+                            int(fields["Payload-Length"]) if revisit else len(payload),
+                            fields["WARC-Payload-Digest"].partition(":")[2] if revisit else hashlib.sha256(payload).hexdigest(),
                             fields["WARC-Type"],
                             number(fields["WARC-Refers-To"]) if revisit else None,
                         ))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from salespulse.llm.exact_duplicates import drop_exact_duplicates, new_index
@@ -106,6 +108,39 @@ def test_one_very_long_vector_does_not_hide_the_others(spark, factor):
     assert hits >= 0.9 * 500
 
 
+def records_of(archive: bytes) -> dict[str, tuple[str, str]]:
+    """Type and content by record, read by the rules of the formats alone: a dictionary frame, then a WARC record per frame."""
+    assert archive[:4] == b"\x5d\x2a\x4d\x18"
+    size = int.from_bytes(archive[4:8], "little")
+    known = archive[8:8 + size]
+    kind = zstandard.DICT_TYPE_FULLDICT if known[:4] == b"\x37\xa4\x30\xec" else zstandard.DICT_TYPE_RAWCONTENT
+    reader, left, found = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(known, kind)), archive[8 + size:], {}
+    while left:
+        frame = reader.decompressobj()
+        head, block = frame.decompress(left).split(b"\r\n\r\n", 1)
+        left = frame.unused_data
+        version, *lines = head.decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        assert version == "WARC/1.1" and len(block) == int(fields["Content-Length"]) + 4 and block.endswith(b"\r\n\r\n")
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "WARC-Target-URI", "Content-Type"} <= fields.keys()
+        dt.datetime.strptime(fields["WARC-Date"], "%Y-%m-%dT%H:%M:%SZ")
+        status, http = block[:-4].split(b"\r\n", 1)
+        assert status == b"HTTP/1.1 200 OK"
+        found[fields["WARC-Record-ID"]] = fields["WARC-Type"], http.split(b"\r\n\r\n", 1)[1].decode()
+    return found
+
+
+def test_archive_files_hold_valid_records(spark):
+    rows = [(1, "http://a.example/", "<p>made up</p>" * 20), (2, None, "<p>made up</p>" * 20), (3, "http://b.example/", None)]
+    folder = run_dir(spark, "test-archives")
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), folder)
+    found = {}
+    for file in spark.read.format("binaryFile").load(f"{folder}/*.warc.zst").collect():
+        found |= records_of(bytes(file.content))
+    html = rows[0][2]
+    assert found == {"<urn:page:1>": ("response", html), "<urn:page:2>": ("revisit", ""), "<urn:page:3>": ("response", "")}
+
+
 def test_archives_give_every_page_back(spark):
     shared = "<p>shared</p>" * 20
     rows = [(1, "http://a/", shared), (2, None, shared), (3, "http://b/\r\nX: 1", "é" * 60), (4, "u", None), (5, "u", ""), (6, "u", "short"), (7, "u", "short"),

@@ -32,6 +32,27 @@ def test_longest_rule_decides_then_the_vocabulary(spark):
     assert term_hits("http://free.free.org", VOCABULARY) == (0, 1)
 
 
+def test_vocabulary_reads_encoded_addresses_and_whole_words():
+    # Made-up addresses.
+    hits = {
+        "http://p%6Frn.example/": (1, 0), "http://a.example/free%20bets": (0, 2), "http://a.example/Online-Poker_Bonus": (0, 2),
+        "http://essex.example/sexton/alphabets": (0, 0), "http://a.example/%E0%A4%A": (0, 0), "http://payday-loans.example": (0, 2), None: (0, 0),
+    }
+    assert {url: term_hits(url, VOCABULARY) for url in hits} == hits
+
+
+def test_accounts_need_a_cue_of_their_own_and_valid_digits():
+    # Made-up accounts; the first two are the usual sample numbers.
+    texts = {
+        "IBAN: DE89 3704 0044 0532 0130 00 NOW": "<account>", "iban gb82west12345698765432.": "<account>", "Iban DE88370400440532013000": None,
+        "The Taliban 2001-2021 war": None, "ACCOUNT NUMBER 12345678": "<account>", "Account No. 12-34-56": "<account>", "discount no 12345678": None,
+        "é account no: 123456": "<account>", "İ passport number AB123456": "<account>",
+    }
+    for text, mask in texts.items():
+        assert (mask in mask_text(text)) if mask else mask_text(text) == text, text
+    assert mask_text("IBAN: DE89 3704 0044 0532 0130 00 NOW") == "IBAN: <account> NOW"
+
+
 def test_anchored_search_equals_whole_text_patterns():
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",

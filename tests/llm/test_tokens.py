@@ -57,6 +57,22 @@ def test_windows_keep_the_mixture_of_long_and_of_small_sources(spark):
         assert abs(shares - pieces[part]["length"].sum() / whole).max() < 0.15
 
 
+def test_a_thousand_small_sources_keep_their_shares_everywhere(spark):
+    # Made-up texts: sources of 1 to 20 documents of 10 to 100 words, in the order of their sources.
+    pick = random.Random(9)
+    sizes = {s: [pick.randrange(10, 100) for _ in range(pick.randrange(1, 21))] for s in range(1000)}
+    rows = [(s * 100 + i, f"source{s:04}", "word " * n) for s, documents in sizes.items() for i, n in enumerate(documents)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").repartitionByRange(5, "doc_id")
+    pieces = pack_documents(docs, default_tokenizer_file(), sequence_tokens=64, window_sequences=256).toPandas()
+    pieces["source"], pieces["window"] = pieces["doc_id"] // 100, pieces["sequence_id"] // 256
+    whole = pieces["length"].sum()
+    served = pieces.pivot_table(index="window", columns="source", values="length", aggfunc="sum", fill_value=0)
+    longest = pieces.groupby("source")["doc_tokens"].max()
+    fair = pieces.groupby("source")["length"].sum() * 256 * 64 / whole
+    # A window may begin and end inside a document, so it can hold up to one more or less than its share.
+    assert len(served) > 20 and (abs(served.iloc[:-1] - fair) <= longest + 1 + 0.02 * fair).to_numpy().all()
+
+
 def test_files_alone_give_every_documents_tokens(spark, docs):
     folder = run_dir(spark, "test-token-files")
     listing = write_token_files(docs, default_tokenizer_file(), folder)
