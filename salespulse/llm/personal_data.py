@@ -82,7 +82,10 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
         if valid:
             spans.append((kind, start, end))
 
-    for last, anchor in _anchors().iter(text.lower() if text.isascii() else text.translate(UPPER_TO_LOWER)):
+    lowered = text.lower()
+    if len(lowered) != len(text):  # some capitals become two characters
+        lowered = text.translate(UPPER_TO_LOWER)
+    for last, anchor in _anchors().iter(lowered):
         if anchor == "@":
             if last >= after["email"] and (domain := DOMAIN.match(text, last + 1)):
                 start = last

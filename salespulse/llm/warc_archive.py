@@ -169,7 +169,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         left, names = records(), []
         while (first := next(left, None)) is not None:
             names.append(f"pages-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.warc.zst")
-            with store.open_output_stream(f"{place}/{names[-1]}") as out:
+            with store.open_output_stream(f"{place}/{names[-1]}", compression=None) as out:
                 write_archive(_chained(first, left), out)
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.string())], names=["file"])
 
@@ -198,7 +198,7 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for file in batch["file"]:
                 rows = []
-                with store.open_input_stream(f"{place}/{file}") as source:
+                with store.open_input_stream(f"{place}/{file}", compression=None) as source:
                     for fields, block in read_archive(source):
                         revisit, payload = fields["WARC-Type"] == "revisit", http_body(block)
                         rows.append((
