@@ -39,18 +39,20 @@ LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e",
 }
-SEPARATORS = frozenset(" .-_*~")
+SEPARATORS = frozenset(" .-_*~/\\")
 SWAP, SKIP_SEPARATOR, SKIP_OTHER, REPEAT, BORDER = -1.0, -0.5, -12.0, -4.0, -2.0  # log costs of the channel
 ALPHABET = "_abcdefghijklmnopqrstuvwxyz"  # first: a word's edge, or any other character
 
 # Which texts hold disguised words at all, for one fast pass over a batch.
 SUSPICIOUS = (
-    r"(^|\s)[\pL0-9@$!|+€]([ .\-_*~]{1,3}[\pL0-9@$!|+€]){3,}(\PL|$)|\pL[.\-_*~]*[0-9@$!|+€]|[0-9@$!|+€][.\-_*~]*\pL|\pL[.\-_*~]+\pL|"
-    + "|".join(f"(?i:{c}{{3}})" for c in ALPHABET[1:])
+    r"(^|\s)[\pL0-9@$!|+€]([ .\-_*~/\\]{1,3}[\pL0-9@$!|+€]){2,}(\PL|$)|\pL[.\-_*~/\\]*[0-9@$!|+€]|[0-9@$!|+€][.\-_*~/\\]*\pL|\pL[.\-_*~/\\]+\pL|"
+    + "|".join(rf"(?i:{c}{{3}}|(^|\s){c}{{2}})" for c in ALPHABET[1:])
 )
-LETTERS_APART = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+€])(?:[ .\-_*~]{1,3}(?:[^\W_]|[@$!|+€])){3,}(?!\w)")
+LETTERS_APART = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+€])(?:[ .\-_*~/\\]{1,3}(?:[^\W_]|[@$!|+€])){2,}(?!\w)")
+# A letter beside a sign or digit, letters apart, three equal letters, or two at the beginning.
 DISGUISED = re.compile(
-    r"[^\W\d_][.\-_*~]*[0-9@$!|+€]|[0-9@$!|+€][.\-_*~]*[^\W\d_]|[^\W\d_][.\-_*~]+[^\W\d_]|([^\W\d_])\1\1")
+    r"[^\W\d_][.\-_*~/\\]*[0-9@$!|+€]|[0-9@$!|+€][.\-_*~/\\]*[^\W\d_]|[^\W\d_][.\-_*~/\\]+[^\W\d_]|([^\W\d_])\1\1|^([^\W\d_])\2", re.IGNORECASE)
+REMEMBERED_LENGTH = 64
 # Of long words and runs, the spelling is settled up to so many letters before the search's place.
 LETTERS_OPEN = 64
 
@@ -84,11 +86,15 @@ class Restorer:
 
     def __init__(self, model: np.ndarray):
         self.model = model.tolist()
-        self.word = lru_cache(maxsize=200_000)(self._word)
+        self._remembered = lru_cache(maxsize=200_000)(self._word)
 
     def __reduce__(self):
         return Restorer, (np.array(self.model),)
 
+    def word(self, word: str) -> str:
+        """The plain spelling of one word; only short ones are remembered, which bounds the memory."""
+        return self._remembered(word) if len(word) <= REMEMBERED_LENGTH else self._word(word)
+
     def _word(self, word: str) -> str:
         return self.decoded(word) if DISGUISED.search(word) else word
 
@@ -126,11 +132,15 @@ class Restorer:
         return " ".join(map(self.word, together.split()))
 
     def texts(self, texts: pa.StringArray) -> pa.StringArray:
-        """Restored texts in lower case, reduced to words."""
+        """Restored texts in lower case, reduced to words.
+
+        A restored text is followed by the original one, as the search also
+        changes harmless spellings such as `mp3`.
+        """
         suspicious = pc.match_substring_regex(texts, SUSPICIOUS)
         if pc.any(suspicious).as_py():
             restored = pa.array([self.text(t.as_py()) for t in texts.filter(suspicious)], pa.string())
-            texts = pc.replace_with_mask(texts, suspicious, restored)
+            texts = pc.replace_with_mask(texts, suspicious, pc.binary_join_element_wise(restored, texts.filter(suspicious), " "))
         return pc.utf8_trim(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN]+", " "), " ")
 
 

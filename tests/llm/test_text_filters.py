@@ -108,11 +108,12 @@ def test_borders_digits_and_long_runs_are_restored(spark):
     # Made-up sentences and disguises.
     texts = ["you are a idiot and it was a nice day", "what a day you had", "they are a nice idiot to me"] * 20
     restorer = Restorer(character_model(spark.createDataFrame([(t,) for t in texts], "text string")))
-    for text in ("1 d 1 0 t", "i d 1 o t", "idio7", "id107", "i  d  i  o  t", "1.d.1.0.7"):
+    for text in ("1 d 1 0 t", "i d 1 o t", "idio7", "id107", "i  d  i  o  t", "1.d.1.0.7", "i/d/i/o/t", "iidiot"):
         assert restorer.text(text) == "idiot", text
     assert restorer.text("you are a i d i o t") == "you are a idiot"
     assert restorer.text("nice! day 4 2 1 0") == "nice day 4 2 1 0"
     assert "idiot" in restorer.text(" ".join("youareaniceidiot" * 8)).split()
+    assert restorer.text("a d a y") == "a day" and "mp3" in restorer.texts(pa.array(["v2.0 of mp3"]))[0].as_py().split()
     assert restorer.text("nice-day-" * 20 + "1d10t").split()[-1] == "idiot"
 
 
