@@ -32,7 +32,7 @@ THRESHOLD = 0.3
 TRAINING_DOCUMENTS = 20_000
 LEAST_TOXIC_DOCUMENTS = 2
 BEGINNING_BYTES = 5
-SCORED_AT_ONCE = 500
+SCORED_AT_ONCE = 250
 
 # The letters that a character may stand for in disguised spelling.
 LOOKALIKES = {
@@ -86,17 +86,16 @@ class Restorer:
 
     def __init__(self, model: np.ndarray):
         self.model = model.tolist()
-        self._remembered = lru_cache(maxsize=200_000)(self._word)
+        self._remembered = lru_cache(maxsize=50_000)(self.decoded)
 
     def __reduce__(self):
         return Restorer, (np.array(self.model),)
 
     def word(self, word: str) -> str:
-        """The plain spelling of one word; only short ones are remembered, which bounds the memory."""
-        return self._remembered(word) if len(word) <= REMEMBERED_LENGTH else self._word(word)
-
-    def _word(self, word: str) -> str:
-        return self.decoded(word) if DISGUISED.search(word) else word
+        """The plain spelling of one word; only short disguised ones are remembered, which bounds the memory."""
+        if not DISGUISED.search(word):
+            return word
+        return self._remembered(word) if len(word) <= REMEMBERED_LENGTH else self.decoded(word)
 
     def decoded(self, word: str) -> str:
         """Viterbi search; a state is the last two letters, with the best score and text that lead there."""
