@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
@@ -46,10 +46,15 @@ class ByteTokenizer:
         byte_of = _byte_of_letter()
         special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         ranks = {bytes(byte_of[c] for c in token): i for token, i in parsed["model"]["vocab"].items() if token not in special}
-        self._slow = Tokenizer.from_file(path)
+        self._path = path
         self._special = set(special)
         self._fast = tiktoken.Encoding("byte_level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
+    @cached_property
+    def _slow(self) -> Tokenizer:
+        """The library's own tokenizer; few texts need it, so it takes memory only then."""
+        return Tokenizer.from_file(self._path)
+
     def encode(self, text: str | None, special: bool = True) -> np.ndarray:
         """Ids as unsigned 32-bit integers; a null text has none.
 

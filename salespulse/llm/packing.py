@@ -71,6 +71,7 @@ def _tokenized(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, block, done, number = byte_tokenizer(tokenizer_file), TaskContext.get().partitionId(), {}, 0
         end = np.array([SEPARATOR], np.uint32)
+        pa.default_memory_pool().release_unused()  # what earlier stages left in this worker process
         for batch in batches:
             rows, held = [], 0
             for i, (doc_id, source, text) in enumerate(zip(*batch.columns, strict=True), 1):

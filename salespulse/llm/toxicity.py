@@ -262,7 +262,9 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(held.value.scores(pa.array(texts, pa.string())))
+        parts = [held.value.scores(pa.array(texts.iloc[i:i + SCORED_AT_ONCE], pa.string())) for i in range(0, len(texts), SCORED_AT_ONCE)]
+        pa.default_memory_pool().release_unused()  # the worker process goes on with other stages
+        return pd.Series(np.concatenate([np.zeros(0), *parts]))
 
     return score(F.coalesce(text, F.lit("")))
 
