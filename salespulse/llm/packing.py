@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salespulse.llm.byte_tokens import byte_tokenizer, default_tokenizer_file
-from salespulse.llm.staging import staged
+from salespulse.llm.staging import in_small_batches, staged
 
 SEPARATOR = 0
 SEQUENCE_TOKENS = 1024
@@ -106,6 +106,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, targets: dict[str,
     little-endian unsigned 32-bit integers. An empty table gives no rows.
     """
     spark = documents.sparkSession
+    in_small_batches(spark)
     tokenized = staged(_tokenized(documents, tokenizer_file), "tokenized")
     blocks = staged(tokenized.groupBy("source", "block").agg(F.sum("n_tokens").alias("block_tokens")), "block_tokens")
     if targets is None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salespulse.session import run_dir
@@ -25,6 +25,13 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_small_batches(spark: SparkSession) -> None:
+    """Send Python workers at most 1000 rows at once from now on; documents are long, and every task holds a batch twice."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= 1000:
+        spark.conf.set(setting, "1000")
+
+
 def with_group_totals(rows: DataFrame, keys: list[str], partial: dict[str, Column],
                       total: dict[str, Column],
                       extend: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
