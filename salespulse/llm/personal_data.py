@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salespulse.llm.staging import in_small_batches
+
 # In the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone", "account", "login")
 PATTERN_KINDS = KINDS[:4]
@@ -156,6 +158,7 @@ def without_personal_data(text: Column) -> Column:
 
 def mask_documents(documents: DataFrame) -> DataFrame:
     """The same rows and columns with personal data masked in `text`; null and clean texts stay as they are."""
+    in_small_batches(documents.sparkSession)
     return documents.withColumn("text", without_personal_data(F.col("text"))).select(*documents.columns)
 
 

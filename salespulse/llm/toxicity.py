@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salespulse.llm.staging import staged
+from salespulse.llm.staging import in_small_batches, staged
 from salespulse.llm.word_hashes import word_hashes
 
 THRESHOLD = 0.3
@@ -208,6 +208,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     Without labelled texts of both kinds nothing is known to be toxic, and all scores are near 0.
     """
+    in_small_batches(documents.sparkSession)
     restorer = Restorer(character_model(documents))
     sample = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(TRAINING_DOCUMENTS)
 
