@@ -17,6 +17,7 @@ salespulse.first_row_id    smallest id of a numbered    1000
                            slice
 salespulse.layout          storage layout of the        files
                            tables (files or loaded)
+salespulse.mart            table of the lasting mart    salespulse_activity
 salespulse.idle_days       days without a deal before   45
                            an alert
 salespulse.alerts_as_of    date up to which alerts are  2025-12-31
@@ -25,7 +26,8 @@ salespulse.stream_dir      lasting folder of the        a new one
                            streams' progress and output
 =========================  ===========================  ==================
 
-`as_of` may be set to `today`. The reporting month is resolved from it once
+`as_of` may be set to `today`, which the jobs that keep the lasting mart take
+when it is not set. The reporting month is resolved from it once
 per job. Jobs that write (marts, quarantines, published reports, loads,
 streams) write under a fresh folder in the shared folder named by
 `spark.checkpoint.dir` (or the warehouse) and return what they wrote, read
@@ -379,28 +381,71 @@ def mart_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mart.read_mart(spark, table)
 
 
-def mart_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the current month into the lasting mart, refresh its stale months, and return its rows.
+def _lasting_mart(spark: SparkSession) -> tuple[str, str, dt.date | None]:
+    """Table, folder and run date (None: today) of the mart that `salespulse.mart` names.
 
-    The mart is the table named by `salespulse.mart`, kept in the shared
-    folder. The run date is `salespulse.as_of`; unlike the reports, this job
-    takes today when it is not set.
+    The mart is kept in the shared folder. A catalog that does not know it yet
+    finds it there again, or gets an empty one.
     """
-    s, _ = _inputs(spark, tables_dir)
     table = spark.conf.get("salespulse.mart", "salespulse_activity")
+    location = f"{shared_dir(spark)}/salespulse/marts/{table}"
+    if not mart.mart_exists(spark, table, location):
+        mart.register_mart(spark, table, location)
     as_of = spark.conf.get("salespulse.as_of", "today")
-    close.keep_mart(spark, s.employees, s.deals, s.interregional, table, f"{shared_dir(spark)}/salespulse/marts/{table}",
-                    None if as_of == "today" else dt.date.fromisoformat(as_of))
+    return table, location, None if as_of == "today" else dt.date.fromisoformat(as_of)
+
+
+def mart_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the current month into the lasting mart, refresh its stale months, and return its rows."""
+    s, _ = _inputs(spark, tables_dir)
+    table, location, as_of = _lasting_mart(spark)
+    close.keep_mart(spark, s.employees, s.deals, s.interregional, table, location, as_of)
+    return mart.read_mart(spark, table)
+
+
+def mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the reporting month in the lasting mart, whatever it held, and return the mart's rows."""
+    s, _ = _inputs(spark, tables_dir)
+    table, _, as_of = _lasting_mart(spark)
+    close.refresh_mart(spark, s.employees, s.deals, s.interregional, table, as_of)
+    return mart.read_mart(spark, table)
+
+
+def mart_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the reporting month's rows to the lasting mart, beside any it has, and return the mart's rows."""
+    s, _ = _inputs(spark, tables_dir)
+    table, _, as_of = _lasting_mart(spark)
+    mart.append_slice(spark, table, monthly.agent_month_activity(s.employees, s.deals, s.interregional, as_of))
+    return mart.read_mart(spark, table)
+
+
+def mart_delete_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete the reporting month of `salespulse.as_of`, which must be set, from the lasting mart; returns what is left."""
+    if spark.conf.get("salespulse.as_of", None) is None:
+        raise ValueError("Set salespulse.as_of to a date whose reporting month is to be deleted.")
+    table, _, as_of = _lasting_mart(spark)
+    mart.delete_slice(spark, table, reporting_month_of(as_of))
     return mart.read_mart(spark, table)
 
 
+def mart_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month ever loaded into the lasting mart against a fresh computation; a deleted month's rows count as missing."""
+    s, _ = _inputs(spark, tables_dir)
+    table, location, _ = _lasting_mart(spark)
+    stored, months = mart.read_mart(spark, table), mart.known_months(spark, location)
+    if not months:
+        return mart.audit_mart(stored, stored)
+    fresh = history.agent_activity_history(s.employees, s.deals, s.interregional, months[0], months[-1])
+    return mart.audit_mart(stored, fresh.where(F.col("date_slice").isin(*months)))
+
+
 def monthly_close_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the monthly close into a new mart and report folder; returns the month's mart rows."""
-    s, p = _inputs(spark, tables_dir)
-    folder = run_dir(spark, "monthly-close")
+    """Close the reporting month in the lasting mart, publish its reports in a new folder, and return its mart rows."""
+    s, _ = _inputs(spark, tables_dir)
+    table, location, as_of = _lasting_mart(spark)
     return close.monthly_close(
         spark, s.employees, s.deals, s.interregional, s.raw_deposits,
-        _table_name("mart"), f"{folder}/mart", f"{folder}/reports", p.as_of,
+        table, location, run_dir(spark, "city-reports"), as_of,
     )
 
 

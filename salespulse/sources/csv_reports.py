@@ -36,8 +36,8 @@ CSV_OPTIONS = {
 def write_city_report(report: DataFrame, path: str) -> None:
     """Write a city pivot as one sorted CSV file in the folder `path`."""
     (
-        report.orderBy(F.col("city_name").asc_nulls_last())
-        .coalesce(1)
+        report.repartition(1)
+        .sortWithinPartitions(F.col("city_name").asc_nulls_last())
         .write.mode("overwrite")
         .options(**CSV_OPTIONS)
         .csv(path)

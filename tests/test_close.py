@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
+from salespulse import jobs
 from salespulse.plans import close
 from salespulse.plans.close import keep_mart, monthly_close
 from salespulse.plans.monthly import agent_activity, agent_month_activity
@@ -93,3 +94,33 @@ def test_upkeep_refreshes_only_months_with_late_rows_and_completes_a_stopped_run
     assert len(ids) == len(set(ids))
     assert run(dt.date(2025, 11, 15)) == months[2:]
     assert stored() == expected(dt.date(2025, 11, 15), months[2])
+
+
+def test_mart_jobs_keep_one_lasting_mart(spark):
+    tables = os.path.join(data_root(), "odd")
+    src = Sources(spark, tables)
+    bag = lambda df: Counter(tuple(r) for r in df.select(*ACTIVITY_COLUMNS).collect())
+    month = {day: bag(agent_month_activity(src.employees, src.deals, src.interregional, day)) for day in (dt.date(2025, 10, 15), AS_OF)}
+    october, november = month.values()
+    assert october and november
+    table = f"test_mart_{uuid.uuid4().hex[:10]}"
+    spark.conf.set("salespulse.mart", table)
+    try:
+        assert jobs.mart_audit(spark, tables).count() == 0
+        with pytest.raises(ValueError):
+            jobs.mart_delete_slice(spark, tables)
+        spark.conf.set("salespulse.as_of", "2025-10-15")
+        assert bag(jobs.mart_refresh(spark, tables)) == october
+        spark.conf.set("salespulse.as_of", AS_OF.isoformat())
+        assert bag(jobs.monthly_close_run(spark, tables)) == november
+        assert bag(jobs.mart_append(spark, tables)) == october + november + november
+        audited = {r["month"].month: (r["missing_rows"], r["extra_rows"]) for r in jobs.mart_audit(spark, tables).collect()}
+        assert audited == {10: (0, 0), 11: (0, sum(november.values()))}
+        spark.sql(f"DROP TABLE {table}")  # a new catalog finds the mart in its folder
+        assert bag(jobs.mart_refresh(spark, tables)) == october + november
+        assert bag(jobs.mart_delete_slice(spark, tables)) == october
+        audited = {r["month"].month: (r["missing_rows"], r["extra_rows"]) for r in jobs.mart_audit(spark, tables).collect()}
+        assert audited == {10: (0, 0), 11: (sum(november.values()), 0)}
+    finally:
+        spark.conf.unset("salespulse.mart")
+        spark.conf.unset("salespulse.as_of")
