@@ -10,8 +10,9 @@ steps double until they pass an end, and a binary search finishes. What it
 finds gives the groups (ends present in both) and, as differences of ranks,
 the range of tokens that each token overlaps.
 
-Links are numbered within blocks of documents, so that only a block's distinct
-pairs of ids are shuffled to be counted, not its links.
+Pairs of ids are numbered within blocks of documents, so that only a block's
+distinct pairs are shuffled to be counted, not its links. A document keeps the
+numbers of its own pairs in a row of its own: no row grows with the block.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +33,10 @@ from pyspark.sql import functions as F
 
 from salespulse.llm.byte_tokens import _byte_of_letter, byte_tokenizer, default_tokenizer_file
 from salespulse.llm.sentence_pieces import default_model_file
-from salespulse.llm.staging import staged
+from salespulse.llm.staging import in_small_batches, staged
 
-LINKS_PER_BLOCK = 1 << 20
+# Distinct pairs of every document, added up over a block, and pairs of a block per stored row.
+PAIRS_PER_BLOCK, PAIRS_PER_ROW = 1 << 18, 4096
 TEXTS_AT_ONCE = 256
 TEXT_AT_ONCE = 1 << 18
 
@@ -134,11 +137,22 @@ def tokenizer_pair(tokenizer_file: str, model_file: str) -> TokenizerPair:
 
 
 DOCUMENT = {"doc_id": "long", "n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long", "groups_sha256": "string"}
-BLOCKS = f"block long, {', '.join(f'{c} array<{t}>' for c, t in DOCUMENT.items())}, links array<int>, pairs array<long>, counts array<long>"
+ROWS = f"block long, {', '.join(f'{c} {t}' for c, t in DOCUMENT.items())}, places array<int>, first int, pairs array<long>, counts array<long>"
 
 
-def _aligned_blocks(documents: DataFrame, tokenizer_file: str, model_file: str) -> DataFrame:
-    """Blocks of documents: their figures, the numbers of their links' pairs, and the distinct pairs with their counts."""
+def _lists(parts: list[np.ndarray], of: pa.DataType) -> pa.Array:
+    """One list per part."""
+    ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *parts]), of))
+
+
+def _aligned_rows(documents: DataFrame, tokenizer_file: str, model_file: str) -> DataFrame:
+    """Two kinds of rows, numbered by block.
+
+    A document has its figures, the places of its distinct pairs among those
+    of its block, and how often it links each. Rows with `pairs` hold a
+    stretch of the block's pairs, from the place `first`, and their counts.
+    """
 
     def runs(batch: pa.RecordBatch) -> Iterator[tuple[list, list[str]]]:
         doc_ids, texts, held = [], [], 0
@@ -153,33 +167,59 @@ def _aligned_blocks(documents: DataFrame, tokenizer_file: str, model_file: str)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, number = tokenizer_pair(tokenizer_file, model_file), TaskContext.get().partitionId() << 32
-        rows, links, held = [], [], 0
-
-        def block() -> pa.RecordBatch:
-            pairs, places, counts = np.unique(np.concatenate(links) if links else np.zeros(0, np.int64), return_inverse=True, return_counts=True)
-            figures = [pa.array([list(c)], pa.list_(pa.string() if t == "string" else pa.int64())) for c, t in zip(zip(*rows, strict=True), DOCUMENT.values(), strict=True)]
-            one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
-            return pa.RecordBatch.from_arrays([pa.array([number]), *figures, one(places.astype(np.int32)), one(pairs), one(counts)],
-                                              names=["block", *DOCUMENT, "links", "pairs", "counts"])
+        rows, linked, times, held = [], [], [], 0
+        nothing = np.zeros(0, np.int64)
+
+        def block() -> Iterator[pa.RecordBatch]:
+            pairs, places = np.unique(np.concatenate(linked), return_inverse=True)
+            counts = np.zeros(len(pairs), np.int64)
+            np.add.at(counts, places, np.concatenate(times))
+            figures = [pa.array(c, pa.string() if t == "string" else pa.int64()) for c, t in zip(zip(*rows, strict=True), DOCUMENT.values(), strict=True)]
+            own = np.split(places, np.cumsum([len(x) for x in linked])[:-1])
+            absent = lambda of: pa.nulls(len(rows), of)
+            names = ["block", *DOCUMENT, "places", "first", "pairs", "counts"]
+            yield pa.RecordBatch.from_arrays([pa.array([number] * len(rows)), *figures, _lists(own, pa.int32()), absent(pa.int32()), absent(pa.list_(pa.int64())),
+                                              _lists(times, pa.int64())], names=names)
+            starts = range(0, len(pairs), PAIRS_PER_ROW)
+            absent = lambda of: pa.nulls(len(starts), of)
+            yield pa.RecordBatch.from_arrays([pa.array([number] * len(starts), pa.int64()), *[absent(f.type) for f in figures], absent(pa.list_(pa.int32())), pa.array(starts, pa.int32()),
+                                              *[_lists([x[i:i + PAIRS_PER_ROW] for i in starts], pa.int64()) for x in (pairs, counts)]], names=names)
 
         for batch in batches:
             for doc_ids, texts in runs(batch):
                 for doc_id, found in zip(doc_ids, pair.encode(texts), strict=True):
                     if found is None:
                         rows.append((doc_id, 0, 0, 0, 0, ""))
+                        own = nothing, nothing
                     else:
                         ids_a, ids_b, groups = found
-                        links.append(ids_a[groups.a] << 32 | ids_b[groups.b])
+                        own = np.unique(ids_a[groups.a] << 32 | ids_b[groups.b], return_counts=True)
                         digest = hashlib.sha256(groups_text(ids_a, ids_b, groups, pair.vocabulary)).hexdigest()
                         rows.append((doc_id, len(ids_a), len(ids_b), len(groups.ends_a), len(groups.a), digest))
-                        held += len(groups.a)
-                    if held >= LINKS_PER_BLOCK:
-                        yield block()
-                        rows, links, held, number = [], [], 0, number + 1
+                    linked.append(own[0])
+                    times.append(own[1])
+                    held += len(own[0]) + 1
+                    if held >= PAIRS_PER_BLOCK:
+                        yield from block()
+                        rows, linked, times, held, number = [], [], [], 0, number + 1
         if rows:
-            yield block()
+            yield from block()
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, BLOCKS)
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, ROWS)
+
+
+def _added_up(documents: pa.Table, known: pa.Table) -> pa.Table:
+    """The documents of a block with the sums over their links; `known` has the totals of the block's pairs."""
+    place = known.column("place").to_numpy()
+    values = np.zeros((2, place.max(initial=-1) + 1), np.int64)
+    values[:, place] = known.column("best").to_numpy(), known.column("total").to_numpy()
+    places, counts = (documents.column(c).combine_chunks() for c in ("places", "counts"))
+    ends = np.cumsum(pc.list_value_length(places).to_numpy())
+    sums = np.zeros((2, len(places.flatten()) + 1), np.int64)
+    np.cumsum(values[:, places.flatten().to_numpy()] * counts.flatten().to_numpy(), axis=1, out=sums[:, 1:])
+    n_best, count_sum = np.diff(sums[:, ends], prepend=0)
+    figures = [documents.column(c) for c in DOCUMENT]
+    return pa.table([*figures[:5], n_best, count_sum, figures[5]], names=[*list(DOCUMENT)[:5], "n_best", "count_sum", "groups_sha256"])
 
 
 def align_tokens(documents: DataFrame, tokenizer_file: str, model_file: str) -> DataFrame:
@@ -193,33 +233,19 @@ def align_tokens(documents: DataFrame, tokenizer_file: str, model_file: str) ->
     in all documents) and groups_sha256. Null and empty texts, and those that a
     tokenizer changes, have zeros and an empty digest. An empty table gives no rows.
     """
-    blocks = staged(_aligned_blocks(documents, tokenizer_file, model_file), "aligned_tokens")
-    pairs = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "pair")).select(
-        "block", "place", F.col("pair.pairs").alias("pair"), F.col("pair.counts").alias("n"))
+    in_small_batches(documents.sparkSession)
+    rows = staged(_aligned_rows(documents, tokenizer_file, model_file), "aligned_tokens")
+    pairs = rows.where("pairs is not null").select("block", "first", F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "pair")).select(
+        F.col("block").alias("of_block"), (F.col("first") + F.col("place")).alias("place"), F.col("pair.pairs").alias("pair"), F.col("pair.counts").alias("n"))
     totals = staged(pairs.groupBy("pair").agg(F.sum("n").alias("total")), "pair_counts")
     second = F.col("pair").bitwiseAND((1 << 32) - 1)
     best = totals.groupBy(second.alias("second")).agg(F.max("total").alias("most"))
-    ranked = totals.join(best, second == F.col("second")).select("pair", "total", (F.col("total") == F.col("most")).alias("best"))
-    # Each block gets the totals of its own pairs back, in their order.
-    known = pairs.join(ranked, "pair").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "total", "best"))).alias("known"))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                *figures, links, totals, best = (c[i].values for c in batch.columns)
-                ends = np.cumsum(figures[4].to_numpy())
-                columns = []
-                for values in (best, totals):
-                    sums = np.zeros(len(links) + 1, np.int64)
-                    if len(links):
-                        np.cumsum(values.to_numpy(zero_copy_only=False).astype(np.int64)[links.to_numpy()], out=sums[1:])
-                    columns.append(pa.array(np.diff(sums[ends], prepend=0)))
-                yield pa.RecordBatch.from_arrays([*figures[:5], *columns, figures[5]], names=[*list(DOCUMENT)[:5], "n_best", "count_sum", "groups_sha256"])
-
-    answered = blocks.select("block", *DOCUMENT, "links").join(known, "block", "left")
-    nothing = F.array().cast("array<long>")
-    return answered.select(*DOCUMENT, "links", F.coalesce("known.total", nothing).alias("total"), F.coalesce("known.best", F.array().cast("array<boolean>")).alias("best")).mapInArrow(
-        add_up, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
+    ranked = totals.join(best, second == F.col("second")).select("pair", "total", (F.col("total") == F.col("most")).cast("long").alias("best"))
+    # Each block gets the totals of its own pairs back.
+    known = pairs.join(ranked, "pair").select("of_block", "place", "total", "best")
+    answered = rows.where("pairs is null").select("block", *DOCUMENT, "places", "counts")
+    return answered.groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(
+        _added_up, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
 
 
 def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,12 +11,14 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from salespulse.llm import conversation_repair, embedding_duplicates
+from salespulse.llm import conversation_repair, embedding_duplicates, token_alignment
 from salespulse.llm.byte_tokens import default_tokenizer_file
 from salespulse.llm.conversation_repair import INSERT, repair_conversations, repairs
 from salespulse.llm.sentence_pieces import default_model_file
+from salespulse.llm.staging import staged
 from salespulse.llm.token_alignment import align_tokens, gallop, tokenizer_pair
 
 
@@ -67,6 +69,16 @@ def test_aligned_tokens_equal_all_overlapping_pairs(spark):
     assert len(found) == len(texts) and align_tokens(docs.limit(0), default_tokenizer_file(), default_model_file()).count() == 0
 
 
+def test_stored_rows_do_not_grow_with_the_number_of_documents(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(token_alignment, "staged", lambda df, purpose: stored.append(staged(df, purpose)) or stored[-1])
+    docs = spark.createDataFrame([(i, f"document {i} of many, {i * i}") for i in range(2000)], "doc_id long, text string").coalesce(1)
+    assert align_tokens(docs, default_tokenizer_file(), default_model_file()).distinct().count() == 2000
+    for table in stored:
+        for column in (c for c, kind in table.dtypes if kind.startswith("array")):
+            assert (table.agg(F.max(F.size(column))).first()[0] or 0) <= 4096
+
+
 def cheapest(turns: list[tuple[str, str, bool, bool]]) -> tuple[int, str, list[str]]:
     """Cost, audit and lines of the best repair of (role, text, broken, cut_off), by trying edits in the order of their cost."""
     queue, seen = [(0, "", 0, "", [])], set()
