@@ -1,125 +1,131 @@
-"""Approximate nearest neighbours from pruned proximity graphs, one per shard.
+"""Approximate nearest neighbours from pruned proximity graphs.
 
 Vectors are dealt over shards of bounded size and similar length, so that a
-very long vector does not drown the differences between short ones. In each shard every vector is
-linked to near ones found by greedy searches of the growing graph; pruning
-keeps a link only where no kept neighbour is much closer to the target, so
-links point in many directions and a search reaches any place in few steps. A
-beam search answers every query in every shard, and the shards' answers are
-merged. Equal vectors are one node, so thousands of copies cost nothing.
+very long vector does not drown the differences between short ones. A shard
+builds graphs of a few thousand vectors, in which every vector is linked to near ones;
+pruning keeps a link only where no kept neighbour is much closer to the
+target, so links point in many directions and a search reaches any place in few
+steps. A beam search answers every query in every graph. A shard merges its
+graphs' answers before they are merged with those of other shards. Equal
+vectors are one node, so thousands of copies cost nothing.
 
 Searches run for many queries at once: each step expands the best unvisited
-candidate of every query with one vectorised distance computation.
+candidates of every query with one vectorised distance computation. Graphs
+live only in the task that built them, so neither they nor blocks of queries
+are stored or sent.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salespulse.llm.staging import staged
 
-SHARD_VECTORS = 4096
-LINKS = 48
-BEAM = 128
-BUILD_BEAM = 64
+# Vectors per shard at most; smaller tables still get several shards, which are searched side by side.
+SHARD_VECTORS, LEAST_VECTORS, LEAST_SHARDS = 131_072, 4096, 24
+GRAPH_VECTORS = 16384
+# Links that pruning keeps, nearest vectors it chooses from, and far links in either direction.
+LINKS, CANDIDATES, FAR = 32, 64, 8
 RELAXATION = 1.2
-QUERIES_PER_BLOCK = 2048
-
-
-def _distances(points: np.ndarray, norms: np.ndarray, targets: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Squared distance, short of the target's own norm, of each row's points to its target; -1 is no point."""
-    d = norms[ids] - 2 * np.matmul(points[ids], targets[:, :, None])[:, :, 0]
-    d[ids < 0] = np.inf
-    return d
+# Points kept by a search, those expanded in a step, and the share of points (one in so many) it begins at.
+BEAM, EXPANDED, ENTRY_STEP = 96, 16, 4
+QUERIES_AT_ONCE, ROWS_AT_ONCE = 128, 256
 
 
-def beam_search(points: np.ndarray, norms: np.ndarray, links: np.ndarray, entry: int, targets: np.ndarray,
-                beam: int, seen: list | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and distances of the `beam` best points that a search from `entry` meets, nearest first, per target.
+def beam_search(points: np.ndarray, links: np.ndarray, targets: np.ndarray, beam: int = BEAM) -> np.ndarray:
+    """The `beam` points with the largest inner products that a search meets, in no order, per target; -1 is none.
 
-    `seen` collects what each step expanded. Missing places hold -1.
+    It begins at the best of every fourth point. Each step
+    follows the links of the best points that were not expanded yet.
     """
-    n = len(targets)
-    ids = np.full((n, beam), -1)
-    ids[:, 0] = entry
-    distances = _distances(points, norms, targets, ids)
-    expanded = np.zeros((n, beam), bool)
-    active = np.arange(n)
-    while len(active):
-        open_ = np.where(expanded[active] | (ids[active] < 0), np.inf, distances[active])
-        best = open_.argmin(axis=1)
-        going = np.isfinite(open_[np.arange(len(active)), best])
-        active, best = active[going], best[going]
-        if not len(active):
-            break
-        expanded[active, best] = True
-        here = ids[active, best]
-        if seen is not None:
-            seen.append((active, here))
-        new = links[here]
-        known = (new[:, :, None] == ids[active][:, None, :]).any(axis=2)
-        new = np.where(known, -1, new)
-        all_ids = np.concatenate([ids[active], new], axis=1)
-        all_distances = np.concatenate([distances[active], _distances(points, norms, targets[active], new)], axis=1)
-        all_expanded = np.concatenate([expanded[active], np.zeros(new.shape, bool)], axis=1)
-        order = np.argsort(all_distances, axis=1, kind="stable")[:, :beam]
-        ids[active] = np.take_along_axis(all_ids, order, 1)
-        distances[active] = np.take_along_axis(all_distances, order, 1)
-        expanded[active] = np.take_along_axis(all_expanded, order, 1)
-    return np.where(np.isfinite(distances), ids, -1), distances
-
-
-def pruned(points: np.ndarray, norms: np.ndarray, node: int, candidates: np.ndarray) -> np.ndarray:
-    """At most LINKS of the candidates: nearest first, each unless a kept one is much closer to it than `node` is."""
-    candidates = np.unique(candidates)
-    candidates = candidates[(candidates >= 0) & (candidates != node)]
-    near = norms[candidates] + norms[node] - 2 * points[candidates] @ points[node]
-    order = np.argsort(near, kind="stable")
-    candidates, near = candidates[order], near[order]
-    between = norms[candidates][:, None] + norms[candidates] - 2 * points[candidates] @ points[candidates].T
-    left, kept = np.ones(len(candidates), bool), []
-    while len(kept) < LINKS and left.any():
-        i = int(left.argmax())
-        kept.append(candidates[i])
-        left &= RELAXATION * RELAXATION * between[i] > near
-        left[i] = False
-    return np.array(kept, np.int64)
-
-
-def build_graph(points: np.ndarray) -> tuple[np.ndarray, int]:
-    """Links per point (padded with -1) and the point where searches begin."""
-    n, norms = len(points), (points * points).sum(axis=1)
-    links = np.full((n, LINKS), -1)
-    entry = int(((points - points.mean(axis=0)) ** 2).sum(axis=1).argmin())
-    order = np.random.default_rng(7).permutation(n)
-    order = np.concatenate([[entry], order[order != entry]])
-    done = 1
-    while done < n:  # insert in growing batches: each searches the graph of all before it
-        batch = order[done:done + max(1, min(done, 1024))]
-        seen: list[tuple[np.ndarray, np.ndarray]] = []
-        found, _ = beam_search(points, norms, links, entry, points[batch], BUILD_BEAM, seen)
-        rows, visited = (np.concatenate(x) for x in zip(*seen, strict=True))
-        by_row = np.argsort(rows, kind="stable")
-        visited = np.split(visited[by_row], np.searchsorted(rows[by_row], np.arange(1, len(batch))))
-        back: dict[int, list[int]] = {}
-        for node, near, path in zip(batch.tolist(), found, visited, strict=True):
-            kept = pruned(points, norms, node, np.concatenate([near, path]))
-            links[node, :len(kept)] = kept
-            for other in kept.tolist():
-                back.setdefault(other, []).append(node)
-        for node, more in back.items():
-            both = np.unique(np.concatenate([links[node][links[node] >= 0], more]))
-            both = both if len(both) <= LINKS else pruned(points, norms, node, both)
-            links[node] = -1
-            links[node, :len(both)] = both
-        done += len(batch)
-    return links, entry
+    n, size = len(targets), len(points)
+    entries = np.arange(0, size, ENTRY_STEP)
+    near = np.full((n, max(beam, len(entries))), -np.inf, np.float32)
+    ids = np.full(near.shape, -1)
+    near[:, :len(entries)], ids[:, :len(entries)] = targets @ points[entries].T, entries
+    # The last column stands for missing links, which count as seen.
+    seen = np.zeros((n, size + 1), np.int32)
+    seen[:, entries] = seen[:, -1] = -1
+    best = np.argpartition(-near, beam - 1, axis=1)[:, :beam]
+    near, ids = np.take_along_axis(near, best, 1), np.take_along_axis(ids, best, 1)
+    unopened, active = np.where(ids >= 0, near, -np.inf), np.arange(n)
+    while len(active := active[np.isfinite(unopened[active]).any(axis=1)]):
+        open_ = unopened[active]
+        chosen = np.argpartition(-open_, EXPANDED - 1, axis=1)[:, :EXPANDED]
+        here = np.where(np.isfinite(np.take_along_axis(open_, chosen, 1)), np.take_along_axis(ids[active], chosen, 1), -1)
+        np.put_along_axis(open_, chosen, -np.inf, 1)
+        new = np.where(here[:, :, None] >= 0, links[here], -1).reshape(len(active), -1)
+        row, place = np.nonzero(seen[active[:, None], new] == 0)
+        met = new[row, place]
+        seen[active[row], met] = place + 1  # of a point met twice, the last place stays
+        first = seen[active[row], met] == place + 1
+        row, place, met = row[first], place[first], met[first]
+        found = np.full(new.shape, -np.inf, np.float32)
+        found[row, place] = np.einsum("ij,ij->i", points[met], targets[active[row]])
+        all_near = np.concatenate([near[active], found], axis=1)
+        best = np.argpartition(-all_near, beam - 1, axis=1)[:, :beam]
+        near[active] = np.take_along_axis(all_near, best, 1)
+        ids[active] = np.take_along_axis(np.concatenate([ids[active], new], axis=1), best, 1)
+        unopened[active] = np.take_along_axis(np.concatenate([open_, found], axis=1), best, 1)
+    return np.where(np.isfinite(near), ids, -1)
+
+
+def pruned(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """At most LINKS of each node's candidates (nearest first, -1 is none), each unless a kept one is much closer to it than the node is."""
+    there = points[candidates]
+    square = (points[nodes[0]] ** 2).sum()  # all points have the same length
+    near = square - np.matmul(there, points[nodes][:, :, None])[:, :, 0]
+    between = RELAXATION * RELAXATION * (square - np.matmul(there, there.transpose(0, 2, 1)))
+    left, n_kept = candidates >= 0, np.zeros(len(nodes), int)
+    kept = np.full((len(nodes), LINKS), -1)
+    for i in range(candidates.shape[1]):
+        row = np.flatnonzero(left[:, i] & (n_kept < LINKS))
+        kept[row, n_kept[row]] = candidates[row, i]
+        n_kept[row] += 1
+        left[row, i + 1:] &= between[row, i, i + 1:] > near[row, i + 1:]
+    return kept
+
+
+def _ranked(node: np.ndarray, other: np.ndarray, order: np.ndarray, size: int, width: int) -> np.ndarray:
+    """Per node the first `width` others by `order`, padded with -1."""
+    by_node = np.lexsort((order, node))
+    node, other = node[by_node], other[by_node]
+    place = np.arange(len(node)) - np.searchsorted(node, node)
+    out = np.full((size, width), -1)
+    out[node[place < width], place[place < width]] = other[place < width]
+    return out
+
+
+def build_graph(points: np.ndarray) -> np.ndarray:
+    """Links per point, padded with -1, for points of one length.
+
+    They are pruned from each point's nearest ones, and again together with
+    the points that link to it. A few far links, kept in both directions, join
+    groups that have no near link between them.
+    """
+    size, links = len(points), []
+    width = min(CANDIDATES, size - 1)
+    if not width:
+        return np.full((size, 1), -1)
+    parts = [np.arange(i, min(i + ROWS_AT_ONCE, size)) for i in range(0, size, ROWS_AT_ONCE)]
+    for nodes in parts:
+        far = -(points[nodes] @ points.T)
+        far[np.arange(len(nodes)), nodes] = np.inf
+        found = np.argpartition(far, width - 1, axis=1)[:, :width]
+        found = np.take_along_axis(found, np.argsort(np.take_along_axis(far, found, 1), axis=1), 1)
+        links.append(pruned(points, nodes, found))
+    links = np.concatenate(links)
+    node, place = np.nonzero(links >= 0)
+    pairs = np.unique(np.concatenate([node * size + links[node, place], links[node, place] * size + node]))
+    node, other = pairs // size, pairs % size
+    both = _ranked(node, other, -np.einsum("ij,ij->i", points[node], points[other]), size, CANDIDATES)
+    links = np.concatenate([pruned(points, nodes, both[nodes]) for nodes in parts])
+    node, other = np.repeat(np.arange(size), FAR), np.random.default_rng(7).integers(0, size, size * FAR)
+    back = _ranked(other, node, np.arange(len(node)), size, FAR)
+    return np.concatenate([links, other.reshape(size, FAR), back], axis=1)
 
 
 def usable(vector: Column) -> Column:
@@ -135,6 +141,45 @@ def _doublings(vector: Column) -> Column:
     return F.ceil(F.log2(largest) + F.log2(squares) / 2).cast("int")
 
 
+def _raised(points: np.ndarray, doublings: int) -> np.ndarray:
+    """The points with one more component that makes all lengths equal: the nearest then has the largest inner product."""
+    scaled = np.ldexp(points.astype(float), -doublings)
+    squares = (scaled * scaled).sum(axis=1)
+    return np.column_stack([scaled, np.sqrt(squares.max() - squares)]).astype(np.float32)
+
+
+def _answers(doublings: int, nodes: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+    """The `k` nearest vectors of every query in one shard."""
+    n_dims = nodes.column("n_dims")[0].as_py()
+    points, asked = (t.column("embedding").combine_chunks().flatten().to_numpy().reshape(-1, n_dims) for t in (nodes, queries))
+    copies, query_ids = nodes.column("vec_ids").combine_chunks(), queries.column("query_id").to_numpy()
+    vec_ids, n_copies = copies.flatten().to_numpy(), copies.value_lengths().to_numpy().astype(np.int64)
+    starts, graphs = np.cumsum(n_copies) - n_copies, []
+    for own in np.array_split(np.arange(len(points)), -(-len(points) // GRAPH_VECTORS)):
+        raised = _raised(points[own], doublings)
+        graphs.append((own[0], raised, build_graph(raised)))
+    out = []
+    for i in range(0, len(asked), QUERIES_AT_ONCE):
+        exact, ids = asked[i:i + QUERIES_AT_ONCE].astype(float), query_ids[i:i + QUERIES_AT_ONCE]
+        targets = np.column_stack([exact / abs(exact).max(axis=1, keepdims=True), np.zeros(len(exact))]).astype(np.float32)
+        found = [(first, beam_search(raised, links, targets)) for first, raised, links in graphs]
+        found = np.concatenate([np.where(x >= 0, x + first, -1) for first, x in found], axis=1)
+        scores = np.where(found >= 0, (points[found].astype(float) * exact[:, None, :]).sum(axis=2), -np.inf)
+        # The query itself may be among them, and equal scores are told apart by vec_id.
+        least = -np.partition(-scores, min(k, scores.shape[1] - 1), axis=1)[:, min(k, scores.shape[1] - 1)]
+        row, place = np.nonzero((scores >= least[:, None]) & (found >= 0))
+        node = found[row, place]
+        many = n_copies[node]
+        copy = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+        row, score, vec_id = np.repeat(row, many), np.repeat(scores[row, place], many), vec_ids[np.repeat(starts[node], many) + copy]
+        other = vec_id != ids[row]
+        row, score, vec_id = row[other], score[other], vec_id[other]
+        order = np.lexsort((vec_id, -score, row))
+        order = order[np.arange(len(order)) - np.searchsorted(row[order], row[order]) < k]
+        out.append(pa.table({"query_id": ids[row[order]], "vec_id": vec_id[order], "score": score[order]}))
+    return pa.concat_tables(out)
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
     """The `k` vectors with the largest inner product for every query among `vectors` (vec_id, embedding).
 
@@ -143,52 +188,33 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, shard_vectors: in
     neighbour. Null, empty and zero vectors and those with null or non-finite
     components take no part, and vectors meet only those of their own length.
     """
-    rows = staged(vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), is_query.alias("is_query"))
-                  .where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()), "vectors")
+    kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    vector = F.col("embedding")
+    rows = vectors.select(F.col("vec_id").cast("long"), vector.cast(kind), is_query.alias("is_query")).where(usable(vector) & F.col("vec_id").isNotNull())
+    # Equal vectors have equal hashes; 128 bits keep different ones apart.
+    keyed = rows.select("vec_id", "embedding", F.xxhash64(vector).alias("hash"), F.xxhash64(F.lit(1), vector).alias("more"))
     # Of equal vectors only the first k + 1 can be among a query's k nearest.
-    copies = rows.withColumn("copy", F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))).where(F.col("copy") <= k + 1)
-    nodes = copies.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("vec_ids"))
-    nodes = staged(nodes.select("embedding", "vec_ids", F.size("embedding").alias("n_dims"), _doublings(F.col("embedding")).alias("doublings")), "nodes")
-    sizes = staged(nodes.groupBy("n_dims", "doublings").agg(F.ceil(F.count(F.lit(1)) / shard_vectors).cast("int").alias("shards")), "shards")
-    dealt = nodes.join(F.broadcast(sizes), ["n_dims", "doublings"]).withColumn("shard", F.pmod(F.xxhash64("embedding"), F.col("shards")).cast("int"))
-
-    def build(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
-        points = np.stack(shard["embedding"].to_numpy())
-        scaled = np.ldexp(points, -key[1])
-        # One more component makes all lengths equal: the nearest point then has the largest inner product.
-        squares = (scaled * scaled).sum(axis=1)
-        rest = np.sqrt(squares.max() - squares)
-        links, entry = build_graph(np.column_stack([scaled, rest]))
-        return pd.DataFrame({"n_dims": key[0], "doublings": key[1], "shard": key[2], "entry": [entry], "points": [points.ravel()], "rest": [rest],
-                             "links": [links.ravel().astype(np.int32)], "ids": [shard["vec_ids"].tolist()]})
-
-    graphs = staged(dealt.groupBy("n_dims", "doublings", "shard").applyInPandas(
-        build, "n_dims int, doublings int, shard int, entry int, points array<double>, rest array<double>, links array<int>, ids array<array<long>>"), "graphs")
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                points = row.points.reshape(-1, row.n_dims)
-                raised = np.column_stack([np.ldexp(points, -row.doublings), row.rest])
-                queries = np.stack(row.queries)
-                targets = np.column_stack([queries / abs(queries).max(axis=1, keepdims=True), np.zeros(len(queries))])
-                found, _ = beam_search(raised, (raised * raised).sum(axis=1), row.links.reshape(-1, LINKS), row.entry, targets, BEAM)
-                out = []
-                for query_id, query, ids in zip(row.query_ids, queries, found, strict=True):
-                    ids = ids[ids >= 0]
-                    scores = (points[ids] * query).sum(axis=1)
-                    answer = sorted((-s, v) for s, i in zip(scores.tolist(), ids.tolist(), strict=True) for v in row.ids[i] if v != query_id)[:k]
-                    out += [(query_id, v, -s) for s, v in answer]
-                yield pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
-
-    queries = rows.where("is_query").withColumn("n_dims", F.size("embedding"))
-    n_blocks = max(1, math.ceil(queries.count() / QUERIES_PER_BLOCK))
-    blocks = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks))).groupBy("n_dims", "block").agg(
-        F.collect_list("vec_id").alias("query_ids"), F.collect_list("embedding").alias("queries"))
-    # Every block of queries meets every shard; each such meeting is a join key of its own, so they spread evenly.
-    asked = blocks.join(F.broadcast(sizes), "n_dims").withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    answering = graphs.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))))
-    found = answering.join(asked, ["n_dims", "doublings", "shard", "block"]).mapInPandas(
+    copies = keyed.withColumn("copy", F.row_number().over(Window.partitionBy("hash", "more").orderBy("vec_id"))).where(F.col("copy") <= k + 1)
+    nodes = copies.groupBy("hash", "more").agg(F.first("embedding").alias("embedding"), F.sort_array(F.collect_list("vec_id")).alias("vec_ids"))
+    nodes = staged(nodes.select("hash", "embedding", "vec_ids", F.size("embedding").alias("n_dims"), _doublings(vector.cast("array<double>")).alias("doublings")), "nodes")
+    n = F.count(F.lit(1))
+    shards = F.greatest(F.ceil(n / shard_vectors), F.least(F.ceil(n / LEAST_VECTORS), F.lit(LEAST_SHARDS))).cast("int")
+    sizes = staged(nodes.groupBy("n_dims", "doublings").agg(shards.alias("shards")), "shards")
+    dealt = nodes.join(F.broadcast(sizes), ["n_dims", "doublings"]).select(
+        "n_dims", "doublings", F.pmod("hash", "shards").cast("int").alias("shard"), "embedding", "vec_ids")
+    asked = rows.where("is_query").withColumn("n_dims", F.size("embedding")).join(F.broadcast(sizes), "n_dims").select(
+        F.col("n_dims").alias("of_dims"), F.col("doublings").alias("of_doublings"), F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("of_shard"),
+        F.col("vec_id").alias("query_id"), "embedding")
+
+    def search(key: tuple, own: pa.Table, queries: pa.Table) -> pa.Table:
+        if not own.num_rows or not queries.num_rows:
+            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+        return _answers(key[1].as_py(), own, queries, k)
+
+    # A small shard takes long, so shards are dealt over tasks by their number, not by their bytes.
+    tasks = 2 * (sizes.agg(F.sum("shards")).first()[0] or 1)
+    keys, of_keys = ["n_dims", "doublings", "shard"], ["of_dims", "of_doublings", "of_shard"]
+    found = dealt.repartition(tasks, *keys).groupBy(*keys).cogroup(asked.repartition(tasks, *of_keys).groupBy(*of_keys)).applyInArrow(
         search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -11,11 +11,13 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 
+from salespulse.llm import nearest_neighbours
 from salespulse.llm.exact_duplicates import drop_exact_duplicates, new_index
 from salespulse.llm.near_duplicates import (
     FREQUENCY_BITS, drop_near_duplicates, near_duplicate_classes, similarities, weighted_jaccard,
 )
 from salespulse.llm.nearest_neighbours import nearest
+from salespulse.llm.staging import staged
 from salespulse.llm.warc_archive import read_archives, write_archives
 from salespulse.llm.word_hashes import shingle_sets
 from salespulse.session import run_dir
@@ -153,3 +155,11 @@ def test_archives_give_every_page_back(spark):
     assert {r.refers_to for r in found.values()} == {None, 1} and found[2].payload_digest == found[1].payload_digest
     with pytest.raises(Exception):
         read_archives(spark.createDataFrame([("missing",)], "file string"), folder).collect()
+
+
+def test_a_growing_table_gets_larger_shards_before_it_gets_more(spark, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(nearest_neighbours, "staged", lambda df, purpose: stored.setdefault(purpose, staged(df, purpose)))
+    vectors = spark.range(120_000).select(F.col("id").alias("vec_id"), F.array(0.9 * F.cos("id"), 0.9 * F.sin("id")).alias("embedding"))
+    nearest(vectors, F.col("vec_id") % 20 == 0)
+    assert stored["shards"].agg(F.sum("shards")).first()[0] <= 24  # each query searches them all
